@@ -45,6 +45,14 @@ class Bucketing:
         return F.floor((F.col(order) - F.lit(self.origin)) / F.lit(self.width)).cast("long")
 
 
+def buckets_for_range(lo: int, hi: int, rows: int,
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
+    """Bucketing of ``[lo, hi]`` into about ``rows / rows_per_bucket`` ranges."""
+    buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)))
+    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    return Bucketing(origin=lo, width=width)
+
+
 def plan_buckets(df: DataFrame, order: str = "seq",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
     """Choose bucket ranges so each holds about ``rows_per_bucket`` rows.
@@ -56,10 +64,7 @@ def plan_buckets(df: DataFrame, order: str = "seq",
                  F.count(order).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Bucketing()
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return Bucketing(origin=lo, width=width)
+    return buckets_for_range(int(row["lo"]), int(row["hi"]), int(row["n"]), rows_per_bucket)
 
 
 class ScanAgg:
