@@ -22,8 +22,10 @@ def spark():
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emberflow-tests-"))
+    if not session.sparkContext.getCheckpointDir():
+        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="emberflow-tests-")
+        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
