@@ -91,3 +91,16 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 def complete_readings(df: DataFrame) -> DataFrame:
     """Readings usable by measuring operators: timestamp and temperature set."""
     return df.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+
+
+def stream_folder(spark: SparkSession, path: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landing folder of Parquet files that all hold rows of table ``name``.
+
+    New files are picked up oldest first, at most ``max_files_per_trigger``
+    per micro-batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

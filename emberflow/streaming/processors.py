@@ -1,0 +1,293 @@
+"""Keyed stateful processors for ``transformWithStateInPandas``.
+
+Each processor receives one key's rows of a micro-batch (possibly in
+several pandas chunks, in no set order), sorts them by ``seq``, computes
+its running result with vectorized numpy, and keeps only a small carry per
+key in the state store: the best row, the last value, an open count window
+or the last few history entries.  Results therefore do not depend on how
+the input is cut into batches, and a restart resumes from the checkpointed
+state.  Rows of one key must arrive with rising ``seq`` across batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import (
+    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
+
+
+def _sorted_rows(rows: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
+    frames = [f for f in rows if len(f)]
+    if not frames:
+        return pd.DataFrame()
+    df = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return df.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def f64(values) -> pd.arrays.ArrowExtensionArray:
+    """Doubles for an output frame with NaN kept as NaN.
+
+    Plain float columns are masked with ``isnull()`` on their way to Arrow,
+    which would turn NaN readings into nulls; an Arrow-backed column is
+    passed through unchanged.
+    """
+    return pd.arrays.ArrowExtensionArray(pa.array(np.asarray(values, dtype="float64"), type=pa.float64()))
+
+
+def _nan_high_rank(values: np.ndarray) -> np.ndarray:
+    """Dense ranks in which NaN is above every number (Spark's double order)."""
+    return pd.Series(values).rank(method="dense", na_option="bottom").to_numpy()
+
+
+def running_argmax(values: np.ndarray) -> np.ndarray:
+    """Index of the first maximum so far at each position (NaN highest)."""
+    ranks = _nan_high_rank(values)
+    best = np.maximum.accumulate(ranks)
+    prev = np.concatenate([[-np.inf], best[:-1]])
+    record = ranks > prev
+    return np.maximum.accumulate(np.where(record, np.arange(len(values)), 0))
+
+
+def running_max(values: np.ndarray) -> np.ndarray:
+    """Maximum so far; once NaN has been seen the maximum stays NaN."""
+    finite = np.where(np.isnan(values), -np.inf, values)
+    out = np.maximum.accumulate(finite)
+    return np.where(np.logical_or.accumulate(np.isnan(values)), np.nan, out)
+
+
+HOTTEST_OUT = StructType([
+    StructField("seq", LongType()), StructField("id", StringType()),
+    StructField("best_seq", LongType()), StructField("best_timestamp", LongType()),
+    StructField("best_temperature", DoubleType())])
+
+
+class HottestSoFar(StatefulProcessor):
+    """For each reading, the key's whole hottest reading so far (earlier wins ties)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getValueState(
+            "best", "seq long, timestamp long, temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _sorted_rows(rows)
+        if df.empty:
+            return
+        seqs = df["seq"].to_numpy("int64")
+        ts = df["timestamp"].to_numpy("int64")
+        temps = df["temperature"].to_numpy("float64")
+        carry = self.best.get() if self.best.exists() else None
+        if carry is not None:
+            seqs_all = np.concatenate([[carry[0]], seqs])
+            ts_all = np.concatenate([[carry[1]], ts])
+            temps_all = np.concatenate([[carry[2]], temps])
+        else:
+            seqs_all, ts_all, temps_all = seqs, ts, temps
+        idx = running_argmax(temps_all)
+        if carry is not None:
+            idx = idx[1:]
+        self.best.update((int(seqs_all[idx[-1]]), int(ts_all[idx[-1]]), float(temps_all[idx[-1]])))
+        yield pd.DataFrame({"seq": seqs, "id": key[0], "best_seq": seqs_all[idx],
+                            "best_timestamp": ts_all[idx], "best_temperature": f64(temps_all[idx])})
+
+
+MAX_OUT = StructType([
+    StructField("seq", LongType()), StructField("id", StringType()),
+    StructField("timestamp", LongType()), StructField("max_temperature", DoubleType())])
+
+
+class MaxSoFar(StatefulProcessor):
+    """For each reading, its own timestamp with the key's highest temperature so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.top = handle.getValueState("top", "temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _sorted_rows(rows)
+        if df.empty:
+            return
+        temps = df["temperature"].to_numpy("float64")
+        carry = self.top.get() if self.top.exists() else None
+        values = np.concatenate([[carry[0]], temps]) if carry is not None else temps
+        out = running_max(values)
+        if carry is not None:
+            out = out[1:]
+        self.top.update((float(out[-1]),))
+        yield pd.DataFrame({"seq": df["seq"], "id": key[0], "timestamp": df["timestamp"],
+                            "max_temperature": f64(out)})
+
+
+ALERT_OUT = StructType([
+    StructField("seq", LongType()), StructField("id", StringType()),
+    StructField("timestamp", LongType()), StructField("previous", DoubleType()),
+    StructField("current", DoubleType())])
+
+
+class JumpAlert(StatefulProcessor):
+    """Alert when a key's temperature moves by more than ``threshold`` from its previous reading."""
+
+    def __init__(self, threshold: float = 10.0, order: str = "seq", extra: tuple[str, ...] = (),
+                 dedupe: bool = False):
+        self.threshold = threshold
+        self.order = order
+        self.extra = extra
+        # With ``dedupe`` redelivered copies (an order value already seen) are
+        # skipped; this needs an order that rises per key, like topic offsets.
+        self.dedupe = dedupe
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "temperature double, position long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _sorted_rows(rows, self.order)
+        if df.empty:
+            return
+        carry = self.last.get() if self.last.exists() else None
+        if self.dedupe:
+            df = df.drop_duplicates(subset=[self.order], keep="first")
+            if carry is not None:
+                df = df[df[self.order] > carry[1]]
+            if df.empty:
+                return
+            df = df.reset_index(drop=True)
+        temps = df["temperature"].to_numpy("float64")
+        prev = np.concatenate([[carry[0] if carry is not None else np.nan], temps[:-1]])
+        has_prev = np.ones(len(temps), dtype=bool)
+        if carry is None:
+            has_prev[0] = False
+        with np.errstate(invalid="ignore"):
+            alert = has_prev & ~np.isnan(prev) & ~np.isnan(temps) & (np.abs(temps - prev) > self.threshold)
+        self.last.update((float(temps[-1]), int(df[self.order].iloc[-1])))
+        if alert.any():
+            out = df.loc[alert, [self.order, *self.extra, "timestamp"]].copy()
+            out["id"] = key[-1]
+            out = out.reset_index(drop=True)
+            out["previous"] = f64(prev[alert])
+            out["current"] = f64(temps[alert])
+            yield out
+
+
+TOPIC_ALERT_OUT = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("id", StringType()), StructField("timestamp", LongType()),
+    StructField("previous", DoubleType()), StructField("current", DoubleType())])
+
+
+PAIRS_OUT = StructType([
+    StructField("id", StringType()), StructField("window_index", LongType()),
+    StructField("first_seq", LongType()), StructField("last_seq", LongType()),
+    StructField("avg_temperature", DoubleType())])
+
+
+class CountWindowAverage(StatefulProcessor):
+    """Mean of each key's consecutive, non-overlapping groups of ``size`` readings."""
+
+    def __init__(self, size: int = 2):
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+        self.pending = handle.getListState("pending", "seq long, temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _sorted_rows(rows)
+        if df.empty:
+            return
+        seen = self.count.get()[0] if self.count.exists() else 0
+        held = list(self.pending.get()) if self.pending.exists() else []
+        seqs = np.concatenate([np.array([p[0] for p in held], dtype="int64"), df["seq"].to_numpy("int64")])
+        temps = np.concatenate([np.array([p[1] for p in held], dtype="float64"),
+                                df["temperature"].to_numpy("float64")])
+        start = seen - len(held)
+        idx = start + np.arange(len(seqs))
+        complete = len(seqs) - ((start + len(seqs)) % self.size)
+        total = seen + len(df)
+        self.count.update((int(total),))
+        self.pending.clear()
+        rest = list(zip(seqs[complete:].tolist(), temps[complete:].tolist()))
+        if rest:
+            self.pending.put(rest)
+        if complete > 0:
+            # Complete windows are consecutive runs of ``size`` rows.
+            s = seqs[:complete].reshape(-1, self.size)
+            t = temps[:complete].reshape(-1, self.size)
+            yield pd.DataFrame({"id": key[0], "window_index": (idx[:complete:self.size] // self.size).astype("int64"),
+                                "first_seq": s[:, 0], "last_seq": s[:, -1],
+                                "avg_temperature": f64(t.sum(axis=1) / self.size)})
+
+
+KEYED_STATE_OUT = StructType([
+    StructField("seq", LongType()), StructField("id", StringType()), StructField("count", IntegerType()),
+    StructField("history", ArrayType(StringType())),
+    StructField("latest_temperature", DoubleType())])
+
+
+class KeyedState(StatefulProcessor):
+    """Per key: a running count (value state), recent entries (list state) and a one-entry map.
+
+    For its n-th reading a key emits ``count = n``, the entries ``list1`` ...
+    ``list(n-1)`` of its earlier readings (at most ``limit`` most recent,
+    oldest first) and the temperature just stored in the map state; see
+    :func:`with_latest_map` for the ``{id: temperature}`` column.
+    """
+
+    def __init__(self, limit: int = 10):
+        self.limit = limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n int")
+        self.history = handle.getListState("history", "entry string")
+        self.latest = handle.getMapState("latest", "id string", "temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _sorted_rows(rows)
+        if df.empty:
+            return
+        seen = self.count.get()[0] if self.count.exists() else 0
+        held = [e[0] for e in self.history.get()] if self.history.exists() else []
+        counts = seen + 1 + np.arange(len(df))
+        entries = held + [f"list{k}" for k in counts.tolist()]
+        base = len(held)
+        history = [entries[max(0, base + i - self.limit):base + i] for i in range(len(df))]
+        temps = df["temperature"].to_numpy("float64")
+        ident = key[0]
+        self.count.update((int(counts[-1]),))
+        self.history.clear()
+        self.history.put([(e,) for e in entries[-self.limit:]])
+        self.latest.updateValue((ident,), (float(temps[-1]),))
+        yield pd.DataFrame({"seq": df["seq"], "id": ident, "count": counts.astype("int32"),
+                            "history": history, "latest_temperature": f64(temps)})
+
+
+def with_latest_map(df):
+    """Replace ``latest_temperature`` with the one-entry map ``latest = {id: temperature}``."""
+    from pyspark.sql import functions as F
+    return (df.withColumn("latest", F.create_map(F.col("id"), F.col("latest_temperature")))
+              .drop("latest_temperature"))
+
+
+WORD_OUT = StructType([
+    StructField("line_id", LongType()), StructField("pos", IntegerType()),
+    StructField("word", StringType()), StructField("count", LongType())])
+
+
+class RunningWordCount(StatefulProcessor):
+    """For every token, the number of occurrences of its word so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        df = pd.concat(frames, ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
+        seen = self.total.get()[0] if self.total.exists() else 0
+        counts = seen + 1 + np.arange(len(df), dtype="int64")
+        self.total.update((int(counts[-1]),))
+        yield pd.DataFrame({"line_id": df["line_id"].to_numpy(), "pos": df["pos"].to_numpy("int32"),
+                            "word": key[0], "count": counts})
