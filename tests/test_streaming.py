@@ -152,3 +152,16 @@ def test_processing_window_stream_matches_sql(spark, sf001):
     FROM ({PARSED_LINES_SQL}) p JOIN sensor_lines USING (line_id) WHERE reason IS NULL GROUP BY ALL
     """
     assert assert_same(jobs.processing_window_avg_job(spark, sf001), sf001, sql) > 0
+
+
+def test_lateness_stream_equals_table(spark, sf001, landing):
+    from emberflow.operators.lateness import window_results
+    from emberflow.streaming import lateness as stream_lateness
+
+    def build(s, o, c):
+        stream_lateness.run_lateness(jobs.line_readings(s), os.path.join(o, "t"), os.path.join(o, "state"), c)
+    out = _stream_twice(spark, landing, build)
+    emitted = spark.read.parquet(os.path.join(out, "t")).select(*stream_lateness.OUTPUT_COLUMNS)
+    got = emitted.unionByName(stream_lateness.flush_open_windows(spark, os.path.join(out, "state")))
+    want = window_results(_valid(spark, sf001))
+    _same(got, want)
