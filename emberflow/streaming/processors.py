@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+from emberflow.functions.frames import f64
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
@@ -29,16 +29,6 @@ def _sorted_rows(rows: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFra
     return df.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def f64(values) -> pd.arrays.ArrowExtensionArray:
-    """Doubles for an output frame with NaN kept as NaN.
-
-    Plain float columns are masked with ``isnull()`` on their way to Arrow,
-    which would turn NaN readings into nulls; an Arrow-backed column is
-    passed through unchanged.
-    """
-    return pd.arrays.ArrowExtensionArray(pa.array(np.asarray(values, dtype="float64"), type=pa.float64()))
-
-
 def _nan_high_rank(values: np.ndarray) -> np.ndarray:
     """Dense ranks in which NaN is above every number (Spark's double order)."""
     return pd.Series(values).rank(method="dense", na_option="bottom").to_numpy()
