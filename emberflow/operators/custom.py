@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberflow.functions.frames import frame
+from emberflow.session import ship_package
 
 
 def partition_map(df: DataFrame, fn: Callable[[Any, pd.DataFrame, int], pd.DataFrame], schema,
@@ -45,6 +46,7 @@ def partition_map(df: DataFrame, fn: Callable[[Any, pd.DataFrame, int], pd.DataF
         finally:
             teardown(resource)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -68,6 +70,7 @@ def keyed_fold(df: DataFrame, keys: list[str], order: str, init: Callable[[], An
                 out.extend(emitted)
             yield frame(out, schema)
 
+    ship_package(df.sparkSession)
     ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, order)
     return ordered.mapInPandas(run, schema)
 
@@ -121,6 +124,7 @@ def window_aggregate(df: DataFrame, group: list[str], value: str, agg: Aggregate
             acc = agg.merge(acc, pickle.loads(blob))
         return [(*key, agg.result(acc))]
 
+    ship_package(df.sparkSession)
     partials = df.select(*group, value).mapInPandas(partial, partial_schema)
     return _per_group(partials, group, final, out_schema)
 
@@ -169,6 +173,7 @@ def _per_group(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFram
         if out:
             yield frame(out, schema)
 
+    ship_package(df.sparkSession)
     ordered = df.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group)
     return ordered.mapInPandas(run, schema)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberflow.functions.text import java_split
+from emberflow.session import ship_package
 
 
 def tokens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -73,6 +74,7 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     """
     k = int(math.ceil(1.0 / error))
     words = lines.select(F.explode(java_split(F.col(value), " ")).alias("word"))
+    ship_package(lines.sparkSession)
     partials = words.mapInPandas(_summarize_partition(k), _SUMMARY)
     merged = partials.groupBy("word").agg(F.sum("count").alias("count"), F.sum("tokens").alias("tokens"))
     # The merged summaries hold at most k rows per map partition; cut their

@@ -53,3 +53,34 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's functions usable by Python workers.
+
+    Operators that run Python on executors (pandas functions, stateful
+    processors) pickle the functions and classes they call.  When the
+    package is installed on the cluster they travel by reference; otherwise
+    the package is registered to be pickled by value, so workers need no
+    import path to it (this also covers the streaming Python runner, which
+    does not see files added with ``addPyFile``).
+    """
+    import importlib.util
+    import sys
+    import sysconfig
+
+    from pyspark import cloudpickle
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = sys.modules[__name__.split(".")[0]]
+    spec = importlib.util.find_spec(package.__name__)
+    installed = spec is not None and spec.origin is not None and spec.origin.startswith(
+        sysconfig.get_paths()["purelib"])
+    if not installed:
+        cloudpickle.register_pickle_by_value(package)
+    _SHIPPED.add(app)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberflow.operators.running import number_by_key
 from emberflow.operators.upsert import latest_by_key
 from emberflow.operators.words import tokens
-from emberflow.session import apply_recommended_conf, work_path
+from emberflow.session import apply_recommended_conf, ship_package, work_path
 from emberflow.sinks.labelled import read_label
 from emberflow.sources import kafka
 from emberflow.sources.lines import with_parse
@@ -54,6 +54,7 @@ def _run_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "app
 
 def keyed(readings: DataFrame, processor, schema, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Apply a keyed processor from :mod:`emberflow.streaming.processors`."""
+    ship_package(readings.sparkSession)
     return readings.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None")
 
