@@ -36,25 +36,32 @@ def _execute(conn, sql: str, ignore_errors: bool = False) -> None:
 
 
 def merge_statement(table: str, staging: str, versions: str, key: str = "id", value: str = "temp",
-                    order: str = "seq") -> list[str]:
-    """The statements of one upsert, in order (standard SQL ``MERGE``)."""
+                    order: str = "seq", quote: str = '"') -> list[str]:
+    """The statements of one upsert, in order (standard SQL, run in one transaction).
+
+    Column names are quoted with ``quote`` because Spark's JDBC writer
+    creates them quoted (use a backtick for MySQL).
+    """
+    k, v, o = (f"{quote}{c}{quote}" for c in (key, value, order))
+    newer = (f"SELECT 1 FROM {staging} s LEFT JOIN {versions} w ON w.{k} = s.{k} "
+             f"WHERE s.{k} = {table}.{k} AND (w.{o} IS NULL OR s.{o} > w.{o})")
     return [
-        # Every row of a key whose staged reading is newer takes its value.
-        f"MERGE INTO {table} t USING (SELECT s.{key}, s.{value} FROM {staging} s "
-        f"LEFT JOIN {versions} v ON v.{key} = s.{key} WHERE v.{order} IS NULL OR s.{order} > v.{order}) n "
-        f"ON t.{key} = n.{key} WHEN MATCHED THEN UPDATE SET {value} = n.{value}",
+        # Every row of a key whose staged reading is newer than the applied one takes its value.
+        f"UPDATE {table} SET {v} = (SELECT s.{v} FROM {staging} s WHERE s.{k} = {table}.{k}) "
+        f"WHERE EXISTS ({newer})",
         # Keys with no row are inserted once.
-        f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, s.{value} FROM {staging} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})",
-        f"MERGE INTO {versions} v USING {staging} s ON v.{key} = s.{key} "
-        f"WHEN MATCHED AND s.{order} > v.{order} THEN UPDATE SET {order} = s.{order} "
-        f"WHEN NOT MATCHED THEN INSERT ({key}, {order}) VALUES (s.{key}, s.{order})",
+        f"INSERT INTO {table} ({k}, {v}) SELECT s.{k}, s.{v} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{k} = s.{k})",
+        # The version table moves each key forward only.
+        f"MERGE INTO {versions} w USING {staging} s ON w.{k} = s.{k} "
+        f"WHEN MATCHED AND s.{o} > w.{o} THEN UPDATE SET {o} = s.{o} "
+        f"WHEN NOT MATCHED THEN INSERT ({k}, {o}) VALUES (s.{k}, s.{o})",
     ]
 
 
 def upsert_latest(spark: SparkSession, latest: DataFrame, url: str, table: str,
                   properties: dict[str, str], key: str = "id", value: str = "temp",
-                  order: str = "seq") -> None:
+                  order: str = "seq", quote: str = '"', key_length: int = 1024) -> None:
     """Apply ``latest`` (one row per key with ``key, value, order``) to ``table``.
 
     The staging write is parallel; the merge runs as one transaction on the
@@ -62,13 +69,14 @@ def upsert_latest(spark: SparkSession, latest: DataFrame, url: str, table: str,
     """
     staging, versions = f"{table}_staging", f"{table}_versions"
     (latest.select(key, value, order).write.mode("overwrite")
+           .option("createTableColumnTypes", f"{key} VARCHAR({key_length})")
            .jdbc(url, staging, properties=properties))
     conn = _connection(spark, url, properties)
     try:
-        _execute(conn, f"CREATE TABLE {versions} ({key} VARCHAR(256) NOT NULL PRIMARY KEY, {order} BIGINT)",
-                 ignore_errors=True)
+        _execute(conn, f"CREATE TABLE {versions} ({quote}{key}{quote} VARCHAR({key_length}) NOT NULL PRIMARY KEY, "
+                       f"{quote}{order}{quote} BIGINT)", ignore_errors=True)
         conn.setAutoCommit(False)
-        for sql in merge_statement(table, staging, versions, key, value, order):
+        for sql in merge_statement(table, staging, versions, key, value, order, quote):
             _execute(conn, sql)
         conn.commit()
     except Exception:
