@@ -42,7 +42,8 @@ class Bucketing:
     width: int = 1 << 62
 
     def expr(self, order: str) -> Column:
-        return F.floor((F.col(order) - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+        # Integer division: exact for any long order value.
+        return F.expr(f"(`{order}` - CAST({self.origin} AS BIGINT)) div CAST({self.width} AS BIGINT)")
 
 
 def buckets_for_range(lo: int, hi: int, rows: int,
@@ -68,16 +69,35 @@ def plan_buckets(df: DataFrame, order: str = "seq",
 
 
 class ScanAgg:
-    """One running aggregate; subclasses define the three phases."""
+    """One running aggregate; subclasses define the three phases.
+
+    ``local`` is the scan inside a bucket; ``summary`` is the bucket's total,
+    read off the bucket's last row after the window, so the summaries come
+    from the same shuffle as the local scan; ``carry`` is the exclusive
+    prefix of summaries over a key's buckets; ``combine`` joins carry and
+    local value.
+    """
 
     name: str
 
     def local(self, w: Window, rn: Column, cnt: Column) -> Column:
         raise NotImplementedError
 
+    def extra(self, w: Window) -> dict[str, Column]:
+        """Further window columns the summary needs."""
+        return {}
+
     def summary(self) -> Column:
         raise NotImplementedError
 
+    def summary_agg(self) -> Column | None:
+        """The bucket total as a grouped aggregate over raw rows, if it has one.
+
+        Grouped totals are pre-aggregated map-side, so the summary pass
+        shuffles only a few rows per map task.
+        """
+        return None
+
     def carry(self, wb: Window) -> Column:
         raise NotImplementedError
 
@@ -98,6 +118,9 @@ class RowNumber(ScanAgg):
         return rn
 
     def summary(self):
+        return F.col("_rn")
+
+    def summary_agg(self):
         return F.count(F.lit(1))
 
     def carry(self, wb):
@@ -125,7 +148,15 @@ class RunningMax(ScanAgg):
                  else w.rowsBetween(_UNBOUNDED, Window.currentRow))
         return F.max(self.col).over(frame)
 
+    def extra(self, w):
+        if not self.exclusive:
+            return {}
+        return {f"_i_{self.name}": F.max(self.col).over(w.rowsBetween(_UNBOUNDED, Window.currentRow))}
+
     def summary(self):
+        return F.col(f"_i_{self.name}" if self.exclusive else f"_l_{self.name}")
+
+    def summary_agg(self):
         return F.max(self.col)
 
     def carry(self, wb):
@@ -144,7 +175,12 @@ class RunningMin(RunningMax):
                  else w.rowsBetween(_UNBOUNDED, Window.currentRow))
         return F.min(self.col).over(frame)
 
-    def summary(self):
+    def extra(self, w):
+        if not self.exclusive:
+            return {}
+        return {f"_i_{self.name}": F.min(self.col).over(w.rowsBetween(_UNBOUNDED, Window.currentRow))}
+
+    def summary_agg(self):
         return F.min(self.col)
 
     def carry(self, wb):
@@ -166,6 +202,9 @@ class Previous(ScanAgg):
         return F.lag(self.col, 1).over(w)
 
     def summary(self):
+        return self.col
+
+    def summary_agg(self):
         # Rows sharing the last order value are identical copies.
         return F.max_by(self.col, F.col(self.order))
 
@@ -188,10 +227,9 @@ class RecentList(ScanAgg):
         return F.collect_list(self.col).over(w.rowsBetween(-self.n, -1))
 
     def summary(self):
-        # The bucket's last n values: rows whose rank from the end is <= n.
-        tail = F.when(F.col("_cnt") - F.col("_rn") < self.n,
-                      F.struct(F.col("_rn").alias("r"), self.col.alias("v")))
-        return F.transform(F.array_sort(F.collect_list(tail)), lambda s: s["v"])
+        # The bucket's last n values: the last row's history plus its own value.
+        values = F.concat(F.col(f"_l_{self.name}"), F.array(self.col))
+        return F.slice(values, F.greatest(F.size(values) - F.lit(self.n) + 1, F.lit(1)), self.n)
 
     def carry(self, wb):
         # Each earlier non-empty bucket adds at least one value, so the last
@@ -216,20 +254,37 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
     if bucketing is None:
         bucketing = plan_buckets(df, order, rows_per_bucket)
     part = [*keys, BUCKET]
-    data = df.withColumn(BUCKET, bucketing.expr(order)).repartition(*[F.col(c) for c in part])
+    tagged = df.withColumn(BUCKET, bucketing.expr(order))
+    data = tagged.repartition(*[F.col(c) for c in part])
     w = Window.partitionBy(*part).orderBy(F.col(order))
     rn = F.row_number().over(w)
     cnt = F.count(F.lit(1)).over(Window.partitionBy(*part))
     local = data.withColumn("_rn", rn).withColumn("_cnt", cnt)
     for s in specs:
         local = local.withColumn(f"_l_{s.name}", s.local(w, F.col("_rn"), F.col("_cnt")))
-
-    summary = local.groupBy(*part).agg(*[s.summary().alias(f"_s_{s.name}") for s in specs])
+        for name, col in s.extra(w).items():
+            local = local.withColumn(name, col)
+
+    # One row per (key, bucket) with the bucket's totals: a grouped aggregate
+    # over the raw rows where every spec has one (combined map-side), else
+    # the bucket's last row after the window.
+    aggs = [s.summary_agg() for s in specs]
+    if all(a is not None for a in aggs):
+        summary = tagged.groupBy(*part).agg(*[a.alias(f"_s_{s.name}") for a, s in zip(aggs, specs)])
+    else:
+        summary = (local.where(F.col("_rn") == F.col("_cnt"))
+                   .select(*part, *[s.summary().alias(f"_s_{s.name}") for s in specs]))
     wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(BUCKET))
     carry = summary.select(*part, *[s.carry(wb).alias(f"_c_{s.name}") for s in specs])
 
-    out = local.join(carry, on=part, how="left")
+    # A null-safe join: no null filter is inferred on the summary branch, so
+    # both branches read the same shuffle (exchange reuse), and null keys
+    # keep their carry.
+    renamed = carry.select(*[F.col(c).alias(f"_k_{c}") for c in part],
+                           *[F.col(f"_c_{s.name}") for s in specs])
+    cond = [local[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part]
+    out = local.join(renamed, on=cond, how="left").drop(*[f"_k_{c}" for c in part])
     for s in specs:
         out = out.withColumn(s.name, s.combine(F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}"), F.col("_rn")))
-    drop = [BUCKET, "_rn", "_cnt"] + [f"_{p}_{s.name}" for s in specs for p in "lc"]
+    drop = [BUCKET, "_rn", "_cnt"] + [f"_{p}_{s.name}" for s in specs for p in "lci"]
     return out.drop(*drop)
