@@ -92,41 +92,58 @@ class Aggregate:
 
 
 def window_aggregate(df: DataFrame, group: list[str], value: str, agg: Aggregate,
-                     result_type: T.DataType, name: str = "result") -> DataFrame:
+                     result_type: T.DataType, name: str = "result", max_groups: int = 100_000) -> DataFrame:
     """Run ``agg`` over each group (for example key and window) of ``df``.
 
-    Each task folds its rows into one accumulator per group (map-side), the
+    Each task folds its rows into one accumulator per group (map-side; at
+    most ``max_groups`` open accumulators, flushed early beyond that), the
     accumulators travel pickled through the shuffle, and the final step
-    merges them and applies ``result``.
+    merges each group's accumulators in one pass over sorted partials and
+    applies ``result``.
     """
     group_fields = [df.schema[c] for c in group]
     partial_schema = T.StructType([*group_fields, T.StructField("_acc", T.BinaryType())])
+    out_schema = T.StructType([*group_fields, T.StructField(name, result_type)])
+
+    def flush(accs: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group, "_acc"])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for batch in batches:
-            for k, part in batch.groupby(group, sort=False, dropna=False):
-                k = k if isinstance(k, tuple) else (k,)
+            keys = zip(*[batch[g].tolist() for g in group])
+            for k, v in zip(keys, batch[value].tolist()):
                 acc = accs.get(k)
-                if acc is None:
-                    acc = agg.create()
-                for v in part[value].tolist():
-                    acc = agg.add(acc, v)
-                accs[k] = acc
-        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=[*group, "_acc"])
-
-    out_schema = T.StructType([*group_fields, T.StructField(name, result_type)])
-
-    def final(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
-        acc = agg.create()
-        for blob in pdf["_acc"].tolist():
-            acc = agg.merge(acc, pickle.loads(blob))
-        return [(*key, agg.result(acc))]
+                accs[k] = agg.add(agg.create() if acc is None else acc, v)
+            if len(accs) >= max_groups:
+                yield flush(accs)
+                accs = {}
+        if accs:
+            yield flush(accs)
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[tuple] = []
+        current, acc = None, None
+        for batch in batches:
+            keys = zip(*[batch[g].tolist() for g in group])
+            for k, blob in zip(keys, batch["_acc"].tolist()):
+                if k != current:
+                    if current is not None:
+                        out.append((*current, agg.result(acc)))
+                    current, acc = k, agg.create()
+                acc = agg.merge(acc, pickle.loads(blob))
+            if len(out) >= 10_000:
+                yield frame(out, out_schema)
+                out = []
+        if current is not None:
+            out.append((*current, agg.result(acc)))
+        if out:
+            yield frame(out, out_schema)
 
     ship_package(df.sparkSession)
     partials = df.select(*group, value).mapInPandas(partial, partial_schema)
-    return _per_group(partials, group, final, out_schema)
+    ordered = partials.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group)
+    return ordered.mapInPandas(final, out_schema)
 
 
 def _groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:

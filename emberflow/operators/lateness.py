@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from emberflow.functions.order import hottest_struct
 from emberflow.operators.running import watermark_before
 from emberflow.operators.scan import (
-    DEFAULT_ROWS_PER_BUCKET, Bucketing, RunningMax, RunningMin, buckets_for_range, keyed_scan,
-    plan_buckets)
+    DEFAULT_ROWS_PER_BUCKET, Bucketing, RunningMax, RunningMin, buckets_for_range, global_min_buckets,
+    keyed_scan, plan_buckets)
 from emberflow.operators.windows import with_event_window
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
@@ -59,7 +59,8 @@ def first_seq_reaching(df: DataFrame, thresholds: DataFrame,
     else:
         # At most one row per distinct second plus one per threshold.
         lo, hi = -2 * int(span["hi"]), -2 * int(span["lo"]) + 1
-        bucketing = buckets_for_range(lo, hi, int(span["hi"]) - int(span["lo"]) + 1, rows_per_bucket)
+        bucketing = buckets_for_range(lo, hi, int(span["hi"]) - int(span["lo"]) + 1, rows_per_bucket,
+                                      global_min_buckets(df))
     points = (df.groupBy("timestamp").agg(F.min("seq").alias("_min_seq"))
                 .select((F.col("timestamp") * -2).alias("_o"), "_min_seq",
                         F.lit(None).cast("long").alias("threshold")))
@@ -83,8 +84,11 @@ def window_results(df: DataFrame, size: int = 10, bound: int = 2, lateness: int
     the watermark past the window's end (null if none did, i.e. it fires at
     the end of input), otherwise the row's own seq.
     """
-    bucketing = plan_buckets(df, "seq", rows_per_bucket)
-    rows = classify(df, size, bound, lateness, offset, bucketing)
+    bucketing = plan_buckets(df, "seq", rows_per_bucket, global_min_buckets(df))
+    # Three outputs and the firing thresholds all read the classified rows;
+    # cut the lineage once (a reliable checkpoint in the shared checkpoint
+    # folder) instead of recomputing the watermark scan for each of them.
+    rows = classify(df, size, bound, lateness, offset, bucketing).checkpoint(eager=True)
     group = [*keys, "window_start", "window_end"]
     payload = ["seq", "timestamp", "temperature"]
     on_time = rows.where(F.col("kind") == ON_TIME)

@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
+# A scan over all rows (no key) is parallel only across buckets, so it gets
+# at least a few buckets per core, none smaller than this many rows.
+MIN_ROWS_PER_BUCKET = 20_000
 
 
 @dataclass(frozen=True)
@@ -47,15 +50,25 @@ class Bucketing:
 
 
 def buckets_for_range(lo: int, hi: int, rows: int,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
-    """Bucketing of ``[lo, hi]`` into about ``rows / rows_per_bucket`` ranges."""
-    buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)))
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Bucketing:
+    """Bucketing of ``[lo, hi]`` into about ``rows / rows_per_bucket`` ranges.
+
+    ``min_buckets`` raises the count for scans that need the parallelism,
+    but never below ``MIN_ROWS_PER_BUCKET`` rows per bucket.
+    """
+    buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)),
+                  min(min_buckets, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     return Bucketing(origin=lo, width=width)
 
 
+def global_min_buckets(df: DataFrame) -> int:
+    """Buckets a scan over all rows should have to keep every core busy."""
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def plan_buckets(df: DataFrame, order: str = "seq",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Bucketing:
     """Choose bucket ranges so each holds about ``rows_per_bucket`` rows.
 
     Runs one aggregate over the order column only; the driver receives three
@@ -65,7 +78,7 @@ def plan_buckets(df: DataFrame, order: str = "seq",
                  F.count(order).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return Bucketing()
-    return buckets_for_range(int(row["lo"]), int(row["hi"]), int(row["n"]), rows_per_bucket)
+    return buckets_for_range(int(row["lo"]), int(row["hi"]), int(row["n"]), rows_per_bucket, min_buckets)
 
 
 class ScanAgg:
@@ -252,7 +265,7 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
     ``keys`` may be empty for a scan over all rows (global arrival order).
     """
     if bucketing is None:
-        bucketing = plan_buckets(df, order, rows_per_bucket)
+        bucketing = plan_buckets(df, order, rows_per_bucket, global_min_buckets(df) if not keys else 1)
     part = [*keys, BUCKET]
     tagged = df.withColumn(BUCKET, bucketing.expr(order))
     data = tagged.repartition(*[F.col(c) for c in part])

@@ -139,10 +139,14 @@ def global_count(readings: DataFrame, out: str, state: str, checkpoint: str) ->
         spark = df.sparkSession
         prev = state_before(spark, state, batch_id, "total long")
         base = prev.first()["total"] if prev is not None else 0
-        numbered = number_by_key(df.select("seq", "id"), (), "_n")
-        rows = numbered.select("seq", "id", (F.col("_n") + F.lit(base)).cast("long").alias("n"))
-        write_batch(rows, out, batch_id)
-        total = base + df.count()
+        kept = df.select("seq", "id").persist()
+        try:
+            numbered = number_by_key(kept, (), "_n")
+            rows = numbered.select("seq", "id", (F.col("_n") + F.lit(base)).cast("long").alias("n"))
+            write_batch(rows, out, batch_id)
+            total = base + kept.count()
+        finally:
+            kept.unpersist()
         write_batch(spark.createDataFrame([(total,)], "total long"), state, batch_id)
 
     _run_batches(readings, batch, checkpoint)

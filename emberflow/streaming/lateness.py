@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from emberflow.functions.order import hottest_struct
 from emberflow.operators.lateness import LATE, ON_TIME, REFIRE, first_seq_reaching
-from emberflow.operators.scan import RunningMax, keyed_scan, plan_buckets
+from emberflow.operators.scan import RunningMax, global_min_buckets, keyed_scan, plan_buckets
 from emberflow.operators.windows import with_event_window
 from emberflow.session import apply_recommended_conf, work_path
 from emberflow.streaming.batches import read_batches, state_before, write_batch
@@ -48,8 +48,17 @@ def _results(best: DataFrame, kind: str, emitted: str) -> DataFrame:
 
 def process_batch(df: DataFrame, batch_id: int, out: str, state: str, size: int = 10, bound: int = 2,
                   lateness: int = 60) -> None:
-    spark = df.sparkSession
-    rows = df.select("seq", "id", "timestamp", "temperature")
+    """One micro-batch of the job; the batch is read once and kept for its several passes."""
+    rows = df.select("seq", "id", "timestamp", "temperature").persist()
+    try:
+        _process(rows, batch_id, out, state, size, bound, lateness)
+    finally:
+        rows.unpersist()
+
+
+def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bound: int,
+             lateness: int) -> None:
+    spark = rows.sparkSession
     clock = state_before(spark, f"{state}/clock", batch_id, CLOCK_STATE)
     base = clock.first()["max_ts"] if clock is not None else None
     windows = state_before(spark, f"{state}/windows", batch_id, WINDOW_STATE)
@@ -66,7 +75,7 @@ def process_batch(df: DataFrame, batch_id: int, out: str, state: str, size: int
     top = hi if base is None else max(hi, base)
     wm_after = top - bound
 
-    bucketing = plan_buckets(rows)
+    bucketing = plan_buckets(rows, min_buckets=global_min_buckets(rows))
     scanned = keyed_scan(rows, [], [RunningMax("_prior", F.col("timestamp"), exclusive=True)],
                          bucketing=bucketing)
     prior = F.greatest(F.col("_prior"), F.lit(base).cast("long")) if base is not None else F.col("_prior")
