@@ -165,3 +165,86 @@ def test_lateness_stream_equals_table(spark, sf001, landing):
     got = emitted.unionByName(stream_lateness.flush_open_windows(spark, os.path.join(out, "state")))
     want = window_results(_valid(spark, sf001))
     _same(got, want)
+
+
+def _split_files(folder, name, order, pieces):
+    """``name`` cut into ``pieces`` ordered files; returns the Arrow tables in order."""
+    import numpy as np
+    t = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+    t = t.sort_by(order) if order else t
+    bounds = np.linspace(0, t.num_rows, pieces + 1).astype(int)
+    return [(str(i), t.slice(a, b - a)) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
+
+
+def _twice(spark, parts, name, build):
+    """Stream the first half of ``parts``, stop, add the rest, resume from the checkpoint."""
+    run = tempfile.mkdtemp(prefix="cuts-")
+    src = os.path.join(run, "src")
+    half = len(parts) // 2
+    _land(None, None, src, parts[:half])
+    build(stream_folder(spark, src, name, max_files_per_trigger=1), os.path.join(run, "out"),
+          os.path.join(run, "ckpt"))
+    for i, (_, part) in enumerate(parts[half:], start=half):
+        path = os.path.join(src, f"part-{i:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    build(stream_folder(spark, src, name, max_files_per_trigger=2), os.path.join(run, "out"),
+          os.path.join(run, "ckpt"))
+    return os.path.join(run, "out")
+
+
+def test_word_streams_across_cuts(spark, sf001):
+    from emberflow.operators.words import tokens, word_counts
+    from pyspark.sql import Window
+    parts = _split_files(sf001, "feed_text", "line_id", 5)
+    out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs.word_totals(s, o, c))
+    from emberflow.streaming.batches import latest_rows, read_batches
+    totals = latest_rows(read_batches(spark, out), ["word"]).select("word", "count")
+    _same(totals, word_counts(read_table(spark, sf001, "feed_text")))
+
+    out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs.run_keyed(
+        tokens(s), P.RunningWordCount(), P.WORD_OUT, o, c, keys=("word",)))
+    got = spark.read.schema(P.WORD_OUT).parquet(out)
+    want = (tokens(read_table(spark, sf001, "feed_text"))
+            .withColumn("count", F.row_number().over(Window.partitionBy("word").orderBy("line_id", "pos")))
+            .select("line_id", "pos", "word", F.col("count").cast("long").alias("count")))
+    _same(got, want)
+
+
+def test_latest_table_across_cuts(spark, sf001):
+    from emberflow.plans import upserts
+    parts = _split_files(sf001, "sensor_readings", "seq", 5)
+
+    def build(s, o, c):
+        complete = s.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+        jobs.upsert_latest_stream(complete, o, c)
+    out = _twice(spark, parts, "sensor_readings", build)
+    got = jobs.keyed_table(spark, out, ["id"], "seq").select("id", "seq", "timestamp", "temperature", "arrival_time")
+    _same(got, upserts.latest_reading_by_sensor(spark, sf001))
+
+
+def test_topic_streams_across_cuts(spark, sf001):
+    from emberflow.plans import topics
+    parts = _split_files(sf001, "sensor_messages", None, 4)
+    out = _twice(spark, parts, "sensor_messages",
+                 lambda s, o, c: jobs.land_topic(s, os.path.join(o, "t"), os.path.join(o, "state"), c))
+    landed = spark.read.parquet(os.path.join(out, "t")).select("partition", "offset", "timestamp", "value")
+    _same(landed, topics.kafka_topic_landing(spark, sf001))
+
+    processor = P.JumpAlert(10.0, order="offset", extra=("partition",), dedupe=True)
+    out = _twice(spark, parts, "sensor_messages", lambda s, o, c: jobs.run_keyed(
+        jobs.topic_readings(s), processor, P.TOPIC_ALERT_OUT, o, c, keys=("partition", "id")))
+    _same(spark.read.schema(P.TOPIC_ALERT_OUT).parquet(out), topics.kafka_jump_alert_job(spark, sf001))
+
+
+def test_arrival_windows_across_cuts(spark, sf001, landing):
+    from emberflow.sources.lines import with_parse
+    from emberflow.streaming.batches import latest_rows, read_batches
+
+    def build(s, o, c):
+        parsed = with_parse(s).where(F.col("reason").isNull()).select("id", "temperature", "landed_at")
+        jobs.processing_window_avg(parsed, o, c)
+    out = _stream_twice(spark, landing, build)
+    got = latest_rows(read_batches(spark, out), ["id", "window_start"]).select(
+        "id", "window_start", "window_end", "readings", "avg_temperature")
+    _same(got, jobs.processing_window_avg_job(spark, sf001))
