@@ -127,6 +127,13 @@ def merged_reading_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return a.select(*cols).unionByName(b.select(*cols)).unionByName(c.select(*cols))
 
 
+CONNECT_NAMES_IDS_SQL = f"""
+SELECT 'pairs' AS source, name AS value FROM name_pairs
+UNION ALL
+SELECT 'readings', id FROM ({SENSOR_FILE_LOAD_SQL})
+"""
+
+
 def connect_names_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Name/number pairs and sensor readings mapped onto one string output, unmatched."""
     pairs = read_table(spark, folder, "name_pairs").select(F.lit("pairs").alias("source"),
@@ -136,6 +143,13 @@ def connect_names_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.unionByName(ids)
 
 
+HIGH_LOW_ROUTING_SQL = f"""
+SELECT CASE WHEN NOT isnan(temperature) AND temperature > 20 THEN 'hight' ELSE 'low' END AS label,
+       seq, id, timestamp, temperature
+FROM ({SENSOR_FILE_LOAD_SQL})
+"""
+
+
 def route_by_threshold(df: DataFrame, threshold: float = 20.0, high: str = "hight",
                        low: str = "low") -> DataFrame:
     """Tag each reading ``high`` when its temperature is strictly above ``threshold``.
@@ -178,6 +192,19 @@ def line_basics(lines: DataFrame, prefix: str = "sensor_3") -> DataFrame:
                     F.col("o.text").alias("text"), F.col("o.length").alias("length")))
 
 
+LINE_BASICS_SQL = r"""
+WITH l AS (
+  SELECT line_id, value, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f FROM sensor_lines)
+SELECT 'length' AS output, line_id, NULL::INT AS pos, NULL::VARCHAR AS text,
+       (length(value) + length(regexp_replace(value, '[^\x{10000}-\x{10FFFF}]', '', 'g')))::INT AS length FROM l
+UNION ALL
+SELECT 'field', line_id, (i - 1)::INT, f[i], NULL::INT FROM l, range(1, len(f) + 1) r(i)
+UNION ALL
+SELECT 'prefix', line_id, NULL::INT, value, NULL::INT FROM l WHERE starts_with(value, 'sensor_3')
+"""
+
+
 def line_basics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Line lengths, comma fields and ``sensor_3`` lines, each written to its own folder."""
     out = work_path(spark, "line_basics", unique=True)

@@ -20,9 +20,11 @@ def watermark_trace(spark: SparkSession, folder: str, bound: int = 2) -> DataFra
     return watermark_before(df, bound).select("seq", "id", "timestamp", "watermark_before")
 
 
-_COMPLETE = "SELECT * FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL"
+# Statements are written over @COMPLETE@, a query of complete readings.
+_COMPLETE = "@COMPLETE@"
+COMPLETE_READINGS = "SELECT * FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL"
 
-WATERMARK_TRACE_SQL = f"""
+WATERMARK_TRACE_TEMPLATE = f"""
 SELECT seq, id, timestamp,
        max(timestamp) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS watermark_before
 FROM ({_COMPLETE})
@@ -44,7 +46,7 @@ def lateness_classification(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.classify(df).select("seq", "id", "timestamp", "window_start", "kind")
 
 
-LATENESS_CLASSIFICATION_SQL = f"SELECT seq, id, timestamp, window_start, kind FROM ({_CLASSIFIED})"
+LATENESS_CLASSIFICATION_TEMPLATE = f"SELECT seq, id, timestamp, window_start, kind FROM ({_CLASSIFIED})"
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +56,7 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
             .select("seq", "id", "timestamp", "temperature", "arrival_time"))
 
 
-LATE_READINGS_SQL = f"""
+LATE_READINGS_TEMPLATE = f"""
 SELECT seq, id, timestamp, temperature, arrival_time FROM ({_CLASSIFIED}) WHERE kind = 'late'
 """
 
@@ -71,7 +73,7 @@ def late_readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.col("watermark_before") - F.col("timestamp")).alias("max_behind"))
 
 
-LATE_READINGS_BY_SENSOR_SQL = f"""
+LATE_READINGS_BY_SENSOR_TEMPLATE = f"""
 SELECT id, count(*) AS readings, count(*) FILTER (WHERE kind = 'on_time') AS on_time,
        count(*) FILTER (WHERE kind = 'refire') AS refire, count(*) FILTER (WHERE kind = 'late') AS late,
        max(watermark_before - timestamp) AS max_behind
@@ -85,7 +87,7 @@ def event_window_results(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.window_results(df)
 
 
-EVENT_WINDOW_RESULTS_SQL = f"""
+EVENT_WINDOW_RESULTS_TEMPLATE = f"""
 WITH c AS ({_CLASSIFIED}),
 fired AS (
   SELECT id, window_start, max({{'t': temperature, 'neg': -seq, 'seq': seq, 'ts': timestamp}}) AS b
@@ -103,3 +105,15 @@ SELECT 'refire', id, window_start, window_start + 10, b.seq, b.ts, b.t, seq FROM
 UNION ALL
 SELECT 'late', id, window_start, window_start + 10, seq, timestamp, temperature, seq FROM c WHERE kind = 'late'
 """
+
+
+def over(template: str, complete: str = COMPLETE_READINGS) -> str:
+    """A statement template applied to a query of complete readings."""
+    return template.replace("@COMPLETE@", complete)
+
+
+WATERMARK_TRACE_SQL = over(WATERMARK_TRACE_TEMPLATE)
+LATENESS_CLASSIFICATION_SQL = over(LATENESS_CLASSIFICATION_TEMPLATE)
+LATE_READINGS_SQL = over(LATE_READINGS_TEMPLATE)
+LATE_READINGS_BY_SENSOR_SQL = over(LATE_READINGS_BY_SENSOR_TEMPLATE)
+EVENT_WINDOW_RESULTS_SQL = over(EVENT_WINDOW_RESULTS_TEMPLATE)

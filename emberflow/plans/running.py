@@ -20,12 +20,12 @@ def hottest_so_far(spark: SparkSession, folder: str) -> DataFrame:
     return running.hottest_so_far(_measured(spark, folder))
 
 
-HOTTEST_SO_FAR_SQL = """
+HOTTEST_SO_FAR_TEMPLATE = """
 SELECT seq, id, b.seq AS best_seq, b.ts AS best_timestamp, b.t AS best_temperature FROM (
   SELECT seq, id,
          max({'t': temperature, 'neg': -seq, 'seq': seq, 'ts': timestamp}) OVER (
            PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
-  FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL)
+  FROM @SOURCE@)
 """
 
 
@@ -34,11 +34,11 @@ def max_so_far(spark: SparkSession, folder: str) -> DataFrame:
     return running.max_so_far(_measured(spark, folder))
 
 
-MAX_SO_FAR_SQL = """
+MAX_SO_FAR_TEMPLATE = """
 SELECT seq, id, timestamp,
        max(temperature) OVER (PARTITION BY id ORDER BY seq
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_temperature
-FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
+FROM @SOURCE@
 """
 
 
@@ -47,9 +47,9 @@ def reading_number_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return running.number_by_key(_measured(spark, folder), ("id",), "count").select("seq", "id", "count")
 
 
-READING_NUMBER_BY_SENSOR_SQL = """
+READING_NUMBER_BY_SENSOR_TEMPLATE = """
 SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS count
-FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
+FROM @SOURCE@
 """
 
 
@@ -58,11 +58,11 @@ def recent_history_by_sensor(spark: SparkSession, folder: str, limit: int = 10)
     return running.recent_history(_measured(spark, folder), ("id",), limit).select("seq", "id", "history")
 
 
-RECENT_HISTORY_BY_SENSOR_SQL = """
+RECENT_HISTORY_BY_SENSOR_TEMPLATE = """
 SELECT seq, id,
        coalesce(list(temperature) OVER (PARTITION BY id ORDER BY seq
                                         ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING), []) AS history
-FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
+FROM @SOURCE@
 """
 
 
@@ -72,7 +72,7 @@ def global_arrival_number(spark: SparkSession, folder: str) -> DataFrame:
     return running.number_by_key(df, (), "n").select("seq", "id", "n")
 
 
-GLOBAL_ARRIVAL_NUMBER_SQL = """
+GLOBAL_ARRIVAL_NUMBER_TEMPLATE = """
 SELECT seq, id, row_number() OVER (ORDER BY seq) AS n FROM sensor_readings
 """
 
@@ -82,10 +82,10 @@ def jump_alerts(spark: SparkSession, folder: str, threshold: float = 10.0) -> Da
     return running.jump_alerts(_measured(spark, folder), ("id",), threshold)
 
 
-JUMP_ALERTS_SQL = """
+JUMP_ALERTS_TEMPLATE = """
 SELECT seq, id, timestamp, previous, temperature AS current FROM (
   SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS previous
-  FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL)
+  FROM @SOURCE@)
 WHERE previous IS NOT NULL AND NOT isnan(previous) AND NOT isnan(temperature)
   AND abs(temperature - previous) > 10
 """
@@ -96,11 +96,11 @@ def pair_averages(spark: SparkSession, folder: str, size: int = 2) -> DataFrame:
     return running.count_window_average(_measured(spark, folder), ("id",), size)
 
 
-PAIR_AVERAGES_SQL = """
+PAIR_AVERAGES_TEMPLATE = """
 SELECT id, (n - 1) // 2 AS window_index, arg_min(seq, n) AS first_seq, arg_max(seq, n) AS last_seq,
        CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE avg(temperature) END AS avg_temperature
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS n
-      FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL)
+      FROM @SOURCE@)
 GROUP BY id, (n - 1) // 2 HAVING count(*) = 2
 """
 
@@ -116,8 +116,28 @@ def jump_alert_counts_by_sensor_hour(spark: SparkSession, folder: str) -> DataFr
                  F.max(F.abs(F.col("current") - F.col("previous"))).alias("largest_jump")))
 
 
-JUMP_ALERT_COUNTS_BY_SENSOR_HOUR_SQL = f"""
+JUMP_ALERT_COUNTS_BY_SENSOR_HOUR_TEMPLATE = f"""
 SELECT id, timestamp - (timestamp % 3600 + 3600) % 3600 AS hour_start, count(*) AS alerts,
        count(*) FILTER (WHERE current > previous) AS rises, max(abs(current - previous)) AS largest_jump
-FROM ({JUMP_ALERTS_SQL}) GROUP BY ALL
+FROM ({JUMP_ALERTS_TEMPLATE}) GROUP BY ALL
 """
+
+
+# The statements above are templates over a source relation of complete
+# readings (``seq, id, timestamp, temperature``); these read the landed table.
+READINGS_SOURCE = "(SELECT * FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL) r"
+
+
+def over(template: str, source: str = READINGS_SOURCE) -> str:
+    """A statement template applied to ``source``."""
+    return template.replace("@SOURCE@", source)
+
+
+HOTTEST_SO_FAR_SQL = over(HOTTEST_SO_FAR_TEMPLATE)
+MAX_SO_FAR_SQL = over(MAX_SO_FAR_TEMPLATE)
+READING_NUMBER_BY_SENSOR_SQL = over(READING_NUMBER_BY_SENSOR_TEMPLATE)
+RECENT_HISTORY_BY_SENSOR_SQL = over(RECENT_HISTORY_BY_SENSOR_TEMPLATE)
+GLOBAL_ARRIVAL_NUMBER_SQL = over(GLOBAL_ARRIVAL_NUMBER_TEMPLATE)
+JUMP_ALERTS_SQL = over(JUMP_ALERTS_TEMPLATE)
+PAIR_AVERAGES_SQL = over(PAIR_AVERAGES_TEMPLATE)
+JUMP_ALERT_COUNTS_BY_SENSOR_HOUR_SQL = over(JUMP_ALERT_COUNTS_BY_SENSOR_HOUR_TEMPLATE)

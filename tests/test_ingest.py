@@ -16,6 +16,12 @@ CASES = [
     (upserts.latest_temperature_merge, upserts.LATEST_TEMPERATURE_MERGE_SQL),
     (upserts.upsert_change_set, upserts.UPSERT_CHANGE_SET_SQL),
     (words.word_count_batch_job, words.WORD_COUNT_SQL),
+    (ingest.connect_names_ids_job, ingest.CONNECT_NAMES_IDS_SQL),
+    (ingest.high_low_routing_job, ingest.HIGH_LOW_ROUTING_SQL),
+    (ingest.line_basics_job, ingest.LINE_BASICS_SQL),
+    (upserts.sql_upsert_job, upserts.SQL_UPSERT_SQL),
+    (upserts.redis_hash_job, upserts.REDIS_HASH_SQL),
+    (upserts.search_index_job, upserts.SEARCH_INDEX_SQL),
 ]
 
 

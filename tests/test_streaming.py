@@ -142,16 +142,27 @@ def test_stream_jobs_equal_table_jobs(spark, sf001):
     del toks
 
 
-def test_processing_window_stream_matches_sql(spark, sf001):
+STREAM_CASES = [
+    ("rolling_hottest_job", "ROLLING_HOTTEST_SQL"),
+    ("rolling_max_job", "ROLLING_MAX_SQL"),
+    ("jump_alert_job", "JUMP_ALERT_STREAM_SQL"),
+    ("count_window_avg_job", "COUNT_WINDOW_AVG_SQL"),
+    ("global_count_job", "GLOBAL_COUNT_SQL"),
+    ("processing_window_avg_job", "PROCESSING_WINDOW_AVG_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_jobs_match_sql(spark, sf001, job, sql):
     from tests.compare import assert_same
-    from emberflow.plans.ingest import PARSED_LINES_SQL
-    sql = f"""
-    SELECT id, to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5) AS window_start,
-           to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5 + 5) AS window_end, count(*) AS readings,
-           CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE avg(temperature) END AS avg_temperature
-    FROM ({PARSED_LINES_SQL}) p JOIN sensor_lines USING (line_id) WHERE reason IS NULL GROUP BY ALL
-    """
-    assert assert_same(jobs.processing_window_avg_job(spark, sf001), sf001, sql) > 0
+    assert assert_same(getattr(jobs, job)(spark, sf001), sf001, getattr(jobs, sql)) > 0
+
+
+def test_lateness_stream_job_matches_sql(spark, sf001):
+    from tests.compare import assert_same
+    from emberflow.streaming import lateness as stream_lateness
+    assert assert_same(stream_lateness.event_window_lateness_job(spark, sf001), sf001,
+                       jobs.EVENT_WINDOW_LATENESS_SQL) > 0
 
 
 def test_lateness_stream_equals_table(spark, sf001, landing):
