@@ -24,6 +24,18 @@ GROUP BY word
 """
 
 
+_TOKENS = """
+  SELECT line_id, generate_subscripts(f, 1) - 1 AS pos, unnest(f) AS word FROM (
+    SELECT line_id, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                         ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS f FROM feed_text)
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT line_id, pos::INT AS pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS count
+FROM ({_TOKENS})
+"""
+
+
 def frequent_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words (at least 0.1% of tokens) with approximate counts in bounded memory."""
     return frequent_words(read_table(spark, folder, "feed_text"), support=0.001, error=0.0002)

@@ -158,6 +158,12 @@ def test_stream_jobs_match_sql(spark, sf001, job, sql):
     assert assert_same(getattr(jobs, job)(spark, sf001), sf001, getattr(jobs, sql)) > 0
 
 
+def test_running_word_count_matches_sql(spark, sf001):
+    from tests.compare import assert_same
+    from emberflow.plans.words import RUNNING_WORD_COUNT_SQL
+    assert assert_same(jobs.word_count_stream_job(spark, sf001), sf001, RUNNING_WORD_COUNT_SQL) > 0
+
+
 def test_lateness_stream_job_matches_sql(spark, sf001):
     from tests.compare import assert_same
     from emberflow.streaming import lateness as stream_lateness
