@@ -36,6 +36,7 @@ def test_jobs_on_odd_rows(spark, odd, job, sql):
 
 
 def test_parse_edge_cases(spark):
+    # Made-up gateway lines for the test, malformed on purpose.
     lines = [
         (1, "k,5,1.5,extra"), (2, "k,5"), (3, "k,x,1.5"), (4, "k,5.5,1.5"), (5, ""), (6, ",,"),
         (7, "k,+5, 2.5 "), (8, "k, 5,2.5"), (9, "k,5,NaN"), (10, "k,5,-Infinity"), (11, "k,5,1e3,"),

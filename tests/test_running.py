@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from emberflow.operators import running
 from emberflow.operators.scan import plan_buckets
@@ -53,6 +52,7 @@ def test_many_buckets_equal_one_bucket(spark, sf001):
 
 
 def test_edge_case_readings(spark):
+    # Made-up readings for the test: ties, exact thresholds and disorder.
     rows = [
         (1, "a", 100, 20.0), (2, "a", 103, 30.0), (3, "b", 104, 5.0), (4, "a", 107, 30.0),
         (5, "a", 111, 19.5), (6, "a", 109, 25.0), (7, "b", 112, 16.0), (8, "a", 105, 31.0),
@@ -73,6 +73,7 @@ def test_edge_case_readings(spark):
 
 def test_nan_and_exact_threshold(spark):
     nan = float("nan")
+    # Made-up readings for the test.
     rows = [(1, "x", 1, 10.0), (2, "x", 2, 20.0), (3, "x", 3, nan), (4, "x", 4, 50.0), (5, "x", 5, 5.0)]
     df = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
     assert sorted(r.seq for r in running.jump_alerts(df).collect()) == [5]

@@ -14,8 +14,8 @@ from emberflow.streaming import jobs
 from emberflow.streaming import processors as P
 
 
-def _land(table, key, folder, files):
-    """Write ``table`` as one Parquet file per ``key`` value, in arrival order, oldest mtime first."""
+def _land(folder, files):
+    """Write each Arrow table of ``files`` as one Parquet file, in order, oldest mtime first."""
     os.makedirs(folder, exist_ok=True)
     for i, (name, part) in enumerate(files):
         path = os.path.join(folder, f"part-{i:05d}.parquet")
@@ -41,7 +41,7 @@ def _stream_twice(spark, landing, build, out_cols=None):
     run = tempfile.mkdtemp(prefix="run-", dir=root)
     src = os.path.join(run, "src")
     half = len(parts) // 2
-    _land(None, None, src, parts[:half])
+    _land(src, parts[:half])
     stream = stream_folder(spark, src, "sensor_lines", max_files_per_trigger=1)
     build(stream, os.path.join(run, "out"), os.path.join(run, "ckpt"))
     for i, (name, part) in enumerate(parts[half:], start=half):
@@ -137,9 +137,7 @@ def test_stream_jobs_equal_table_jobs(spark, sf001):
     from pyspark.sql import Window
     brute = counted.withColumn("_n", F.row_number().over(Window.partitionBy("word").orderBy("line_id", "pos")))
     assert brute.where(F.col("_n") != F.col("count")).count() == 0
-    toks = read_table(spark, sf001, "feed_text").select(F.posexplode(F.split("value", " ")))
     assert counted.count() == words.word_count_batch_job(spark, sf001).agg(F.sum("count")).first()[0]
-    del toks
 
 
 STREAM_CASES = [
@@ -198,7 +196,7 @@ def _twice(spark, parts, name, build):
     run = tempfile.mkdtemp(prefix="cuts-")
     src = os.path.join(run, "src")
     half = len(parts) // 2
-    _land(None, None, src, parts[:half])
+    _land(src, parts[:half])
     build(stream_folder(spark, src, name, max_files_per_trigger=1), os.path.join(run, "out"),
           os.path.join(run, "ckpt"))
     for i, (_, part) in enumerate(parts[half:], start=half):

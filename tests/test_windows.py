@@ -35,6 +35,7 @@ def test_lateness_on_odd_rows(spark, odd, job, sql):
 def test_lateness_trace_by_hand(spark):
     """10 s windows, 2 s bound, 60 s lateness over a small out-of-order feed."""
     from emberflow.operators.lateness import window_results
+    # Made-up readings for the test, out of order on purpose.
     rows = [
         (1, "a", 100, 20.0), (2, "a", 103, 30.0), (3, "b", 104, 5.0), (4, "a", 107, 30.0),
         (5, "a", 111, 19.5), (6, "a", 109, 25.0), (7, "b", 112, 16.0), (8, "a", 105, 31.0),
