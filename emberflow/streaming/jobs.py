@@ -157,12 +157,17 @@ def kafka_jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10
     return spark.read.schema(schema).parquet(f"{out}/table")
 
 
+def running_word_count(text: DataFrame, buckets: int = 1024) -> DataFrame:
+    """For every token of a line stream, its word's total so far (see ``BucketedWordCount``)."""
+    toks = tokens(text).withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    return keyed(toks, P.BucketedWordCount(), P.WORD_OUT, keys=("_bucket",))
+
+
 def word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count: for every token, its word's total so far."""
     apply_recommended_conf(spark)
     out = work_path(spark, "word_count_stream", unique=True)
-    toks = tokens(stream_table(spark, folder, "feed_text"))
-    run_keyed(toks, P.RunningWordCount(), P.WORD_OUT, f"{out}/table", f"{out}/checkpoint", keys=("word",))
+    _run(running_word_count(stream_table(spark, folder, "feed_text")), f"{out}/table", f"{out}/checkpoint")
     return spark.read.schema(P.WORD_OUT).parquet(f"{out}/table")
 
 

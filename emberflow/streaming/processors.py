@@ -265,6 +265,36 @@ WORD_OUT = StructType([
     StructField("word", StringType()), StructField("count", LongType())])
 
 
+class BucketedWordCount(StatefulProcessor):
+    """Running word count for a hash bucket of words.
+
+    Keying by ``pmod(xxhash64(word), buckets)`` instead of by word hands a
+    bucket's tokens to one call, counted with vectorized pandas; the
+    bucket's totals live in one value state (a pickled word -> total map),
+    read and written once per bucket and batch.  Choose ``buckets`` so a
+    bucket's vocabulary stays modest.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "words binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        import pickle
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        df = pd.concat(frames, ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
+        totals: dict[str, int] = pickle.loads(self.totals.get()[0]) if self.totals.exists() else {}
+        words = df["word"]
+        base = words.map(totals).fillna(0).astype("int64").to_numpy()
+        counts = base + words.groupby(words, sort=False).cumcount().to_numpy() + 1
+        last = pd.Series(counts, index=words.to_numpy()).groupby(level=0).max()
+        totals.update({w: int(c) for w, c in last.items()})
+        self.totals.update((pickle.dumps(totals),))
+        yield pd.DataFrame({"line_id": df["line_id"].to_numpy(), "pos": df["pos"].to_numpy("int32"),
+                            "word": words.to_numpy(), "count": counts.astype("int64")})
+
+
 class RunningWordCount(StatefulProcessor):
     """For every token, the number of occurrences of its word so far."""
 

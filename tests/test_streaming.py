@@ -225,6 +225,9 @@ def test_word_streams_across_cuts(spark, sf001):
             .select("line_id", "pos", "word", F.col("count").cast("long").alias("count")))
     _same(got, want)
 
+    out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs._run(jobs.running_word_count(s, buckets=16), o, c))
+    _same(spark.read.schema(P.WORD_OUT).parquet(out), want)
+
 
 def test_latest_table_across_cuts(spark, sf001):
     from emberflow.plans import upserts
