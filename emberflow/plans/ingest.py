@@ -48,8 +48,10 @@ _VALID_LINES = """
 """
 
 PARSED_LINES_SQL = f"""
-SELECT line_id AS seq, f[1] AS id, f[2]::BIGINT AS timestamp,
-       CASE WHEN trim(f[3]) ILIKE '%nan' THEN 'NaN'::DOUBLE ELSE trim(f[3])::DOUBLE END AS temperature,
+SELECT line_id AS seq, CASE WHEN reason IS NULL THEN f[1] END AS id,
+       CASE WHEN reason IS NULL THEN TRY_CAST(f[2] AS BIGINT) END AS timestamp,
+       CASE WHEN reason IS NOT NULL THEN NULL WHEN trim(f[3]) ILIKE '%nan' THEN 'NaN'::DOUBLE
+            ELSE TRY_CAST(trim(f[3]) AS DOUBLE) END AS temperature,
        line_id, file_name, value, reason
 FROM ({_VALID_LINES})
 """
@@ -210,3 +212,57 @@ def line_basics_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "line_basics", unique=True)
     write_labelled(line_basics(read_table(spark, folder, "sensor_lines")), out, "output")
     return spark.read.parquet(out).select("output", "line_id", "pos", "text", "length")
+
+
+def sensor_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor ids that collide once trimmed and lower-cased, with their landed row counts.
+
+    Ids are kept exactly as written everywhere else; this report lists the
+    spellings (``SENSOR_12``, ``sensor_12 ``) that a cleanup would merge.
+    One row per written id whose canonical form has more than one spelling.
+    """
+    r = readings(spark, folder).select("id")
+    per_id = (r.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("canonical_id", F.lower(F.trim(F.col("id")))))
+    spellings = per_id.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("spellings"))
+    return (per_id.join(spellings.where(F.col("spellings") > 1), "canonical_id")
+            .select("canonical_id", "id", "rows", "spellings"))
+
+
+SENSOR_ID_VARIANTS_SQL = """
+WITH p AS (SELECT id, count(*) AS rows, lower(trim(id)) AS canonical_id FROM sensor_readings GROUP BY id),
+s AS (SELECT canonical_id, count(*) AS spellings FROM p GROUP BY canonical_id HAVING count(*) > 1)
+SELECT canonical_id, id, rows, spellings FROM p JOIN s USING (canonical_id)
+"""
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: lines, valid and rejected, event-time range and the largest landing lag.
+
+    ``max_lag_seconds`` is the largest ``landed_at - timestamp`` over the
+    file's valid readings: how stale the oldest reading was when it landed.
+    """
+    parsed = with_parse(read_table(spark, folder, "sensor_lines"))
+    valid = F.col("reason").isNull()
+    lag = F.unix_seconds(F.col("landed_at")) - F.col("timestamp")
+    return parsed.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(valid, 1)).alias("valid_lines"),
+        F.count(F.when(~valid, 1)).alias("rejected_lines"),
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+        F.min(F.when(valid, F.col("timestamp"))).alias("min_timestamp"),
+        F.max(F.when(valid, F.col("timestamp"))).alias("max_timestamp"),
+        F.max(F.when(valid, lag)).alias("max_lag_seconds"))
+
+
+LANDING_FILE_SUMMARY_SQL = f"""
+SELECT p.file_name, min(l.landed_at) AS landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_lines, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines,
+       min(p.line_id) AS first_line_id, max(p.line_id) AS last_line_id,
+       min(timestamp) FILTER (WHERE reason IS NULL) AS min_timestamp,
+       max(timestamp) FILTER (WHERE reason IS NULL) AS max_timestamp,
+       max(epoch(l.landed_at)::BIGINT - timestamp) FILTER (WHERE reason IS NULL) AS max_lag_seconds
+FROM ({PARSED_LINES_SQL}) p JOIN sensor_lines l USING (line_id) GROUP BY p.file_name
+"""

@@ -22,6 +22,8 @@ CASES = [
     (upserts.sql_upsert_job, upserts.SQL_UPSERT_SQL),
     (upserts.redis_hash_job, upserts.REDIS_HASH_SQL),
     (upserts.search_index_job, upserts.SEARCH_INDEX_SQL),
+    (ingest.sensor_id_variants, ingest.SENSOR_ID_VARIANTS_SQL),
+    (ingest.landing_file_summary, ingest.LANDING_FILE_SUMMARY_SQL),
 ]
 
 
