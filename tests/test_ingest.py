@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from emberflow.plans import ingest, topics, upserts, words
 from emberflow.sources.lines import parse_lines
+from emberflow.sources.tables import read_table
 from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -123,3 +124,19 @@ def test_frequent_words_bounds(spark, sf001):
     for w, est in approx.items():
         assert exact[w] >= 0.0005 * n
         assert abs(est - exact[w]) <= 0.0002 * n
+
+
+def test_frequent_words_bounds_when_summaries_prune(spark, sf001):
+    """Few counters (error 1%) force the per-partition summaries to prune; bounds must hold."""
+    from emberflow.operators.words import frequent_words, word_counts
+    text = read_table(spark, sf001, "feed_text").repartition(6)
+    exact = {r.word: r["count"] for r in word_counts(text).collect()}
+    n = sum(exact.values())
+    approx = {r.word: r.count_estimate for r in frequent_words(text, support=0.05, error=0.01).collect()}
+    assert len(exact) > 101
+    for w, c in exact.items():
+        if c >= 0.05 * n:
+            assert w in approx
+    for w, est in approx.items():
+        assert exact[w] >= 0.03 * n
+        assert exact[w] - 0.01 * n <= est <= exact[w]
