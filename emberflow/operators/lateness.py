@@ -26,6 +26,7 @@ from emberflow.operators.scan import (
     DEFAULT_ROWS_PER_BUCKET, Bucketing, RunningMax, RunningMin, buckets_for_range, global_min_buckets,
     keyed_scan, plan_buckets)
 from emberflow.operators.windows import with_event_window
+from emberflow.session import materialize
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
@@ -86,9 +87,9 @@ def window_results(df: DataFrame, size: int = 10, bound: int = 2, lateness: int
     """
     bucketing = plan_buckets(df, "seq", rows_per_bucket, global_min_buckets(df))
     # Three outputs and the firing thresholds all read the classified rows;
-    # cut the lineage once (a reliable checkpoint in the shared checkpoint
-    # folder) instead of recomputing the watermark scan for each of them.
-    rows = classify(df, size, bound, lateness, offset, bucketing).checkpoint(eager=True)
+    # cut the lineage once (a table in the shared checkpoint folder) instead
+    # of recomputing the watermark scan for each of them.
+    rows = materialize(classify(df, size, bound, lateness, offset, bucketing), "classified_readings")
     group = [*keys, "window_start", "window_end"]
     payload = ["seq", "timestamp", "temperature"]
     on_time = rows.where(F.col("kind") == ON_TIME)

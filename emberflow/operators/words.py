@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberflow.functions.text import java_split
-from emberflow.session import ship_package
+from emberflow.session import materialize, ship_package
 
 
 def tokens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -78,9 +78,9 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     partials = words.mapInPandas(_summarize_partition(k), _SUMMARY)
     merged = partials.groupBy("word").agg(F.sum("count").alias("count"), F.sum("tokens").alias("tokens"))
     # The merged summaries hold at most k rows per map partition; cut their
-    # lineage in the shared checkpoint folder so the two scalars below and
-    # the result do not rerun the token pass.
-    merged = merged.checkpoint(eager=True)
+    # lineage (a table in the shared checkpoint folder) so the two scalars
+    # below and the result do not rerun the token pass.
+    merged = materialize(merged, "word_summaries")
     n = merged.agg(F.sum("tokens")).first()[0] or 0
     counted = merged.where(F.col("word").isNotNull())
     # The (k+1)-th largest merged count is subtracted from every counter.

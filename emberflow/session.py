@@ -84,3 +84,16 @@ def ship_package(spark: SparkSession) -> None:
     if not installed:
         cloudpickle.register_pickle_by_value(package)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Cut ``df``'s lineage: write it once as a table in the shared folder and read it back.
+
+    Unlike an RDD checkpoint, which computes the plan a second time to save
+    it, the plan runs once; the table is columnar and can be pruned by the
+    readers that follow.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", name, unique=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
