@@ -51,12 +51,12 @@ def max_so_far(df: DataFrame, keys: tuple[str, ...] = ("id",),
 
 def number_by_key(df: DataFrame, keys: tuple[str, ...] = ("id",), name: str = "count",
                   bucketing: Bucketing | None = None,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Number each key's rows 1, 2, 3... in seq order (copies take consecutive numbers).
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, order: str = "seq") -> DataFrame:
+    """Number each key's rows 1, 2, 3... in ``order`` (copies take consecutive numbers).
 
     With ``keys=()`` the numbering runs over all rows in arrival order.
     """
-    scanned = keyed_scan(df, list(keys), [RowNumber(name)],
+    scanned = keyed_scan(df, list(keys), [RowNumber(name)], order=order,
                          bucketing=bucketing, rows_per_bucket=rows_per_bucket)
     return scanned
 
@@ -121,3 +121,33 @@ def watermark_before(df: DataFrame, bound: int = 2, time_col: str = "timestamp",
     scanned = keyed_scan(df, [], [RunningMax("_wm", F.col(time_col), exclusive=True)],
                          bucketing=bucketing, rows_per_bucket=rows_per_bucket)
     return scanned.withColumn("watermark_before", (F.col("_wm") - F.lit(bound)).cast("long")).drop("_wm")
+
+
+def keyed_state_table(df: DataFrame, keys: tuple[str, ...] = ("id",), limit: int = 10,
+                      bucketing: Bucketing | None = None,
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Table form of the keyed-state job: count, earlier entries and the one-entry map.
+
+    For a key's n-th row: ``count = n``; ``history`` = the entries
+    ``list1`` ... ``list(n-1)`` of its earlier rows, at most ``limit`` most
+    recent, oldest first; ``latest`` = ``{id: temperature}``.
+    """
+    numbered = number_by_key(df, keys, "_n", bucketing=bucketing, rows_per_bucket=rows_per_bucket)
+    entry = F.concat(F.lit("list"), F.col("_n").cast("string"))
+    scanned = keyed_scan(numbered.withColumn("_entry", entry), list(keys),
+                         [RecentList("history", F.col("_entry"), limit)],
+                         bucketing=bucketing, rows_per_bucket=rows_per_bucket)
+    return scanned.select("seq", *keys, F.col("_n").cast("int").alias("count"), "history",
+                          F.create_map(F.col(keys[-1]), F.col("temperature")).alias("latest"))
+
+
+def running_word_count(tokens: DataFrame, bucketing: Bucketing | None = None,
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Table form of the running word count: per token, its word's occurrences so far.
+
+    ``tokens`` has ``line_id, pos, word``; order is ``(line_id, pos)``.  A
+    very common word is split over line ranges like any hot key.
+    """
+    scanned = keyed_scan(tokens, ["word"], [RowNumber("count")], order="line_id", bucketing=bucketing,
+                         rows_per_bucket=rows_per_bucket, tiebreak=("pos",))
+    return scanned.select("line_id", "pos", "word", "count")

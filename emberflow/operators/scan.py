@@ -259,17 +259,21 @@ class RecentList(ScanAgg):
 
 def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
                order: str = "seq", bucketing: Bucketing | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Add one column per spec: its running value for every row of ``df``.
 
     ``keys`` may be empty for a scan over all rows (global arrival order).
+    ``tiebreak`` orders rows that share an ``order`` value (such as the
+    tokens of one line); buckets follow ``order`` alone, so such rows always
+    share a bucket.  Exclusive aggregates ignore ``tiebreak``.
     """
     if bucketing is None:
         bucketing = plan_buckets(df, order, rows_per_bucket, global_min_buckets(df) if not keys else 1)
     part = [*keys, BUCKET]
     tagged = df.withColumn(BUCKET, bucketing.expr(order))
     data = tagged.repartition(*[F.col(c) for c in part])
-    w = Window.partitionBy(*part).orderBy(F.col(order))
+    w = Window.partitionBy(*part).orderBy(F.col(order), *[F.col(t) for t in tiebreak])
     rn = F.row_number().over(w)
     cnt = F.count(F.lit(1)).over(Window.partitionBy(*part))
     local = data.withColumn("_rn", rn).withColumn("_cnt", cnt)

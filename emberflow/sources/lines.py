@@ -74,3 +74,16 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def valid_readings(lines: DataFrame) -> DataFrame:
     """Only the valid readings of ``sensor_lines`` (see :func:`parse_lines`)."""
     return parse_lines(lines)[0]
+
+
+def strict_readings(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Readings of ``lines`` that fail the query on the first line that does not parse.
+
+    For feeds that must be clean; :func:`parse_lines` quarantines instead.
+    Output: ``id, timestamp, temperature`` plus the input's other columns.
+    """
+    parsed = with_parse(lines, value)
+    checked = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("unparsable reading line ("), F.col("reason"), F.lit("): "),
+                               F.col(value))))
+    return parsed.where(checked).drop("reason")

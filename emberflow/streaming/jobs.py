@@ -205,6 +205,35 @@ def global_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("seq", "id", "n")
 
 
+def number_text_lines(lines: DataFrame, out: str, state: str, checkpoint: str) -> None:
+    """Land a raw text-line stream as a numbered line table (``line_id, file_name, landed_at, value``).
+
+    Lines of a batch are ordered by landing time, file and position in the
+    file, numbered by a distributed prefix count and offset by the lines of
+    all earlier batches (stored per batch id), so ``line_id`` rises across
+    batches and a replay numbers identically.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        prev = state_before(spark, state, batch_id, "total long")
+        base = prev.first()["total"] if prev is not None else 0
+        placed = df.withColumn("_pos", F.monotonically_increasing_id())
+        ordered = (placed.repartitionByRange("landed_at", "file_name", "_pos")
+                   .sortWithinPartitions("landed_at", "file_name", "_pos")
+                   .withColumn("_order", F.monotonically_increasing_id())).persist()
+        try:
+            numbered = number_by_key(ordered, (), "_n", order="_order")
+            rows = numbered.select((F.col("_n") + F.lit(base)).cast("long").alias("line_id"),
+                                   "file_name", "landed_at", "value")
+            write_batch(rows, out, batch_id)
+            total = base + ordered.count()
+        finally:
+            ordered.unpersist()
+        write_batch(spark.createDataFrame([(total,)], "total long"), state, batch_id)
+
+    _run_batches(lines, batch, checkpoint)
+
+
 def land_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Parse each batch of landed lines once; append readings and quarantine per batch."""
     def batch(df: DataFrame, batch_id: int) -> None:
