@@ -14,6 +14,6 @@ def test_java_split_rules(spark):
 
 
 def test_utf16_length(spark):
-    df = spark.createDataFrame([("a\U0001F600",), ("",), ("é",), ("tab\there",)], "v string")
+    df = spark.createDataFrame([("a\U0001F600",), ("",), ("e\u0301",), ("tab\there",)], "v string")
     assert [r.n for r in df.select(utf16_length("v").alias("n")).collect()] == [3, 0, 2, 8]
     assert df.select(utf16_length(F.col("v"))).schema.fields[0].dataType.simpleString() == "int"
