@@ -61,13 +61,18 @@ def merge_statement(table: str, staging: str, versions: str, key: str = "id", va
 
 def upsert_latest(spark: SparkSession, latest: DataFrame, url: str, table: str,
                   properties: dict[str, str], key: str = "id", value: str = "temp",
-                  order: str = "seq", quote: str = '"', key_length: int = 1024) -> None:
+                  order: str = "seq", quote: str = '"', key_length: int = 1024,
+                  nan_as_null: bool = False) -> None:
     """Apply ``latest`` (one row per key with ``key, value, order``) to ``table``.
 
     The staging write is parallel; the merge runs as one transaction on the
     database.  ``latest`` must already be reduced to one row per key.
     """
     staging, versions = f"{table}_staging", f"{table}_versions"
+    if nan_as_null:
+        # For databases without NaN: store an undefined reading as NULL.
+        from pyspark.sql import functions as F
+        latest = latest.withColumn(value, F.when(~F.isnan(value), F.col(value)))
     (latest.select(key, value, order).write.mode("overwrite")
            .option("createTableColumnTypes", f"{key} VARCHAR({key_length})")
            .jdbc(url, staging, properties=properties))

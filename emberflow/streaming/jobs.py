@@ -304,6 +304,26 @@ def upsert_latest_stream(readings: DataFrame, out: str, checkpoint: str) -> None
     _run_batches(readings, batch, checkpoint)
 
 
+def upsert_topic_to_sql(records: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
+                       topic: str = kafka.READINGS_TOPIC, nan_as_null: bool = False) -> None:
+    """Keep a SQL table ``(id, temp)`` current from a topic stream, one merge per batch.
+
+    Each batch's valid readings are reduced to the highest offset per id (an
+    id stays in one partition) and merged in one transaction; the version
+    table keyed by offset makes replays and reordered batches harmless.
+    """
+    from emberflow.sinks import jdbc
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        readings = topic_readings(df, topic)
+        latest = latest_by_key(readings.select("id", "offset", "temperature"), ("id",), "offset",
+                               ("offset", "temperature"))
+        jdbc.upsert_latest(df.sparkSession, latest.select("id", F.col("temperature").alias("temp"), "offset"),
+                           url, table, properties, value="temp", order="offset", nan_as_null=nan_as_null)
+
+    _run_batches(records, batch, checkpoint)
+
+
 def keyed_table(spark: SparkSession, path: str, keys: list[str], order: str) -> DataFrame:
     """Current state of a table kept by change sets: the highest-``order`` row per key."""
     changes = read_batches(spark, path)

@@ -99,3 +99,23 @@ def test_double_text_forms(spark):
                                "t double")
     got = [r.s for r in df.select(java_double_text("t").alias("s")).collect()]
     assert got == ["20.0", "-3.5", "-0.0", "1.0E7", "NaN", "Infinity", "0.001"]
+
+
+def test_topic_stream_upsert_into_sql(spark, sf001, tmp_path):
+    from emberflow.plans import topics
+    from emberflow.sources.tables import stream_folder
+    from emberflow.streaming import jobs
+    import shutil
+    url = "jdbc:derby:memory:emberflow_topic;create=true"
+    before = read_table(spark, sf001, "sensor_temps")
+    (before.write.mode("overwrite").option("createTableColumnTypes", "id VARCHAR(1024)")
+     .jdbc(url, "sensor", properties=PROPS))
+    src = tmp_path / "src"
+    src.mkdir()
+    shutil.copy(f"{sf001}/sensor_messages.parquet", src / "part-0.parquet")
+    stream = stream_folder(spark, str(src), "sensor_messages")
+    jobs.upsert_topic_to_sql(stream, url, "sensor", PROPS, str(tmp_path / "ckpt"), nan_as_null=True)
+    got, _ = rows_of_spark(jdbc.read_table(spark, url, "sensor", PROPS).select("id", "temp"))
+    want_df = topics.kafka_to_sql_upsert_job(spark, sf001)
+    want, _ = rows_of_spark(want_df.withColumn("temp", F.when(~F.isnan("temp"), F.col("temp"))))
+    assert got == want
