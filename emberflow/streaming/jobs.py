@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators.running import number_by_key
+from emberflow.plans import lateness as late_sql
+from emberflow.plans import running as run_sql
+from emberflow.plans.ingest import PARSED_LINES_SQL, SENSOR_FILE_LOAD_SQL
 from emberflow.operators.upsert import latest_by_key
 from emberflow.operators.words import tokens
 from emberflow.session import apply_recommended_conf, ship_package, work_path
@@ -24,46 +27,6 @@ from emberflow.streaming import processors as P
 from emberflow.streaming.batches import BATCH, latest_rows, read_batches, state_before, write_batch
 
 
-# ---------------------------------------------------------------- statements
-# What the line-fed stream jobs return, as DuckDB statements over the landed
-# tables: the table jobs' statements applied to the valid reading lines.
-
-def _line_statements() -> dict[str, str]:
-    from emberflow.plans import lateness as late_sql
-    from emberflow.plans import running as run_sql
-    from emberflow.plans.ingest import SENSOR_FILE_LOAD_SQL
-    lines = f"({SENSOR_FILE_LOAD_SQL}) r"
-    return {
-        "rolling_hottest": run_sql.over(run_sql.HOTTEST_SO_FAR_TEMPLATE, lines),
-        "rolling_max": run_sql.over(run_sql.MAX_SO_FAR_TEMPLATE, lines),
-        "jump_alert": run_sql.over(run_sql.JUMP_ALERTS_TEMPLATE, lines),
-        "count_window_avg": run_sql.over(run_sql.PAIR_AVERAGES_TEMPLATE, lines),
-        "global_count": f"SELECT seq, id, row_number() OVER (ORDER BY seq) AS n FROM {lines}",
-        "event_window_lateness": late_sql.over(late_sql.EVENT_WINDOW_RESULTS_TEMPLATE, SENSOR_FILE_LOAD_SQL),
-    }
-
-
-_STATEMENTS = _line_statements()
-
-
-def _parsed_lines_sql() -> str:
-    from emberflow.plans.ingest import PARSED_LINES_SQL
-    return PARSED_LINES_SQL
-ROLLING_HOTTEST_SQL = _STATEMENTS["rolling_hottest"]
-ROLLING_MAX_SQL = _STATEMENTS["rolling_max"]
-JUMP_ALERT_STREAM_SQL = _STATEMENTS["jump_alert"]
-COUNT_WINDOW_AVG_SQL = _STATEMENTS["count_window_avg"]
-GLOBAL_COUNT_SQL = _STATEMENTS["global_count"]
-EVENT_WINDOW_LATENESS_SQL = _STATEMENTS["event_window_lateness"]
-
-PROCESSING_WINDOW_AVG_SQL = """
-SELECT id, to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5) AS window_start,
-       to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5 + 5) AS window_end, count(*) AS readings,
-       CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE avg(temperature) END AS avg_temperature
-FROM ({parsed}) p JOIN sensor_lines USING (line_id) WHERE reason IS NULL GROUP BY ALL
-""".format(parsed=_parsed_lines_sql())
-
-
 # ---------------------------------------------------------------- sources
 
 def line_readings(lines: DataFrame) -> DataFrame:
@@ -386,3 +349,20 @@ def processing_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
         "id", "window_start", "window_end", "readings", "avg_temperature")
 
 
+# ---------------------------------------------------------------- statements
+# What the line-fed stream jobs return, as DuckDB statements over the landed
+# tables: the table jobs' statements applied to the valid reading lines.
+
+_LINES = f"({SENSOR_FILE_LOAD_SQL}) r"
+ROLLING_HOTTEST_SQL = run_sql.over(run_sql.HOTTEST_SO_FAR_TEMPLATE, _LINES)
+ROLLING_MAX_SQL = run_sql.over(run_sql.MAX_SO_FAR_TEMPLATE, _LINES)
+JUMP_ALERT_STREAM_SQL = run_sql.over(run_sql.JUMP_ALERTS_TEMPLATE, _LINES)
+COUNT_WINDOW_AVG_SQL = run_sql.over(run_sql.PAIR_AVERAGES_TEMPLATE, _LINES)
+GLOBAL_COUNT_SQL = f"SELECT seq, id, row_number() OVER (ORDER BY seq) AS n FROM {_LINES}"
+EVENT_WINDOW_LATENESS_SQL = late_sql.over(late_sql.EVENT_WINDOW_RESULTS_TEMPLATE, SENSOR_FILE_LOAD_SQL)
+PROCESSING_WINDOW_AVG_SQL = f"""
+SELECT id, to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5) AS window_start,
+       to_timestamp(floor(epoch_us(landed_at) / 5000000) * 5 + 5) AS window_end, count(*) AS readings,
+       CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE avg(temperature) END AS avg_temperature
+FROM ({PARSED_LINES_SQL}) p JOIN sensor_lines USING (line_id) WHERE reason IS NULL GROUP BY ALL
+"""
