@@ -102,10 +102,15 @@ def window_results(df: DataFrame, size: int = 10, bound: int = 2, lateness: int
                            *[F.col(f"_b.{p}").alias(p) for p in payload],
                            F.col("first_seq").alias("emitted_after")))
 
-    kept = rows.where(F.col("kind").isin(ON_TIME, REFIRE))
-    best = keyed_scan(kept, group, [RunningMax("_b", hottest_struct(payload))],
-                      bucketing=bucketing)
-    refire_out = (best.where(F.col("kind") == REFIRE)
+    # Every on-time row of a window arrives before the window fires, so a
+    # re-firing row's result is the better of the window's on-time best and
+    # the running best of its re-firing rows: the scan needs only those rows.
+    refires = rows.where(F.col("kind") == REFIRE)
+    running_best = keyed_scan(refires, group, [RunningMax("_r", hottest_struct(payload))],
+                              bucketing=bucketing)
+    on_time_best = fired.select(*group, F.col("_b").alias("_on"))
+    refire_out = (running_best.join(on_time_best, group, "left")
+                  .withColumn("_b", F.greatest("_on", "_r"))
                   .select(F.lit(REFIRE).alias("kind"), *group,
                           *[F.col(f"_b.{p}").alias(p) for p in payload],
                           F.col("seq").alias("emitted_after")))
