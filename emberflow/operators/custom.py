@@ -51,13 +51,30 @@ def partition_map(df: DataFrame, fn: Callable[[Any, pd.DataFrame, int], pd.DataF
 
 
 def keyed_fold(df: DataFrame, keys: list[str], order: str, init: Callable[[], Any],
-               step: Callable[[Any, dict], tuple[Any, list[dict]]], schema) -> DataFrame:
+               step: Callable[[Any, dict], tuple[Any, list[dict]]], schema,
+               combine: Callable[[Any, Any], Any] | None = None,
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Run a user's ordered fold per key: ``step(state, row) -> (state, rows_out)``.
 
-    Rows are hash-partitioned by ``keys`` and sorted by ``(keys, order)``
-    inside each partition; the fold then streams through them, resetting the
-    state at every new key.  Any number of output rows per input row.
+    Without ``combine`` the fold is sequential per key: rows are
+    hash-partitioned by ``keys``, sorted by ``(keys, order)`` and streamed
+    through the fold one Arrow batch at a time, so a key's rows are never
+    held in memory at once but a key is handled by one task.
+
+    With ``combine(a, b)`` -- the state after the rows of ``a`` then those of
+    ``b``, where ``b`` was folded from ``init()`` -- the fold is split into
+    ranges of ``order`` like the running scans: each (key, range) is folded
+    to its end state, the end states are combined in order per key (a small
+    table), and every range is folded again from the state carried into it.
+    A hot key is then spread over many tasks.
     """
+    ship_package(df.sparkSession)
+    if combine is None:
+        return _sequential_fold(df, keys, order, init, step, schema)
+    return _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucket)
+
+
+def _sequential_fold(df, keys, order, init, step, schema) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for batch in batches:
@@ -70,11 +87,89 @@ def keyed_fold(df: DataFrame, keys: list[str], order: str, init: Callable[[], An
                 out.extend(emitted)
             yield frame(out, schema)
 
-    ship_package(df.sparkSession)
     ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, order)
     return ordered.mapInPandas(run, schema)
 
 
+_SEGMENT = "_segment"
+_CARRY = "_carry"
+_IS_ROW = "_is_row"
+
+
+def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucket) -> DataFrame:
+    from emberflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, plan_buckets
+
+    bucketing = plan_buckets(df, order, rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
+    part = [*keys, _SEGMENT]
+    tagged = df.withColumn(_SEGMENT, bucketing.expr(order))
+    key_fields = [tagged.schema[c] for c in part]
+    ends_schema = T.StructType([*key_fields, T.StructField("_state", T.BinaryType())])
+
+    def end_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, out = None, None, []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                k = tuple(row[c] for c in part)
+                if k != current:
+                    if current is not None:
+                        out.append((*current, pickle.dumps(state)))
+                    current, state = k, init()
+                state, _ = step(state, row)
+        if current is not None:
+            out.append((*current, pickle.dumps(state)))
+        yield pd.DataFrame(out, columns=[*part, "_state"])
+
+    ends = (tagged.repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, order)
+            .mapInPandas(end_states, ends_schema))
+
+    carry_schema = T.StructType([*key_fields, T.StructField(_CARRY, T.BinaryType())])
+
+    def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Summaries sorted by (keys, segment): the carry into a segment is the
+        # combined end state of the key's earlier segments.
+        current, acc, out = None, None, []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                k = tuple(row[c] for c in keys)
+                if k != current:
+                    current, acc = k, None
+                if acc is not None:
+                    out.append((*k, row[_SEGMENT], pickle.dumps(acc)))
+                end = pickle.loads(row["_state"])
+                acc = end if acc is None else combine(acc, end)
+        yield pd.DataFrame(out, columns=[*part, _CARRY])
+
+    carry = (ends.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*part)
+             .mapInPandas(carries, carry_schema))
+
+    # Each carry travels as one extra row at the head of its segment.
+    data_cols = [c for c in tagged.columns if c not in part]
+    rows = tagged.select(*part, *data_cols, F.lit(None).cast("binary").alias(_CARRY), F.lit(1).alias(_IS_ROW))
+    heads = carry.select(*part, *[F.lit(None).cast(tagged.schema[c].dataType).alias(c) for c in data_cols],
+                         _CARRY, F.lit(0).alias(_IS_ROW))
+
+    user_cols = [*keys, *data_cols]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for batch in batches:
+            out: list[dict] = []
+            for row in batch.to_dict("records"):
+                k = tuple(row[c] for c in part)
+                if k != current:
+                    current, state = k, init()
+                if row[_IS_ROW] == 0:
+                    state = pickle.loads(row[_CARRY])
+                    continue
+                state, emitted = step(state, {c: row[c] for c in user_cols})
+                out.extend(emitted)
+            yield frame(out, schema)
+
+    merged = rows.unionByName(heads)
+    ordered = merged.repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, _IS_ROW, order)
+    return ordered.mapInPandas(run, schema)
+
+
 class Aggregate:
     """An incremental aggregate: ``create``, ``add``, ``merge`` and ``result``."""
 

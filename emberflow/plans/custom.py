@@ -43,10 +43,23 @@ def running_reduce_step(state, row):
     return state, [{"seq": row["seq"], "id": row["id"], "timestamp": row["timestamp"], "max_temperature": state}]
 
 
+def max_state(a, b):
+    """Combine two running-maximum states (the fold is associative, NaN above all)."""
+    if a is None or b is None:
+        return b if a is None else a
+    if math.isnan(a) or math.isnan(b):
+        return float("nan")
+    return max(a, b)
+
+
 def keyed_fold_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A user's ordered fold per sensor over the landed readings (here: the running maximum)."""
+    """A user's ordered fold per sensor over the landed readings (here: the running maximum).
+
+    The fold states combine, so the fold runs in seq ranges and a busy
+    sensor is spread over many tasks.
+    """
     df = complete_readings(readings(spark, folder)).select("seq", "id", "timestamp", "temperature")
-    return custom.keyed_fold(df, ["id"], "seq", lambda: None, running_reduce_step, FOLD_OUT)
+    return custom.keyed_fold(df, ["id"], "seq", lambda: None, running_reduce_step, FOLD_OUT, combine=max_state)
 
 
 class Mean(custom.Aggregate):

@@ -16,6 +16,16 @@ def test_keyed_fold_reproduces_running_max(spark, sf001):
     _same(custom.keyed_fold_job(spark, sf001), running.max_so_far(spark, sf001))
 
 
+def test_segmented_fold_equals_sequential_fold(spark, sf001):
+    from emberflow.operators.custom import keyed_fold
+    from emberflow.sources.tables import complete_readings, readings
+    df = complete_readings(readings(spark, sf001)).select("seq", "id", "timestamp", "temperature")
+    sequential = keyed_fold(df, ["id"], "seq", lambda: None, custom.running_reduce_step, custom.FOLD_OUT)
+    segmented = keyed_fold(df, ["id"], "seq", lambda: None, custom.running_reduce_step, custom.FOLD_OUT,
+                           combine=custom.max_state, rows_per_bucket=997)
+    _same(segmented, sequential)
+
+
 def test_window_aggregate_reproduces_mean(spark, sf001):
     got = custom.window_aggregate_udf(spark, sf001)
     want = windows.processing_window_average(spark, sf001)
