@@ -97,10 +97,14 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
                       F.coalesce("fired", F.lit(False)).alias("fired")))
 
     # Re-firing rows: hottest of the window up to and including each of them.
+    # The window's on-time rows of this batch all precede its re-firing rows,
+    # so only the re-firing rows need the running scan.
     carry = windows.select(*GROUP, F.col("best").alias("_carry"))
-    running = keyed_scan(kept, GROUP, [RunningMax("_run", best_row)], bucketing=bucketing)
-    refired = (running.where(F.col("kind") == REFIRE).join(carry, GROUP, "left")
-               .select(*GROUP, "seq", F.greatest("_carry", "_run").alias("best")))
+    on_time_best = batch_best.select(*GROUP, "_batch_on_best")
+    refires = classified.where(F.col("kind") == REFIRE)
+    running = keyed_scan(refires, GROUP, [RunningMax("_run", best_row)], bucketing=bucketing)
+    refired = (running.join(carry, GROUP, "left").join(on_time_best, GROUP, "left")
+               .select(*GROUP, "seq", F.greatest("_carry", "_batch_on_best", "_run").alias("best")))
     refire_out = _results(refired, REFIRE, "seq")
 
     # Windows that fire in this batch, with the arrival that fired them.
