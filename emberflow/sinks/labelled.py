@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_labelled(df: DataFrame, path: str, label_col: str = "label", mode: str = "overwrite") -> None:
+def write_labelled(df: DataFrame, path: str, label_col: str = "label", replace: str = "all") -> None:
     """Write ``df`` to Parquet at ``path`` with one folder per label.
 
-    ``mode="overwrite"`` with dynamic partition overwrite replaces only the
-    labels present in ``df``, so a rerun replaces its output and never
-    appends a second copy.
+    ``replace="all"`` replaces the whole previous output, so a rerun of a
+    job leaves exactly its new result (a label absent from the rerun leaves
+    no stale folder); ``replace="labels"`` replaces only the labels present
+    in ``df`` and keeps the others.
     """
-    (df.write.mode(mode)
-       .option("partitionOverwriteMode", "dynamic")
+    if replace not in ("all", "labels"):
+        raise ValueError("replace must be 'all' or 'labels'")
+    mode = "dynamic" if replace == "labels" else "static"
+    (df.write.mode("overwrite")
+       .option("partitionOverwriteMode", mode)
        .partitionBy(label_col)
        .parquet(path))
 

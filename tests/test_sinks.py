@@ -119,3 +119,20 @@ def test_topic_stream_upsert_into_sql(spark, sf001, tmp_path):
     want_df = topics.kafka_to_sql_upsert_job(spark, sf001)
     want, _ = rows_of_spark(want_df.withColumn("temp", F.when(~F.isnan("temp"), F.col("temp"))))
     assert got == want
+
+
+def test_rerun_of_file_load_replaces_its_output(spark, tmp_path):
+    from emberflow.plans.ingest import load_sensor_files
+    out = str(tmp_path / "load")
+    # Made-up gateway lines for the test: one bad line in the first run only.
+    first = spark.createDataFrame([(1, "f", None, "s,1,2.0"), (2, "f", None, "s,x,2.0")],
+                                  "line_id long, file_name string, landed_at timestamp, value string")
+    second = spark.createDataFrame([(1, "f", None, "s,1,2.0"), (2, "f", None, "s,2,3.0")],
+                                   "line_id long, file_name string, landed_at timestamp, value string")
+    load_sensor_files(spark, first, out)
+    load_sensor_files(spark, first, out)
+    assert spark.read.parquet(out).count() == 2
+    load_sensor_files(spark, second, out)
+    landed = spark.read.parquet(out)
+    assert landed.count() == 2
+    assert landed.where("output = 'quarantine'").count() == 0
