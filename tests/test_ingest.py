@@ -140,3 +140,15 @@ def test_frequent_words_bounds_when_summaries_prune(spark, sf001):
     for w, est in approx.items():
         assert exact[w] >= 0.03 * n
         assert exact[w] - 0.01 * n <= est <= exact[w]
+
+
+def test_topic_parse_writes_readings_and_quarantine(spark, sf001, tmp_path):
+    out = str(tmp_path / "parse")
+    topics.parse_topic_records(read_table(spark, sf001, "sensor_messages"), out)
+    written = spark.read.parquet(out)
+    landed = topics.kafka_topic_landing(spark, sf001)
+    assert written.count() == landed.count()
+    assert written.select("partition", "offset").distinct().count() == landed.count()
+    bad = written.where("output = 'quarantine'")
+    assert bad.count() > 0 and bad.where("reason IS NULL OR value IS NULL").count() == 0
+    assert topics.kafka_readings_parse(spark, sf001).count() == written.where("output = 'readings'").count()
