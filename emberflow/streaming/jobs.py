@@ -324,9 +324,16 @@ def word_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def processing_window_avg(readings: DataFrame, out: str, checkpoint: str,
-                          duration: str = "5 seconds", time_col: str = "landed_at") -> None:
-    """Per sensor and processing-time window: readings and mean, upserted after every batch."""
-    windowed = (readings.withWatermark(time_col, duration)
+                          duration: str = "5 seconds", time_col: str = "landed_at",
+                          retention: str = "10 minutes") -> None:
+    """Per sensor and processing-time window: readings and mean, upserted after every batch.
+
+    Results are emitted in update mode, so the watermark only bounds how
+    long window state is kept: ``retention`` must cover how far a landing
+    file may trail the newest one across micro-batches, or its rows would be
+    dropped as late.
+    """
+    windowed = (readings.withWatermark(time_col, retention)
                 .groupBy("id", F.window(time_col, duration).alias("w"))
                 .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature"))
                 .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
