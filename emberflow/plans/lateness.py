@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from emberflow.operators import lateness
 from emberflow.operators.running import watermark_before
+from emberflow.session import work_path
+from emberflow.sinks.labelled import write_labelled
 from emberflow.sources.tables import complete_readings, readings
 
 
@@ -50,10 +52,16 @@ LATENESS_CLASSIFICATION_TEMPLATE = f"SELECT seq, id, timestamp, window_start, ki
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The side output: readings whose window's allowed lateness had expired, unchanged."""
+    """The side output: readings whose window's allowed lateness had expired, unchanged.
+
+    Written to its own output table, which is returned.
+    """
     df = _complete(spark, folder)
-    return (lateness.classify(df).where(F.col("kind") == lateness.LATE)
+    late = (lateness.classify(df).where(F.col("kind") == lateness.LATE)
             .select("seq", "id", "timestamp", "temperature", "arrival_time"))
+    out = work_path(spark, "late_readings", unique=True)
+    late.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 LATE_READINGS_TEMPLATE = f"""
@@ -82,9 +90,18 @@ FROM ({_CLASSIFIED}) GROUP BY id
 
 
 def event_window_results(spark: SparkSession, folder: str) -> DataFrame:
-    """On-time results, re-fired results and late rows of the allowed-lateness window job."""
+    """On-time results, re-fired results and late rows of the allowed-lateness window job.
+
+    Window results and late rows are written as separately labelled outputs
+    (``output=results`` and ``output=late``); all rows are returned.
+    """
     df = _complete(spark, folder).select("seq", "id", "timestamp", "temperature")
-    return lateness.window_results(df)
+    rows = lateness.window_results(df)
+    label = F.when(F.col("kind") == lateness.LATE, F.lit("late")).otherwise(F.lit("results"))
+    out = work_path(spark, "event_window_results", unique=True)
+    write_labelled(rows.withColumn("output", label), out, "output")
+    return spark.read.parquet(out).select("kind", "id", "window_start", "window_end", "seq", "timestamp",
+                                          "temperature", "emitted_after")
 
 
 EVENT_WINDOW_RESULTS_TEMPLATE = f"""
