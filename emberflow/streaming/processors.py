@@ -29,6 +29,17 @@ def _sorted_rows(rows: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFra
     return df.sort_values(order, kind="stable").reset_index(drop=True)
 
 
+class OutOfOrderError(ValueError):
+    """A key's rows arrived with a seq below one already processed."""
+
+
+def check_order(key, first_seq: int, last_seq: int | None) -> None:
+    """Fail loudly rather than emit running results out of arrival order."""
+    if last_seq is not None and first_seq < last_seq:
+        raise OutOfOrderError(f"key {key!r}: seq {first_seq} arrived after seq {last_seq}; "
+                              "the source must deliver each key in rising seq across batches")
+
+
 def _nan_high_rank(values: np.ndarray) -> np.ndarray:
     """Dense ranks in which NaN is above every number (Spark's double order)."""
     return pd.Series(values).rank(method="dense", na_option="bottom").to_numpy()
@@ -61,7 +72,7 @@ class HottestSoFar(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.best = handle.getValueState(
-            "best", "seq long, timestamp long, temperature double")
+            "best", "seq long, timestamp long, temperature double, last_seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _sorted_rows(rows)
@@ -71,6 +82,7 @@ class HottestSoFar(StatefulProcessor):
         ts = df["timestamp"].to_numpy("int64")
         temps = df["temperature"].to_numpy("float64")
         carry = self.best.get() if self.best.exists() else None
+        check_order(key, int(seqs[0]), carry[3] if carry is not None else None)
         if carry is not None:
             seqs_all = np.concatenate([[carry[0]], seqs])
             ts_all = np.concatenate([[carry[1]], ts])
@@ -80,7 +92,8 @@ class HottestSoFar(StatefulProcessor):
         idx = running_argmax(temps_all)
         if carry is not None:
             idx = idx[1:]
-        self.best.update((int(seqs_all[idx[-1]]), int(ts_all[idx[-1]]), float(temps_all[idx[-1]])))
+        self.best.update((int(seqs_all[idx[-1]]), int(ts_all[idx[-1]]), float(temps_all[idx[-1]]),
+                          int(seqs[-1])))
         yield pd.DataFrame({"seq": seqs, "id": key[0], "best_seq": seqs_all[idx],
                             "best_timestamp": ts_all[idx], "best_temperature": f64(temps_all[idx])})
 
@@ -94,7 +107,7 @@ class MaxSoFar(StatefulProcessor):
     """For each reading, its own timestamp with the key's highest temperature so far."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.top = handle.getValueState("top", "temperature double")
+        self.top = handle.getValueState("top", "temperature double, last_seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _sorted_rows(rows)
@@ -102,11 +115,12 @@ class MaxSoFar(StatefulProcessor):
             return
         temps = df["temperature"].to_numpy("float64")
         carry = self.top.get() if self.top.exists() else None
+        check_order(key, int(df["seq"].iloc[0]), carry[1] if carry is not None else None)
         values = np.concatenate([[carry[0]], temps]) if carry is not None else temps
         out = running_max(values)
         if carry is not None:
             out = out[1:]
-        self.top.update((float(out[-1]),))
+        self.top.update((float(out[-1]), int(df["seq"].iloc[-1])))
         yield pd.DataFrame({"seq": df["seq"], "id": key[0], "timestamp": df["timestamp"],
                             "max_temperature": f64(out)})
 
@@ -144,6 +158,8 @@ class JumpAlert(StatefulProcessor):
             if df.empty:
                 return
             df = df.reset_index(drop=True)
+        else:
+            check_order(key, int(df[self.order].iloc[0]), carry[1] if carry is not None else None)
         temps = df["temperature"].to_numpy("float64")
         prev = np.concatenate([[carry[0] if carry is not None else np.nan], temps[:-1]])
         has_prev = np.ones(len(temps), dtype=bool)
@@ -180,14 +196,16 @@ class CountWindowAverage(StatefulProcessor):
         self.size = size
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
+        self.count = handle.getValueState("count", "n long, last_seq long")
         self.pending = handle.getListState("pending", "seq long, temperature double")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _sorted_rows(rows)
         if df.empty:
             return
-        seen = self.count.get()[0] if self.count.exists() else 0
+        state = self.count.get() if self.count.exists() else None
+        seen = state[0] if state is not None else 0
+        check_order(key, int(df["seq"].iloc[0]), state[1] if state is not None else None)
         held = list(self.pending.get()) if self.pending.exists() else []
         seqs = np.concatenate([np.array([p[0] for p in held], dtype="int64"), df["seq"].to_numpy("int64")])
         temps = np.concatenate([np.array([p[1] for p in held], dtype="float64"),
@@ -196,7 +214,7 @@ class CountWindowAverage(StatefulProcessor):
         idx = start + np.arange(len(seqs))
         complete = len(seqs) - ((start + len(seqs)) % self.size)
         total = seen + len(df)
-        self.count.update((int(total),))
+        self.count.update((int(total), int(df["seq"].iloc[-1])))
         self.pending.clear()
         rest = list(zip(seqs[complete:].tolist(), temps[complete:].tolist()))
         if rest:
@@ -229,7 +247,7 @@ class KeyedState(StatefulProcessor):
         self.limit = limit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n int")
+        self.count = handle.getValueState("count", "n int, last_seq long")
         self.history = handle.getListState("history", "entry string")
         self.latest = handle.getMapState("latest", "id string", "temperature double")
 
@@ -237,7 +255,9 @@ class KeyedState(StatefulProcessor):
         df = _sorted_rows(rows)
         if df.empty:
             return
-        seen = self.count.get()[0] if self.count.exists() else 0
+        state = self.count.get() if self.count.exists() else None
+        seen = state[0] if state is not None else 0
+        check_order(key, int(df["seq"].iloc[0]), state[1] if state is not None else None)
         held = [e[0] for e in self.history.get()] if self.history.exists() else []
         counts = seen + 1 + np.arange(len(df))
         entries = held + [f"list{k}" for k in counts.tolist()]
@@ -245,7 +265,7 @@ class KeyedState(StatefulProcessor):
         history = [entries[max(0, base + i - self.limit):base + i] for i in range(len(df))]
         temps = df["temperature"].to_numpy("float64")
         ident = key[0]
-        self.count.update((int(counts[-1]),))
+        self.count.update((int(counts[-1]), int(df["seq"].iloc[-1])))
         self.history.clear()
         self.history.put([(e,) for e in entries[-self.limit:]])
         self.latest.updateValue((ident,), (float(temps[-1]),))

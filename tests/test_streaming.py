@@ -266,3 +266,20 @@ def test_arrival_windows_across_cuts(spark, sf001, landing):
     got = latest_rows(read_batches(spark, out), ["id", "window_start"]).select(
         "id", "window_start", "window_end", "readings", "avg_temperature")
     _same(got, jobs.processing_window_avg_job(spark, sf001))
+
+
+def test_keyed_stream_rejects_out_of_order_rows(spark, tmp_path):
+    import pyarrow as pa
+    src = tmp_path / "src"
+    schema = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()),
+                        ("landed_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    # Made-up landing files for the test: the second holds an older line of sensor a.
+    parts = [("f1", pa.table({"line_id": [10, 11], "file_name": ["f1", "f1"], "landed_at": [None, None],
+                              "value": ["a,100,20.0", "b,101,21.0"]}, schema=schema)),
+             ("f2", pa.table({"line_id": [5], "file_name": ["f2"], "landed_at": [None],
+                              "value": ["a,102,22.0"]}, schema=schema))]
+    _land(str(src), parts)
+    stream = stream_folder(spark, str(src), "sensor_lines", max_files_per_trigger=1)
+    with pytest.raises(Exception, match="arrived after seq"):
+        jobs.run_keyed(jobs.line_readings(stream), P.HottestSoFar(), P.HOTTEST_OUT,
+                       str(tmp_path / "out"), str(tmp_path / "ckpt"))
