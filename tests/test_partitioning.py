@@ -43,3 +43,27 @@ def test_small_arrow_batches_in_stream_processors(spark, sf001, tmp_path):
     got = spark.read.schema(P.HOTTEST_OUT).parquet(out)
     valid = parse_lines(read_table(spark, sf001, "sensor_lines"))[0]
     assert _rows(got) == _rows(running.hottest_so_far(valid).select(*got.columns))
+
+
+def _single_partition_children(df):
+    """Operator names directly below every single-partition exchange of ``df``'s physical plan."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    children = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            depth = len(line) - len(line.lstrip(" :+-"))
+            for below in lines[i + 1:]:
+                if len(below) - len(below.lstrip(" :+-")) > depth:
+                    children.append(below.lstrip(" :+-").split(" ")[0])
+                    break
+    return children
+
+
+def test_no_plan_gathers_all_rows_in_one_partition(spark, sf001):
+    """Only the small per-bucket summaries may meet in one partition, never the readings."""
+    base = complete_readings(readings(spark, sf001)).select("seq", "id", "timestamp", "temperature")
+    plans = [running.number_by_key(base.select("seq", "id"), (), "n"), running.watermark_before(base),
+             running.hottest_so_far(base), running.jump_alerts(base)]
+    for df in plans:
+        for child in _single_partition_children(df):
+            assert "Aggregate" in child, child
