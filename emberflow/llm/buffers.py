@@ -46,7 +46,7 @@ def row_slices(texts: pa.Array, limit: int = SLICE_BYTES):
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each begins (one more entry than texts); null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +33,21 @@ def input_mb(texts: DataFrame, column: str = "text") -> int:
 def shuffle_width(spark: SparkSession, mb: int, mb_each: int) -> int:
     """Partitions for ``mb`` of data so that each holds about ``mb_each``."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), mb // mb_each + 1)
+
+
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the texts compressed, for joins that must move them all."""
+
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [compress((text or "").encode()) for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+    return map_batches(texts, "doc_id long, packed binary", pack)
+
+
+def unpacked(packed: pa.Array) -> pa.Array:
+    """The bytes of compressed texts."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([decompress(text) for text in packed.to_pylist()], pa.large_binary())
