@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.llm.frames import documents
-from emberflow.session import materialize, work_path
+from emberflow.session import materialize, scratch_path
 
 KEY = ["high", "low"]
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -35,7 +35,7 @@ class LineRuns:
 
     def __init__(self, spark: SparkSession, fanout: int = 4) -> None:
         self.spark, self.fanout = spark, fanout
-        self.path = work_path(spark, "line_runs", unique=True)
+        self.path = scratch_path(spark, "line_runs")
         self.levels: list[list[str]] = [[]]
         self.written = 0
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberflow.llm.buffers import WHITE_SPACE, Powers, SpanHash, anchors, byte_codes, row_slices, slices, text_bytes, word_bounds
-from emberflow.llm.frames import input_mb, map_batches, packed_texts, shuffle_width, unpacked
+from emberflow.llm.frames import input_mb, map_batches, shuffle_width, unpacked
+from emberflow.session import materialize
 
 HASH_BYTES = 6  # of the anchor and of the segment, in the shuffle
 
@@ -45,9 +46,10 @@ class Unit:
 
 
 #: Decides which windows of segments occur in a segment of an earlier document.
-#: Takes the segments as bytes, their documents, and how many windows each has;
-#: returns one truth value per window.
-Matcher = Callable[[list[bytes], np.ndarray, np.ndarray, int], np.ndarray]
+#: Takes the segments as bytes, their documents in order within each group, how
+#: many windows each has, their groups and the window's length; returns one
+#: truth value per window.
+Matcher = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 FIELDS = [("doc", "<i8"), ("begin", "<i4"), ("times", "<i4"), ("count", "u1"), ("at", "u1")]
 
@@ -214,7 +216,7 @@ def compared(segments: DataFrame, unit: Unit, match: Matcher, width: int, limit:
                 continue
             texts = rows.column(5).take(pa.array(keep)).to_pylist()
             doc, begin, times, count = (x[keep].astype(np.int64) for x in (doc, begin, times, count))
-            hit = match(texts, doc, count, unit.window)
+            hit = match(texts, doc, count, half[keep], unit.window)
             rows_of = np.repeat(np.arange(len(count)), count)
             window = np.arange(len(hit)) - (np.cumsum(count) - count)[rows_of]
             edge = np.append(True, rows_of[1:] != rows_of[:-1])
@@ -236,8 +238,6 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, unit: Unit, match: Match
     Returns ``doc_id, spans``, a list of ``begin, end`` that may overlap, for
     documents that have any.  Rows without a doc_id are not compared.
     """
-    from emberflow.session import materialize
-
     spark = texts.sparkSession
     texts = texts.where(F.col("doc_id").isNotNull())
     width = shuffle_width(spark, input_mb(texts), 16)

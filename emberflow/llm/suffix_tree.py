@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame, training: DataFrame, gain: float = GAIN) -> Dat
                 words = np.append(hashes, np.full(size, END_TOKEN))
                 at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
                 found = common[at] == words if len(common) else np.zeros(len(words), bool)
-                base = np.bincount(rows[found], np.log10(counts[at[found]] + 0.1), size)
+                base = np.bincount(rows[found], np.log10(counts[at[found]] + 0.1), size).astype(float)
                 rare = np.argsort(rows[~found], kind="stable")
                 ends = np.append(0, np.cumsum(np.bincount(rows[~found], minlength=size))).astype(np.int32)
                 yield pa.record_batch(

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from emberflow.llm.buffers import LOWER, Powers, SpanHash, byte_codes, byte_set, slices, text_bytes, word_bounds
 from emberflow.llm.frames import documents, map_batches
 from emberflow.llm.language import NOT_LETTERS, fold
-from emberflow.session import materialize
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itynr."
 WORDS = {
@@ -140,16 +139,28 @@ def count_outcomes(texts: DataFrame, stems: list[bytes]) -> DataFrame:
     return map_batches(texts, "key long, counts array<int>", run)
 
 
-def learn_stems(labelled: DataFrame, max_docs: int = 10_000, least: int = 8, odds: float = 50.0) -> list[bytes]:
-    """Beginnings of words that mark toxic texts, from ``doc_id, text, toxic``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``toxic, text`` of about ``rows`` labelled documents, chosen by a hash of doc_id.
+
+    The labels are sampled before the join, so what is broadcast is bounded
+    and the texts stay where they are.
+    """
+    labels = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
+    share = min(1.0, rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
+
+
+def learn_stems(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, least: int = 8, odds: float = 50.0) -> list[bytes]:
+    """Beginnings of words that mark toxic texts, from ``doc_id, text`` and ``doc_id, toxic``.
 
     Learns from about ``max_docs`` texts.  A stem must occur in at least
     ``least`` toxic texts and be ``odds`` times as common there as in others.
     Each word of a text counts once, and only once for all texts where the
     same word comes before it, so copies of one toxic text prove nothing.
     """
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled_sample(docs, labels, max_docs)
 
     def run(batches):
         for batch in batches:
@@ -171,7 +182,7 @@ def learn_stems(labelled: DataFrame, max_docs: int = 10_000, least: int = 8, odd
     if not sizes.get(1) or not sizes.get(0):
         return []
     counts = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    words = (map_batches(sample.select("toxic", "text"), "word binary, before binary, toxic long", run).distinct()
+    words = (map_batches(sample, "word binary, before binary, toxic long", run).distinct()
              .withColumn("clean", 1 - F.col("toxic")).groupBy("word").agg(*counts))
     length = F.explode(F.sequence(F.lit(STEM[0]), F.least(F.lit(STEM[1]), F.octet_length("word"))))
     stems = (words.where(F.octet_length("word") >= STEM[0]).select("word", "toxic", "clean", length.alias("length"))
@@ -198,19 +209,15 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> np.n
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> DataFrame:
     """Probability that a text is toxic, learned from labelled ones.
 
-    Takes ``doc_id, text`` and ``doc_id, text, toxic``; other columns are
+    Takes ``doc_id, text`` and ``doc_id, toxic``; other columns are
     ignored.  Weights are fitted to about ``max_rows`` labelled texts, and
     stay at their defaults without any.  Returns one row per input row:
     ``doc_id, score``.  Null and empty texts get the score of a text in which
     the grammar matches nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    labelled = labels.where(F.col("toxic").isin(0, 1)).select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("long"))
-    stems = learn_stems(labelled)
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    seen = materialize(count_outcomes(sample.select("toxic", "text"), stems), "labelled_outcomes").toPandas()
+    stems = learn_stems(docs, labels)
+    seen = count_outcomes(labelled_sample(docs, labels, max_rows), stems).toPandas()
     counts = np.array(seen["counts"].tolist()).reshape(len(seen), len(OUTCOMES))
     weights = fit_weights(counts, seen["key"].to_numpy(float)).tolist()
     parts = [F.lit(weight) * F.log2(1 + F.col("counts")[at]) for at, weight in enumerate(weights[1:])]
@@ -221,11 +228,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     docs = documents(spark, folder)
-    return score_toxicity(docs, labelled_texts(docs, folder).where(fold(3) != 1)).select(
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(3) != 1)
+    return score_toxicity(docs, labels).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
-
-def labelled_texts(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that have a row in the folder's labels."""
-    return docs.select("doc_id", "text").join(
-        docs.sparkSession.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id")

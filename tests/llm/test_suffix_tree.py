@@ -1,5 +1,6 @@
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,11 +13,10 @@ LOWER = {i: i + 32 for i in range(65, 91)}
 
 
 def tokens(text):
-    return (text or "").translate(LOWER).split(None) + [None]
+    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)) + [None]
 
 
 def test_base_scores_match_direct_counts(docs, odd_texts):
-    odd_texts = [t for t in odd_texts if "\x1c" not in (t or "")]  # str.split takes it for white space
     texts = odd_texts + ["the cat sat on the mat", "The dog sat"] * 3
     learned = docs(texts[:-1])
     counts = Counter(token for text in texts[:-1] for token in tokens(text))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberflow.llm.language import fold
-from emberflow.llm.toxicity import OUTCOMES, grammar, labelled_texts, learn_stems, outcomes, score_toxicity
+from emberflow.llm.toxicity import OUTCOMES, grammar, learn_stems, outcomes, score_toxicity
 
 
 @pytest.mark.parametrize("clause, outcome", [
@@ -18,7 +18,7 @@ def test_composed_grammar_rewrites_insults(clause, outcome):
 def test_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     table = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = labelled_texts(table, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = score_toxicity(table, labels.where(fold(3) != 1)).join(labels, "doc_id").where(fold(3) == 1)
     rows = scored.where(F.col("toxic").isNotNull()).collect()
     toxic = [r.score >= 0.7 for r in rows if r.toxic]
@@ -29,11 +29,11 @@ def test_held_out_labels(spark):
 
 def test_copies_of_one_toxic_text_teach_no_words(docs):
     names = [a + b for a in "abcdefghijklmnopqrst" for b in "aeiouaeiouaeiouaeiou"]
-    toxic = [f"{name} zorbl{end} here" for name, end in zip(names, "abcdefghijkl")]
+    toxic = [f"{name} zorbl{end} {name}" for name, end in zip(names, "abcdefghijkl")]
     toxic += ["always the same blurfen words"] * 30
     clean = [f"{name} kind words here" for name in names]
     labelled = docs(toxic + clean).withColumn("toxic", (F.col("doc_id") < len(toxic)).cast("long"))
-    assert learn_stems(labelled.select("doc_id", "text", "toxic"), least=8, odds=5) == [b"zorbl"]
+    assert learn_stems(labelled, labelled.select("doc_id", "toxic"), least=8, odds=5) == [b"zorbl"]
 
 
 def test_odd_texts_and_no_labels(docs, odd_texts):
