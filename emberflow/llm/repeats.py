@@ -105,7 +105,7 @@ def shuffled_anchors(texts: DataFrame, unit: Unit, buckets: int) -> DataFrame:
                      pa.array([pack([key[p], segment[p]], {k: v[p] for k, v in fields.items()}) for _, p in parts],
                               pa.binary())], names=["bucket", "n", "anchors"])
 
-    return map_batches(texts, "bucket int, n int, anchors binary", run).repartition(buckets, "bucket")
+    return map_batches(texts, "bucket int, n int, anchors binary", run).repartitionById(buckets, "bucket")
 
 
 def settled(anchored: DataFrame, unit: Unit) -> DataFrame:
@@ -240,7 +240,7 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, unit: Unit, match: Match
     """
     spark = texts.sparkSession
     texts = texts.where(F.col("doc_id").isNotNull())
-    width = shuffle_width(spark, input_mb(texts), 16)
+    width = shuffle_width(spark, input_mb(texts), 10)
     found = materialize(settled(shuffled_anchors(texts, unit, width), unit), "segments")
     known = found.where("whole").select(
         "doc_id", F.col("begin").cast("long").alias("begin"),
