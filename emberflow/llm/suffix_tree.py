@@ -26,7 +26,7 @@ SPACE = 32
 STRIDE = 512
 #: A context is kept if it saves this many nats per byte of the corpus.  At most
 #: DEPTH * log(256) / GAIN contexts can, whatever the size of the corpus.
-GAIN = 1e-6
+GAIN = 2e-6
 SMOOTHING = 2.0
 #: Words with at least this share of all tokens are looked up in each task, at most 1 / FREQUENT of them.
 FREQUENT = 3e-7
@@ -105,25 +105,21 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
 def kept_contexts(grams: DataFrame, gain: float) -> pd.DataFrame:
     """Contexts that predict better than their suffixes: ``size, context, next, count``."""
-    level = grams.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(255).alias("next"), "count")
-    levels = [level]
-    for size in range(DEPTH - 1, -1, -1):
-        levels.insert(0, levels[0].groupBy(F.col("context").bitwiseAND((1 << 8 * size) - 1).alias("context"), "next")
-                      .agg(F.sum("count").alias("count")))
     total = grams.agg(F.sum("count")).first()[0] or 0
-    kept = levels[0].select(F.lit(0).alias("size"), "context", "next", "count")
-    for size in range(1, DEPTH + 1):
-        own, suffix = levels[size], levels[size - 1]
-        sums = own.groupBy("context").agg(F.sum("count").alias("total"))
-        behind = suffix.join(suffix.groupBy("context").agg(F.sum("count").alias("all")), "context").select(
-            F.col("context").alias("suffix"), "next", (F.col("count") / F.col("all")).alias("share"))
-        better = (own.join(sums, "context")
-                  .withColumn("suffix", F.col("context").bitwiseAND((1 << 8 * (size - 1)) - 1))
-                  .join(behind, ["suffix", "next"]).groupBy("context")
-                  .agg(F.sum(F.col("count") * F.ln(F.col("count") / F.col("total") / F.col("share"))).alias("saved"))
-                  .where(F.col("saved") >= gain * total).select("context"))
-        kept = kept.union(own.join(better, "context").select(F.lit(size), "context", "next", "count"))
-    return kept.toPandas()
+    last_bytes = "& (shiftleft(1L, 8 * {}) - 1)"
+    counts = materialize(
+        grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("size"), "gram", "count")
+        .groupBy("size", F.expr("shiftright(gram, 8) " + last_bytes.format("size")).alias("context"),
+                 F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("count").alias("count")), "context_counts")
+    shares = (counts.join(counts.groupBy("size", "context").agg(F.sum("count").alias("total")), ["size", "context"])
+              .withColumn("share", F.col("count") / F.col("total")))
+    suffixes = shares.select((F.col("size") + 1).alias("size"), F.col("context").alias("suffix"), "next",
+                             F.col("share").alias("suffix_share"))
+    better = (shares.where("size > 0").withColumn("suffix", F.expr("context " + last_bytes.format("(size - 1)")))
+              .join(suffixes, ["size", "suffix", "next"]).groupBy("size", "context")
+              .agg(F.sum(F.col("count") * F.ln(F.col("share") / F.col("suffix_share"))).alias("saved"))
+              .where(F.col("saved") >= gain * total).select("size", "context"))
+    return counts.where("size = 0").union(counts.join(better, ["size", "context"])).toPandas()
 
 
 class SuffixTree:
