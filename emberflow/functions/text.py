@@ -22,7 +22,7 @@ def java_split(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"{esc}+$", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (F.when(c == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, esc, -1)))

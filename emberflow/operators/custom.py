@@ -142,10 +142,17 @@ def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucke
     carry = (ends.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*part)
              .mapInPandas(carries, carry_schema))
 
-    # Each carry travels as one extra row at the head of its segment.
+    # Each carry travels as one extra row at the head of its segment.  Its
+    # numbers are 0, not null: pandas would turn a column of longs with nulls
+    # into floats.
     data_cols = [c for c in tagged.columns if c not in part]
     rows = tagged.select(*part, *data_cols, F.lit(None).cast("binary").alias(_CARRY), F.lit(1).alias(_IS_ROW))
-    heads = carry.select(*part, *[F.lit(None).cast(tagged.schema[c].dataType).alias(c) for c in data_cols],
+
+    def placeholder(column: str):
+        kind = tagged.schema[column].dataType
+        return F.lit(0 if isinstance(kind, T.NumericType) else None).cast(kind)
+
+    heads = carry.select(*part, *[placeholder(c).alias(c) for c in data_cols],
                          _CARRY, F.lit(0).alias(_IS_ROW))
 
     user_cols = [*keys, *data_cols]
@@ -243,23 +250,24 @@ def window_aggregate(df: DataFrame, group: list[str], value: str, agg: Aggregate
 
 def _groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
     """Consecutive groups of rows sorted by ``group``; a group may span batches."""
-    held: pd.DataFrame | None = None
+    held, held_key = [], None
+
+    def joined() -> pd.DataFrame:
+        return held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+
     for batch in batches:
-        if held is not None:
-            batch = pd.concat([held, batch], ignore_index=True)
-        if batch.empty:
-            continue
         keys = batch[group]
-        change = (keys != keys.shift()).any(axis=1).to_numpy()
-        starts = change.nonzero()[0].tolist()
-        last = starts[-1]
-        bounds = starts + [len(batch)]
+        starts = (keys != keys.shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
         columns = [batch[g].tolist() for g in group]
-        for a, b in zip(bounds[:-2], bounds[1:-1]):
-            yield tuple(c[a] for c in columns), batch.iloc[a:b]
-        held = batch.iloc[last:].reset_index(drop=True)
-    if held is not None and not held.empty:
-        yield tuple(held[g].iloc[0] for g in group), held
+        for a, b in zip(starts, [*starts[1:], len(batch)]):
+            key = tuple(c[a] for c in columns)
+            if held and key != held_key:
+                yield held_key, joined()
+                held = []
+            held_key = key
+            held.append(batch.iloc[a:b])
+    if held:
+        yield held_key, joined()
 
 
 def _per_group(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFrame], Any], schema) -> DataFrame:

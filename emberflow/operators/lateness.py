@@ -59,18 +59,18 @@ def first_seq_reaching(df: DataFrame, thresholds: DataFrame,
         bucketing = Bucketing()
     else:
         # At most one row per distinct second plus one per threshold.
-        lo, hi = -2 * int(span["hi"]), -2 * int(span["lo"]) + 1
+        lo, hi = ~int(span["hi"]), ~int(span["lo"])
         bucketing = buckets_for_range(lo, hi, int(span["hi"]) - int(span["lo"]) + 1, rows_per_bucket,
                                       global_min_buckets(df))
     points = (df.groupBy("timestamp").agg(F.min("seq").alias("_min_seq"))
-                .select((F.col("timestamp") * -2).alias("_o"), "_min_seq",
+                .select(F.bitwise_not("timestamp").alias("_o"), F.lit(0).alias("_ask"), "_min_seq",
                         F.lit(None).cast("long").alias("threshold")))
     asks = (thresholds.select("threshold").distinct()
-            .select((F.col("threshold") * -2 + 1).alias("_o"),
+            .select(F.bitwise_not("threshold").alias("_o"), F.lit(1).alias("_ask"),
                     F.lit(None).cast("long").alias("_min_seq"), "threshold"))
     merged = points.unionByName(asks)
     scanned = keyed_scan(merged, [], [RunningMin("first_seq", F.col("_min_seq"))], order="_o",
-                         bucketing=bucketing)
+                         bucketing=bucketing, tiebreak=("_ask",))
     return scanned.where(F.col("threshold").isNotNull()).select("threshold", "first_seq")
 
 

@@ -98,6 +98,12 @@ def count_window_average(df: DataFrame, keys: tuple[str, ...] = ("id",), size: i
     An incomplete last group gives nothing.  Output: ``<keys>, window_index,
     first_seq, last_seq, avg_temperature``.
     """
+    if size == 2:  # the row before completes a pair, so no second shuffle is needed
+        scans = [RowNumber("_n"), Previous("_before", F.struct("seq", "temperature"))]
+        scanned = keyed_scan(df, list(keys), scans, bucketing=bucketing, rows_per_bucket=rows_per_bucket)
+        return scanned.where(F.col("_n") % 2 == 0).select(
+            *keys, (F.col("_n") / 2 - 1).cast("long").alias("window_index"), F.col("_before.seq").alias("first_seq"),
+            F.col("seq").alias("last_seq"), ((F.col("_before.temperature") + F.col("temperature")) / 2).alias("avg_temperature"))
     numbered = number_by_key(df, keys, "_n", bucketing=bucketing, rows_per_bucket=rows_per_bucket)
     grouped = (numbered
                .withColumn("window_index", F.floor((F.col("_n") - 1) / size).cast("long"))

@@ -45,8 +45,9 @@ class Bucketing:
     width: int = 1 << 62
 
     def expr(self, order: str) -> Column:
-        # Integer division: exact for any long order value.
-        return F.expr(f"(`{order}` - CAST({self.origin} AS BIGINT)) div CAST({self.width} AS BIGINT)")
+        # Dividing before subtracting keeps any long order value in range.
+        width = min(self.width, (1 << 63) - 1)
+        return F.expr(f"`{order}` div CAST({width} AS BIGINT) - CAST({self.origin} AS BIGINT) div CAST({width} AS BIGINT)")
 
 
 def buckets_for_range(lo: int, hi: int, rows: int,
@@ -143,6 +144,29 @@ class RowNumber(ScanAgg):
         return (F.coalesce(carry, F.lit(0)) + local).cast("long")
 
 
+@dataclass
+class RunningSum(ScanAgg):
+    """Sum of ``col`` so far."""
+
+    name: str
+    col: Column
+
+    def local(self, w, rn, cnt):
+        return F.sum(self.col).over(w.rowsBetween(_UNBOUNDED, Window.currentRow))
+
+    def summary(self):
+        return F.col(f"_l_{self.name}")
+
+    def summary_agg(self):
+        return F.sum(self.col)
+
+    def carry(self, wb):
+        return F.sum(F.col(f"_s_{self.name}")).over(wb.rowsBetween(_UNBOUNDED, -1))
+
+    def combine(self, carry, local, rn):
+        return F.coalesce(carry, F.lit(0)) + local
+
+
 @dataclass
 class RunningMax(ScanAgg):
     """Maximum of ``col`` so far (NaN above numbers; structs field by field).
@@ -270,8 +294,17 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
     """
     if bucketing is None:
         bucketing = plan_buckets(df, order, rows_per_bucket, global_min_buckets(df) if not keys else 1)
-    part = [*keys, BUCKET]
+    # Null keys get a value of their own, so that the carries below join by
+    # plain equality.  Only that lets Spark keep the rows where the shuffle for
+    # the window has put them.
+    nullable = {f"_key_{k}": k for k in keys}
+    part = [*nullable, "_nulls", BUCKET] if keys else [BUCKET]
     tagged = df.withColumn(BUCKET, bucketing.expr(order))
+    if keys:
+        tagged = tagged.withColumns({
+            **{name: F.coalesce(k, F.lit("" if dict(df.dtypes)[k] == "string" else 0).cast(df.schema[k].dataType))
+               for name, k in nullable.items()},
+            "_nulls": sum((F.col(k).isNull().cast("int") * F.lit(1 << at) for at, k in enumerate(keys)), F.lit(0))})
     data = tagged.repartition(*[F.col(c) for c in part])
     w = Window.partitionBy(*part).orderBy(F.col(order), *[F.col(t) for t in tiebreak])
     rn = F.row_number().over(w)
@@ -291,17 +324,14 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
     else:
         summary = (local.where(F.col("_rn") == F.col("_cnt"))
                    .select(*part, *[s.summary().alias(f"_s_{s.name}") for s in specs]))
-    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(BUCKET))
+    wb = Window.partitionBy(*part[:-1]).orderBy(F.col(BUCKET))
     carry = summary.select(*part, *[s.carry(wb).alias(f"_c_{s.name}") for s in specs])
 
-    # A null-safe join: no null filter is inferred on the summary branch, so
-    # both branches read the same shuffle (exchange reuse), and null keys
-    # keep their carry.
     renamed = carry.select(*[F.col(c).alias(f"_k_{c}") for c in part],
                            *[F.col(f"_c_{s.name}") for s in specs])
-    cond = [local[c].eqNullSafe(renamed[f"_k_{c}"]) for c in part]
+    cond = [local[c] == renamed[f"_k_{c}"] for c in part]
     out = local.join(renamed, on=cond, how="left").drop(*[f"_k_{c}" for c in part])
     for s in specs:
         out = out.withColumn(s.name, s.combine(F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}"), F.col("_rn")))
-    drop = [BUCKET, "_rn", "_cnt"] + [f"_{p}_{s.name}" for s in specs for p in "lci"]
+    drop = [*part, "_rn", "_cnt"] + [f"_{p}_{s.name}" for s in specs for p in "lci"]
     return out.drop(*drop)

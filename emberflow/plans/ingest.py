@@ -33,7 +33,8 @@ def sensor_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the gateway reading files into typed readings; bad lines go to a quarantine."""
     out = work_path(spark, "sensor_file_load", unique=True)
     load_sensor_files(spark, read_table(spark, folder, "sensor_lines"), out)
-    return (read_label(spark, out, "readings", "output")
+    return (read_label(spark, out, "readings", "output",
+                       "line_id long, id string, timestamp long, temperature double")
             .select(F.col("line_id").alias("seq"), "id", "timestamp", "temperature"))
 
 
@@ -167,9 +168,8 @@ def high_low_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split valid readings into a high and a low branch, written as separate outputs."""
     routed = route_by_threshold(valid_readings(read_table(spark, folder, "sensor_lines")))
     out = work_path(spark, "high_low_routing", unique=True)
-    write_labelled(routed.select("seq", "id", "timestamp", "temperature", "label"), out, "label")
-    return (spark.read.parquet(out)
-            .select("label", "seq", "id", "timestamp", "temperature"))
+    written = write_labelled(routed.select("seq", "id", "timestamp", "temperature", "label"), out, "label")
+    return written.select("label", "seq", "id", "timestamp", "temperature")
 
 
 def line_basics(lines: DataFrame, prefix: str = "sensor_3") -> DataFrame:
@@ -210,8 +210,8 @@ SELECT 'prefix', line_id, NULL::INT, value, NULL::INT FROM l WHERE starts_with(v
 def line_basics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Line lengths, comma fields and ``sensor_3`` lines, each written to its own folder."""
     out = work_path(spark, "line_basics", unique=True)
-    write_labelled(line_basics(read_table(spark, folder, "sensor_lines")), out, "output")
-    return spark.read.parquet(out).select("output", "line_id", "pos", "text", "length")
+    written = write_labelled(line_basics(read_table(spark, folder, "sensor_lines")), out, "output")
+    return written.select("output", "line_id", "pos", "text", "length")
 
 
 def sensor_id_variants(spark: SparkSession, folder: str) -> DataFrame:

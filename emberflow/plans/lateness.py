@@ -99,8 +99,8 @@ def event_window_results(spark: SparkSession, folder: str) -> DataFrame:
     rows = lateness.window_results(df)
     label = F.when(F.col("kind") == lateness.LATE, F.lit("late")).otherwise(F.lit("results"))
     out = work_path(spark, "event_window_results", unique=True)
-    write_labelled(rows.withColumn("output", label), out, "output")
-    return spark.read.parquet(out).select("kind", "id", "window_start", "window_end", "seq", "timestamp",
+    written = write_labelled(rows.withColumn("output", label), out, "output")
+    return written.select("kind", "id", "window_start", "window_end", "seq", "timestamp",
                                           "temperature", "emitted_after")
 
 

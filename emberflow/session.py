@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,12 +25,8 @@ RECOMMENDED_CONF = {
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the package's runtime settings that may change after start-up."""
     for key, value in RECOMMENDED_CONF.items():
-        try:
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
-        except Exception:
-            # Static settings (such as the state store provider once a
-            # stream ran) cannot change on a live session; keep them.
-            pass
     return spark
 
 
@@ -40,6 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        # One machine runs everything, so a folder of its own will do.
+        root = tempfile.mkdtemp(prefix="emberflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
@@ -55,18 +58,41 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
 
 
+_scratch: list[tuple[SparkSession, str]] = []
+
+
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder below the checkpoint root for tables that only this run reads."""
+    path = work_path(spark, *parts, unique=True)
+    _scratch.append((spark, path))
+    return path
+
+
+@atexit.register
+def drop_scratch() -> None:
+    """Remove the folders that :func:`scratch_path` has given out.
+
+    Runs when the program ends.  Long-running programs may call it once they
+    have read or written the results of their jobs.
+    """
+    while _scratch:
+        spark, path = _scratch.pop()
+        if spark.sparkContext._jsc is None:  # the session has ended
+            continue
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package's functions usable by Python workers.
 
-    Operators that run Python on executors (pandas functions, stateful
-    processors) pickle the functions and classes they call.  When the
+    Operators that run Python on executors pickle the functions and classes they call.  When the
     package is installed on the cluster they travel by reference; otherwise
     the package is registered to be pickled by value, so workers need no
-    import path to it (this also covers the streaming Python runner, which
-    does not see files added with ``addPyFile``).
+    import path to it.
     """
     import importlib.util
     import sys
@@ -94,6 +120,6 @@ def materialize(df, name: str):
     readers that follow.
     """
     spark = df.sparkSession
-    path = work_path(spark, "materialized", name, unique=True)
+    path = scratch_path(spark, "materialized", name)
     df.write.parquet(path)
     return spark.read.parquet(path)

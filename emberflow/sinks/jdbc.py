@@ -1,8 +1,8 @@
 """Update-else-insert of the latest value per key into a SQL table over JDBC.
 
 The latest row per key is computed in Spark, written in parallel to a
-staging table, and applied with one ``MERGE`` statement in one transaction,
-so the target changes atomically and a replay of the same input leaves the
+staging table of this run's own, and applied in one transaction of plain
+``UPDATE`` and ``INSERT`` statements, which any SQL database has, so the target changes atomically and a replay of the same input leaves the
 same table.  A version table records the arrival order applied per key;
 the merge only moves a key forward, so concurrent or replayed writers never
 leave an older reading's value.
@@ -10,6 +10,8 @@ leave an older reading's value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,9 +55,10 @@ def merge_statement(table: str, staging: str, versions: str, key: str = "id", va
         f"INSERT INTO {table} ({k}, {v}) SELECT s.{k}, s.{v} FROM {staging} s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{k} = s.{k})",
         # The version table moves each key forward only.
-        f"MERGE INTO {versions} w USING {staging} s ON w.{k} = s.{k} "
-        f"WHEN MATCHED AND s.{o} > w.{o} THEN UPDATE SET {o} = s.{o} "
-        f"WHEN NOT MATCHED THEN INSERT ({k}, {o}) VALUES (s.{k}, s.{o})",
+        f"UPDATE {versions} SET {o} = (SELECT s.{o} FROM {staging} s WHERE s.{k} = {versions}.{k}) "
+        f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{k} = {versions}.{k} AND s.{o} > {versions}.{o})",
+        f"INSERT INTO {versions} ({k}, {o}) SELECT s.{k}, s.{o} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {versions} w WHERE w.{k} = s.{k})",
     ]
 
 
@@ -68,12 +71,12 @@ def upsert_latest(spark: SparkSession, latest: DataFrame, url: str, table: str,
     The staging write is parallel; the merge runs as one transaction on the
     database.  ``latest`` must already be reduced to one row per key.
     """
-    staging, versions = f"{table}_staging", f"{table}_versions"
+    staging, versions = f"{table}_staging_{uuid.uuid4().hex[:12]}", f"{table}_versions"
     if nan_as_null:
         # For databases without NaN: store an undefined reading as NULL.
         from pyspark.sql import functions as F
         latest = latest.withColumn(value, F.when(~F.isnan(value), F.col(value)))
-    (latest.select(key, value, order).write.mode("overwrite")
+    (latest.select(key, value, order).write
            .option("createTableColumnTypes", f"{key} VARCHAR({key_length})")
            .jdbc(url, staging, properties=properties))
     conn = _connection(spark, url, properties)
@@ -83,6 +86,7 @@ def upsert_latest(spark: SparkSession, latest: DataFrame, url: str, table: str,
         conn.setAutoCommit(False)
         for sql in merge_statement(table, staging, versions, key, value, order, quote):
             _execute(conn, sql)
+        _execute(conn, f"DROP TABLE {staging}")
         conn.commit()
     except Exception:
         conn.rollback()

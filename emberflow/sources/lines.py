@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from emberflow.functions.text import java_split
 
-TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
+TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 # Surrounding white space, an optional sign, then a decimal number with an
 # optional exponent, or NaN or Infinity.
 TEMPERATURE_PATTERN = (
-    r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$")
+    r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z")
 
 REASON_FIELDS = "fields"
 REASON_TIMESTAMP = "timestamp"
@@ -44,7 +44,7 @@ def with_parse(df: DataFrame, value: str = "value") -> DataFrame:
               .withColumn("_ts", F.when(F.col("_raw_ts").rlike(TIMESTAMP_PATTERN),
                                         F.col("_raw_ts").try_cast("bigint")))
               .withColumn("_temp", F.when(F.col("_raw_temp").rlike(TEMPERATURE_PATTERN),
-                                          F.regexp_replace(F.col("_raw_temp"), r"^\s+|\s+$", "").try_cast("double"))))
+                                          F.regexp_replace(F.col("_raw_temp"), r"^\s+|\s+\z", "").try_cast("double"))))
     reason = (F.when(F.size("_fields") < 3, F.lit(REASON_FIELDS))
                .when(F.col("_ts").isNull(), F.lit(REASON_TIMESTAMP))
                .when(F.col("_temp").isNull(), F.lit(REASON_TEMPERATURE)))

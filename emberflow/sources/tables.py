@@ -72,15 +72,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of its files, with the fixed schema.
-
-    ``folder`` may hold other tables; only files of ``name`` are picked up.
-    """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Read a landed table, a file or a folder of part files, as a stream with the fixed schema."""
+    # Written as a pattern, since Spark streams a plain path only if it is a folder.
+    return stream_folder(spark, table_path(folder, name)[:-1] + "[t]", name, max_files_per_trigger)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -23,7 +24,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
        .partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All batches written to ``path`` (with ``batch_id``), or None before the first."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     reader = spark.read
     if schema:
@@ -40,16 +41,46 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
-def state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches written to ``path`` with ``batch_id``; no rows before the first."""
+    batches = read_batches(spark, path, schema)
+    return spark.createDataFrame([], f"{schema}, {BATCH} long") if batches is None else batches
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, object]:
+    """The state versions below ``path`` by batch id, as folders."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return {}
+    folders = [status.getPath() for status in files.listStatus(root)]
+    return {int(f.getName().partition("=")[2]): f for f in folders if f.getName().startswith(f"{BATCH}=")}
+
+
+def state_before(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame | None:
     """The newest state version written by a batch before ``batch_id``."""
-    all_versions = read_batches(spark, path, schema)
-    if all_versions is None:
-        return None
-    older = all_versions.where(F.col(BATCH) < batch_id)
-    newest = older.agg(F.max(BATCH)).first()[0]
-    if newest is None:
-        return None
-    return older.where(F.col(BATCH) == newest).drop(BATCH)
+    older = [version for version in _versions(spark, path) if version < batch_id]
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={max(older)}") if older else None
+
+
+_written: dict[str, list[int]] = {}
+
+
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the state after batch ``batch_id`` and drop versions that no replay can need.
+
+    A replay needs the version before the last one.  Only versions that this
+    run has written are dropped.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    own = _written.setdefault(path, [])
+    own.append(batch_id)
+    old = {version for version in own if version < batch_id - 1}
+    for version, folder in _versions(df.sparkSession, path).items():
+        if version in old:
+            folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _written[path] = [version for version in own if version not in old]
 
 
 def latest_rows(changes: DataFrame, keys: list[str], order: str = BATCH) -> DataFrame:

@@ -9,6 +9,8 @@ shared checkpoint folder) and resumes from it after a stop.  Each
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ from emberflow.plans import running as run_sql
 from emberflow.plans.ingest import PARSED_LINES_SQL, SENSOR_FILE_LOAD_SQL
 from emberflow.operators.upsert import latest_by_key
 from emberflow.operators.words import tokens
-from emberflow.session import apply_recommended_conf, ship_package, work_path
+from emberflow.session import apply_recommended_conf, work_path
 from emberflow.sinks.labelled import read_label
 from emberflow.sources import kafka
 from emberflow.sources.lines import with_parse
 from emberflow.sources.tables import stream_table
-from emberflow.streaming import processors as P
-from emberflow.streaming.batches import BATCH, latest_rows, read_batches, state_before, write_batch
+from emberflow.streaming import running
+from emberflow.streaming.batches import BATCH, latest_rows, read_output, state_before, write_batch, write_state
 
 
 # ---------------------------------------------------------------- sources
@@ -42,132 +44,90 @@ def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 # ---------------------------------------------------------------- running
 
-def _run(stream: DataFrame, out: str, checkpoint: str, output_mode: str = "append") -> None:
-    query = (stream.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).outputMode(output_mode)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 def _run_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
     query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
              .outputMode(output_mode).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def keyed(readings: DataFrame, processor, schema, keys: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Apply a keyed processor from :mod:`emberflow.streaming.processors`."""
-    ship_package(readings.sparkSession)
-    return readings.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None")
-
-
-def run_keyed(readings: DataFrame, processor, schema, out: str, checkpoint: str,
-              keys: tuple[str, ...] = ("id",)) -> None:
-    """Run a keyed processor over a stream into a Parquet table (exactly-once file sink)."""
-    _run(keyed(readings, processor, schema, keys), out, checkpoint)
+def _running_job(spark: SparkSession, rows: DataFrame, name: str, rule: running.Rule) -> DataFrame:
+    out = work_path(spark, name, unique=True)
+    running.run(rows, rule, f"{out}/table", f"{out}/state", f"{out}/checkpoint")
+    return read_output(spark, f"{out}/table", rule.schema).drop(BATCH)
 
 
-def _keyed_job(spark: SparkSession, folder: str, name: str, processor, schema) -> DataFrame:
+def _line_job(spark: SparkSession, folder: str, name: str, rule: running.Rule) -> DataFrame:
     apply_recommended_conf(spark)
-    out = work_path(spark, name, unique=True)
-    run_keyed(line_readings(lines_stream(spark, folder)), processor, schema, f"{out}/table", f"{out}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{out}/table")
+    return _running_job(spark, line_readings(lines_stream(spark, folder)), name, rule)
 
 
 def rolling_hottest_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every incoming reading, the whole hottest reading of its sensor so far."""
-    return _keyed_job(spark, folder, "rolling_hottest", P.HottestSoFar(), P.HOTTEST_OUT)
+    return _line_job(spark, folder, "rolling_hottest", running.hottest())
 
 
 def rolling_max_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every incoming reading, its timestamp with its sensor's highest temperature so far."""
-    return _keyed_job(spark, folder, "rolling_max", P.MaxSoFar(), P.MAX_OUT)
+    return _line_job(spark, folder, "rolling_max", running.highest())
 
 
 def jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     """Alert when a sensor's temperature changes by more than ``threshold`` between readings."""
-    return _keyed_job(spark, folder, "jump_alert", P.JumpAlert(threshold), P.ALERT_OUT)
+    return _line_job(spark, folder, "jump_alert", running.jump_alerts(threshold))
 
 
 def count_window_avg_job(spark: SparkSession, folder: str, size: int = 2) -> DataFrame:
     """Average each sensor's readings in consecutive groups of ``size`` as they arrive."""
-    return _keyed_job(spark, folder, "count_window_avg", P.CountWindowAverage(size), P.PAIRS_OUT)
+    return _line_job(spark, folder, "count_window_avg", running.pair_averages(size))
 
 
 def keyed_state_job(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Per sensor: running count, recent entries and a one-entry map for every reading."""
-    return P.with_latest_map(_keyed_job(spark, folder, "keyed_state", P.KeyedState(limit), P.KEYED_STATE_OUT))
-
-
-def topic_readings(records: DataFrame, topic: str = kafka.READINGS_TOPIC) -> DataFrame:
-    """Parsed readings of a topic stream with ``partition, offset`` (copies still present)."""
-    picked = records.where(F.col("topic") == topic).select(
-        "partition", "offset", kafka.decoded_value("value").alias("value"))
-    parsed = with_parse(picked)
-    return parsed.where(F.col("reason").isNull()).select("partition", "offset", "id", "timestamp", "temperature")
+    return _line_job(spark, folder, "keyed_state", running.keyed_state(limit))
 
 
-def kafka_jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts consumed straight from the readings topic, in offset order per sensor."""
-    apply_recommended_conf(spark)
-    out = work_path(spark, "kafka_jump_alert", unique=True)
-    records = stream_table(spark, folder, "sensor_messages")
-    processor = P.JumpAlert(threshold, order="offset", extra=("partition",), dedupe=True)
-    schema = P.TOPIC_ALERT_OUT
-    run_keyed(topic_readings(records), processor, schema, f"{out}/table", f"{out}/checkpoint",
-              keys=("partition", "id"))
-    return spark.read.schema(schema).parquet(f"{out}/table")
-
-
-def running_word_count(text: DataFrame, buckets: int = 1024) -> DataFrame:
-    """For every token of a line stream, its word's total so far (see ``BucketedWordCount``)."""
-    toks = tokens(text).withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    return keyed(toks, P.BucketedWordCount(), P.WORD_OUT, keys=("_bucket",))
+def global_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number all incoming readings across all sensors, surviving restarts."""
+    return _line_job(spark, folder, "global_count", running.numbered())
 
 
 def word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count: for every token, its word's total so far."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "word_count_stream", unique=True)
-    _run(running_word_count(stream_table(spark, folder, "feed_text")), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.schema(P.WORD_OUT).parquet(f"{out}/table")
+    return _running_job(spark, tokens(stream_table(spark, folder, "feed_text")), "word_count_stream", running.word_totals())
 
 
-# ---------------------------------------------------------------- foreachBatch jobs
+def topic_jump_alerts(records: DataFrame, out: str, checkpoint: str, threshold: float = 10.0,
+                      topic: str = kafka.READINGS_TOPIC) -> None:
+    """Jump alerts of a topic's records, each taken once, in offset order per partition and sensor."""
+    rule = running.jump_alerts(threshold, keys=("partition", "id"), order="offset")
 
-def global_count(readings: DataFrame, out: str, state: str, checkpoint: str) -> None:
-    """Number all readings 1, 2, 3... in seq order across batches and restarts.
+    def alert(landed: DataFrame, batch_id: int) -> None:
+        parsed = with_parse(landed).where(F.col("reason").isNull())
+        running.advance(parsed.select("partition", "offset", "id", "timestamp", "temperature"), batch_id, rule,
+                        f"{out}/alerts", f"{out}/state")
 
-    Each batch is numbered by a distributed prefix count and offset by the
-    total of all earlier batches, stored per batch id so a replay renumbers
-    identically.
-    """
-    def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        prev = state_before(spark, state, batch_id, "total long")
-        base = prev.first()["total"] if prev is not None else 0
-        kept = df.select("seq", "id").persist()
-        try:
-            numbered = number_by_key(kept, (), "_n")
-            rows = numbered.select("seq", "id", (F.col("_n") + F.lit(base)).cast("long").alias("n"))
-            write_batch(rows, out, batch_id)
-            total = base + kept.count()
-        finally:
-            kept.unpersist()
-        write_batch(spark.createDataFrame([(total,)], "total long"), state, batch_id)
-
-    _run_batches(readings, batch, checkpoint)
+    land_topic(records, f"{out}/landed", checkpoint, topic, alert)
 
 
-def global_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Number all incoming readings across all sensors, surviving restarts."""
+def kafka_jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """Jump alerts consumed straight from the readings topic, in offset order per sensor."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "global_count", unique=True)
-    global_count(line_readings(lines_stream(spark, folder)), f"{out}/table", f"{out}/state", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select("seq", "id", "n")
+    out = work_path(spark, "kafka_jump_alert", unique=True)
+    topic_jump_alerts(stream_table(spark, folder, "sensor_messages"), out, f"{out}/checkpoint", threshold)
+    return read_output(spark, f"{out}/alerts", running.jump_alerts(threshold, ("partition", "id"), "offset").schema).drop(BATCH)
 
 
+def topic_readings(records: DataFrame, topic: str = kafka.READINGS_TOPIC) -> DataFrame:
+    """Parsed readings of a topic stream with ``partition, offset`` (copies still present)."""
+    picked = records.where(F.col("topic") == topic).select(
+        "partition", "offset", kafka.decoded_value("value").alias("value"))
+    parsed = with_parse(picked)
+    return parsed.where(F.col("reason").isNull()).select("partition", "offset", "id", "timestamp", "temperature")
+
+
+# ---------------------------------------------------------------- foreachBatch jobs
+
 def number_text_lines(lines: DataFrame, out: str, state: str, checkpoint: str) -> None:
     """Land a raw text-line stream as a numbered line table (``line_id, file_name, landed_at, value``).
 
@@ -192,7 +152,7 @@ def number_text_lines(lines: DataFrame, out: str, state: str, checkpoint: str) -
             total = base + ordered.count()
         finally:
             ordered.unpersist()
-        write_batch(spark.createDataFrame([(total,)], "total long"), state, batch_id)
+        write_state(spark.createDataFrame([(total,)], "total long"), state, batch_id)
 
     _run_batches(lines, batch, checkpoint)
 
@@ -216,42 +176,67 @@ def sensor_line_stream_landing(spark: SparkSession, folder: str, max_files_per_t
     apply_recommended_conf(spark)
     out = work_path(spark, "line_landing", unique=True)
     land_lines(lines_stream(spark, folder, max_files_per_trigger), f"{out}/table", f"{out}/checkpoint")
-    return (read_label(spark, f"{out}/table", "readings", "output")
+    return (read_label(spark, f"{out}/table", "readings", "output",
+                       "line_id long, id string, timestamp long, temperature double")
             .select(F.col("line_id").alias("seq"), "id", "timestamp", "temperature"))
 
 
-def land_topic(records: DataFrame, out: str, state: str, checkpoint: str,
-               topic: str = kafka.READINGS_TOPIC) -> None:
+LANDED_RECORDS = "partition int, offset long, timestamp timestamp, value string"
+
+
+def land_topic(records: DataFrame, out: str, checkpoint: str, topic: str = kafka.READINGS_TOPIC,
+               publish: Callable[[DataFrame, int], None] | None = None) -> None:
     """Land each record of ``topic`` once, decoded, with partition and offset.
 
-    Records of a topic partition arrive in offset order, so a redelivered
-    copy has an offset at or below the partition's high-water mark; the
-    marks (one row per topic partition) are carried per batch id.
+    A redelivered copy is known by its partition and offset among the records
+    landed by earlier batches, of which only those from the batch's smallest
+    offset on are read.  A record that arrives late is landed like any other.
+    ``publish`` gets each batch as it was landed, with its id, to use it elsewhere.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         picked = df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
-        marks = state_before(spark, state, batch_id, "partition int, mark long")
-        if marks is not None:
-            # One row per topic partition: a fixed, small table.
-            picked = (picked.join(F.broadcast(marks), "partition", "left")
-                      .where(F.col("mark").isNull() | (F.col("offset") > F.col("mark"))).drop("mark"))
-        landed = picked.select("partition", "offset", "timestamp", kafka.decoded_value("value").alias("value"))
-        write_batch(landed, out, batch_id)
-        new_marks = landed.groupBy("partition").agg(F.max("offset").alias("mark"))
-        if marks is not None:
-            new_marks = (new_marks.unionByName(marks).groupBy("partition").agg(F.max("mark").alias("mark")))
-        write_batch(new_marks, state, batch_id)
+        least = picked.agg(F.min("offset")).first()[0]
+        if least is not None:
+            landed = read_output(spark, out, LANDED_RECORDS).where((F.col(BATCH) < batch_id) & (F.col("offset") >= least))
+            picked = picked.join(landed.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        write_batch(picked.select("partition", "offset", "timestamp", kafka.decoded_value("value").alias("value")),
+                    out, batch_id)
+        if publish is not None:
+            publish(read_output(spark, out, LANDED_RECORDS).where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 
     _run_batches(records, batch, checkpoint)
 
 
+def relay_topic(records: DataFrame, ledger: str, checkpoint: str, write: Callable[[DataFrame], None] | None = None,
+                topic: str = kafka.READINGS_TOPIC) -> None:
+    """Relay each record of a topic once, as text without a key.
+
+    The ledger holds what each batch has relayed, so redelivered copies and
+    replayed batches add nothing to it.  ``write`` gets a batch's new records
+    with the columns of Spark's topic writer; a batch that fails after
+    writing is written again, which an idempotent writer must absorb.
+    """
+    publish = None if write is None else lambda landed, _: write(landed.select(F.encode("value", "UTF-8").alias("value")))
+    land_topic(records, ledger, checkpoint, topic, publish)
+
+
+def kafka_topic_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The records relayed from the readings topic, with the batch that wrote each."""
+    apply_recommended_conf(spark)
+    out = work_path(spark, "topic_relay", unique=True)
+    relay_topic(stream_table(spark, folder, "sensor_messages"), f"{out}/ledger", f"{out}/checkpoint")
+    return read_output(spark, f"{out}/ledger", LANDED_RECORDS).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.encode("value", "UTF-8").alias("value"), BATCH)
+
+
 def kafka_topic_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the readings topic and land each record once, as decoded text."""
     apply_recommended_conf(spark)
     out = work_path(spark, "topic_landing", unique=True)
-    land_topic(stream_table(spark, folder, "sensor_messages"), f"{out}/table", f"{out}/state", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select("partition", "offset", "timestamp", "value")
+    land_topic(stream_table(spark, folder, "sensor_messages"), f"{out}/table", f"{out}/checkpoint")
+    return read_output(spark, f"{out}/table", LANDED_RECORDS).select("partition", "offset", "timestamp", "value")
 
 
 def upsert_latest_stream(readings: DataFrame, out: str, checkpoint: str) -> None:
@@ -287,10 +272,12 @@ def upsert_topic_to_sql(records: DataFrame, url: str, table: str, properties: di
     _run_batches(records, batch, checkpoint)
 
 
-def keyed_table(spark: SparkSession, path: str, keys: list[str], order: str) -> DataFrame:
+LATEST_READINGS = "id string, seq long, timestamp long, temperature double, arrival_time timestamp"
+
+
+def keyed_table(spark: SparkSession, path: str, keys: list[str], order: str, schema: str = LATEST_READINGS) -> DataFrame:
     """Current state of a table kept by change sets: the highest-``order`` row per key."""
-    changes = read_batches(spark, path)
-    return latest_rows(changes.drop(BATCH), keys, order)
+    return latest_rows(read_output(spark, path, schema).drop(BATCH), keys, order)
 
 
 def latest_reading_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,29 +307,32 @@ def word_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     apply_recommended_conf(spark)
     out = work_path(spark, "word_totals", unique=True)
     word_totals(stream_table(spark, folder, "feed_text"), f"{out}/table", f"{out}/checkpoint")
-    return latest_rows(read_batches(spark, f"{out}/table"), ["word"]).select("word", "count")
+    return latest_rows(read_output(spark, f"{out}/table", "word string, count long"), ["word"]).select("word", "count")
+
+
+WINDOW_SUMS = "id string, window_start timestamp, window_end timestamp, readings long, total double"
 
 
 def processing_window_avg(readings: DataFrame, out: str, checkpoint: str,
-                          duration: str = "5 seconds", time_col: str = "landed_at",
-                          retention: str = "10 minutes") -> None:
-    """Per sensor and processing-time window: readings and mean, upserted after every batch.
-
-    Results are emitted in update mode, so the watermark only bounds how
-    long window state is kept: ``retention`` must cover how far a landing
-    file may trail the newest one across micro-batches, or its rows would be
-    dropped as late.
-    """
-    windowed = (readings.withWatermark(time_col, retention)
-                .groupBy("id", F.window(time_col, duration).alias("w"))
-                .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature"))
-                .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "readings", "avg_temperature"))
+                          duration: str = "5 seconds", time_col: str = "landed_at") -> None:
+    """Per sensor and processing-time window, append each batch's count and sum of readings.
 
+    Counts and sums add up over batches (:func:`window_averages`), so no window
+    has to be kept open and a file that lands late is never dropped.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
+        sums = (df.groupBy("id", F.window(time_col, duration).alias("w"))
+                .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("total")))
+        write_batch(sums.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                "readings", "total"), out, batch_id)
+
+    _run_batches(readings, batch, checkpoint)
+
 
-    _run_batches(windowed, batch, checkpoint, output_mode="update")
+def window_averages(spark: SparkSession, out: str) -> DataFrame:
+    """The windows that :func:`processing_window_avg` has summed up so far."""
+    return (read_output(spark, out, WINDOW_SUMS).groupBy("id", "window_start", "window_end")
+            .agg(F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("avg_temperature")))
 
 
 def processing_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,8 +342,7 @@ def processing_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines_stream(spark, folder)
     parsed = with_parse(lines).where(F.col("reason").isNull()).select("id", "temperature", "landed_at")
     processing_window_avg(parsed, f"{out}/table", f"{out}/checkpoint")
-    return latest_rows(read_batches(spark, f"{out}/table"), ["id", "window_start"]).select(
-        "id", "window_start", "window_end", "readings", "avg_temperature")
+    return window_averages(spark, f"{out}/table")
 
 
 # ---------------------------------------------------------------- statements

@@ -28,11 +28,13 @@ from emberflow.operators.lateness import LATE, ON_TIME, REFIRE, first_seq_reachi
 from emberflow.operators.scan import RunningMax, global_min_buckets, keyed_scan, plan_buckets
 from emberflow.operators.windows import with_event_window
 from emberflow.session import apply_recommended_conf, work_path
-from emberflow.streaming.batches import read_batches, state_before, write_batch
+from emberflow.streaming.batches import read_output, state_before, write_batch, write_state
 
 PAYLOAD = ["seq", "timestamp", "temperature"]
 GROUP = ["id", "window_start", "window_end"]
 OUTPUT_COLUMNS = ["kind", *GROUP, *PAYLOAD, "emitted_after"]
+RESULTS = ("kind string, id string, window_start bigint, window_end bigint, seq bigint, timestamp bigint, "
+           "temperature double, emitted_after bigint")
 _BEST = "struct<_t: double, _tie: bigint, seq: bigint, timestamp: bigint, temperature: double>"
 # ``on_best`` covers the on-time rows (the fired result), ``best`` also the re-firing ones.
 WINDOW_STATE = (f"id string, window_start bigint, window_end bigint, on_best {_BEST}, best {_BEST}, "
@@ -69,8 +71,8 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
     hi = stats["hi"]
     if hi is None:
         # An empty batch changes nothing; carry the state forward.
-        write_batch(spark.createDataFrame([(base,)], CLOCK_STATE), f"{state}/clock", batch_id)
-        write_batch(windows, f"{state}/windows", batch_id)
+        write_state(spark.createDataFrame([(base,)], CLOCK_STATE), f"{state}/clock", batch_id)
+        write_state(windows, f"{state}/windows", batch_id)
         return
     top = hi if base is None else max(hi, base)
     wm_after = top - bound
@@ -125,8 +127,8 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
 
     remaining = (merged.withColumn("fired", F.col("fired") | (F.col("window_end") <= F.lit(wm_after)))
                  .where(F.col("window_end") + F.lit(lateness) > F.lit(wm_after)))
-    write_batch(remaining, f"{state}/windows", batch_id)
-    write_batch(spark.createDataFrame([(top,)], CLOCK_STATE), f"{state}/clock", batch_id)
+    write_state(remaining, f"{state}/windows", batch_id)
+    write_state(spark.createDataFrame([(top,)], CLOCK_STATE), f"{state}/clock", batch_id)
 
 
 def run_lateness(readings: DataFrame, out: str, state: str, checkpoint: str, size: int = 10, bound: int = 2,
@@ -140,15 +142,12 @@ def run_lateness(readings: DataFrame, out: str, state: str, checkpoint: str, siz
 
 def flush_open_windows(spark: SparkSession, state: str) -> DataFrame:
     """End of input: windows that never fired, as on-time results with ``emitted_after`` null."""
-    versions = read_batches(spark, f"{state}/windows", WINDOW_STATE)
-    if versions is None:
-        return spark.createDataFrame([], "kind string, id string, window_start bigint, window_end bigint, "
-                                         "seq bigint, timestamp bigint, temperature double, emitted_after bigint")
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    last = versions.where(F.col("batch_id") == newest)
+    last = state_before(spark, f"{state}/windows", 1 << 62, WINDOW_STATE)
+    if last is None:
+        return spark.createDataFrame([], RESULTS)
     open_windows = last.where(~F.col("fired") & F.col("on_best").isNotNull()).drop("best").withColumnRenamed(
         "on_best", "best")
-    return _results(open_windows, ON_TIME, "batch_id").withColumn(
+    return _results(open_windows, ON_TIME, "window_end").withColumn(
         "emitted_after", F.lit(None).cast("long")).select(*OUTPUT_COLUMNS)
 
 
@@ -158,5 +157,5 @@ def event_window_lateness_job(spark: SparkSession, folder: str) -> DataFrame:
     apply_recommended_conf(spark)
     run = work_path(spark, "event_window_lateness", unique=True)
     run_lateness(line_readings(lines_stream(spark, folder)), f"{run}/out", f"{run}/state", f"{run}/checkpoint")
-    emitted = spark.read.parquet(f"{run}/out").select(*OUTPUT_COLUMNS)
+    emitted = read_output(spark, f"{run}/out", RESULTS).select(*OUTPUT_COLUMNS)
     return emitted.unionByName(flush_open_windows(spark, f"{run}/state"))

@@ -61,3 +61,18 @@ def test_subtask_tags_and_setup_teardown(spark, sf001, tmp_path):
     names = sorted(os.listdir(marks))
     assert [n for n in names if n.startswith("setup")] == [f"setup-{i}" for i in range(6)]
     assert [n for n in names if n.startswith("teardown")] == [f"teardown-{i}" for i in range(6)]
+
+
+def test_split_fold_keeps_large_longs(spark):
+    from emberflow.operators.custom import keyed_fold
+    big = 1 << 60
+    df = spark.createDataFrame([(big + i, "a") for i in range(40)], "seq long, id string")
+
+    def step(state, row):
+        assert isinstance(row["seq"], int)
+        return row["seq"], [(row["seq"], state)]
+
+    folds = [keyed_fold(df, ["id"], "seq", lambda: None, step, "seq long, before long", **more)
+             for more in ({}, {"combine": lambda a, b: a if b is None else b, "rows_per_bucket": 7})]
+    want = [(big + i, big + i - 1 if i else None) for i in range(40)]
+    assert all(sorted(map(tuple, fold.collect())) == want for fold in folds)

@@ -28,23 +28,6 @@ def test_order_and_partitions_do_not_matter(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_small_arrow_batches_in_stream_processors(spark, sf001, tmp_path):
-    from emberflow.sources.tables import stream_table
-    from emberflow.streaming import jobs
-    from emberflow.streaming import processors as P
-    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    try:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-        out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-        jobs.run_keyed(jobs.line_readings(stream_table(spark, sf001, "sensor_lines")), P.HottestSoFar(),
-                       P.HOTTEST_OUT, out, ckpt)
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
-    got = spark.read.schema(P.HOTTEST_OUT).parquet(out)
-    valid = parse_lines(read_table(spark, sf001, "sensor_lines"))[0]
-    assert _rows(got) == _rows(running.hottest_so_far(valid).select(*got.columns))
-
-
 def _single_partition_children(df):
     """Operator names directly below every single-partition exchange of ``df``'s physical plan."""
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()

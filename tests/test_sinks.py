@@ -136,3 +136,12 @@ def test_rerun_of_file_load_replaces_its_output(spark, tmp_path):
     landed = spark.read.parquet(out)
     assert landed.count() == 2
     assert landed.where("output = 'quarantine'").count() == 0
+
+
+def test_upsert_statements_suit_databases_without_merge():
+    from emberflow.sinks.jdbc import merge_statement
+    statements = merge_statement("sensor", "new", "versions", quote="`")
+    assert [s.split()[0] for s in statements] == ["UPDATE", "INSERT", "UPDATE", "INSERT"]
+    assert statements[2] == (
+        "UPDATE versions SET `seq` = (SELECT s.`seq` FROM new s WHERE s.`id` = versions.`id`) "
+        "WHERE EXISTS (SELECT 1 FROM new s WHERE s.`id` = versions.`id` AND s.`seq` > versions.`seq`)")

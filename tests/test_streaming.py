@@ -11,7 +11,8 @@ from emberflow.operators import running
 from emberflow.sources.lines import parse_lines
 from emberflow.sources.tables import read_table, stream_folder
 from emberflow.streaming import jobs
-from emberflow.streaming import processors as P
+from emberflow.streaming import running as rules
+from emberflow.streaming.batches import read_output
 
 
 def _land(folder, files):
@@ -64,46 +65,30 @@ def _valid(spark, sf001):
     return parse_lines(read_table(spark, sf001, "sensor_lines"))[0]
 
 
-@pytest.mark.parametrize("name", ["hottest", "max", "alert", "pairs"])
+@pytest.mark.parametrize("name", ["hottest", "max", "alert", "pairs", "fives", "number", "state"])
 def test_keyed_stream_equals_table(spark, sf001, landing, name):
     table = _valid(spark, sf001)
-    procs = {
-        "hottest": (P.HottestSoFar(), P.HOTTEST_OUT, running.hottest_so_far(table)),
-        "max": (P.MaxSoFar(), P.MAX_OUT, running.max_so_far(table)),
-        "alert": (P.JumpAlert(10.0), P.ALERT_OUT, running.jump_alerts(table)),
-        "pairs": (P.CountWindowAverage(2), P.PAIRS_OUT, running.count_window_average(table)),
-    }
-    proc, schema, want = procs[name]
-    out = _stream_twice(spark, landing,
-                        lambda s, o, c: jobs.run_keyed(jobs.line_readings(s), proc, schema, o, c))
-    got = spark.read.schema(schema).parquet(out)
-    _same(got.select(*want.columns), want)
-
-
-def test_keyed_state_stream(spark, sf001, landing):
-    out = _stream_twice(spark, landing, lambda s, o, c: jobs.run_keyed(
-        jobs.line_readings(s), P.KeyedState(10), P.KEYED_STATE_OUT, o, c))
-    got = P.with_latest_map(spark.read.schema(P.KEYED_STATE_OUT).parquet(out))
-    numbered = running.number_by_key(_valid(spark, sf001), ("id",), "n")
-    want = numbered.select(
-        "seq", "id", F.col("n").cast("int").alias("count"),
-        F.transform(F.sequence(F.greatest(F.col("n") - 10, F.lit(1)), F.col("n") - 1),
-                    lambda k: F.concat(F.lit("list"), k.cast("string"))).alias("history"),
-        F.create_map("id", "temperature").alias("latest"))
-    fix = F.when(F.col("count") == 1, F.array().cast("array<string>")).otherwise(F.col("history"))
-    a = got.withColumn("history", fix).withColumn("latest", F.to_json("latest"))
-    b = want.withColumn("history", F.when(F.col("count") == 1, F.array().cast("array<string>"))
-                        .otherwise(F.col("history"))).withColumn("latest", F.to_json("latest"))
-    _same(a, b)
-
-
-def test_global_count_stream(spark, sf001, landing):
-    def build(s, o, c):
-        jobs.global_count(jobs.line_readings(s), os.path.join(o, "t"), os.path.join(o, "state"), c)
-    out = _stream_twice(spark, landing, build)
-    got = spark.read.parquet(os.path.join(out, "t")).select("seq", "id", "n")
-    want = running.number_by_key(_valid(spark, sf001).select("seq", "id"), (), "n")
-    _same(got, want)
+    rule, want = {
+        "hottest": (rules.hottest(), running.hottest_so_far(table)),
+        "max": (rules.highest(), running.max_so_far(table)),
+        "alert": (rules.jump_alerts(10.0), running.jump_alerts(table)),
+        "pairs": (rules.pair_averages(2), running.count_window_average(table)),
+        "fives": (rules.pair_averages(5), running.count_window_average(table, size=5)),
+        "number": (rules.numbered(), running.number_by_key(table, (), "n").select("seq", "id", "n")),
+        "state": (rules.keyed_state(10), running.keyed_state_table(table)),
+    }[name]
+    out = _stream_twice(spark, landing, _rule_run(rule))
+    as_text = lambda df: df.withColumn("latest", F.to_json("latest")) if name == "state" else df
+    _same(as_text(read_output(spark, f"{out}/t", rule.schema).select(*want.columns)), as_text(want))
+
+
+def _rule_run(rule, rows=jobs.line_readings):
+    return lambda s, o, c: rules.run(rows(s), rule, f"{o}/t", f"{o}/state", c)
+
+
+def test_old_state_versions_are_dropped(spark, landing):
+    out = _stream_twice(spark, landing, _rule_run(rules.hottest()))
+    assert len([name for name in os.listdir(f"{out}/state") if name.startswith("batch_id=")]) == 2
 
 
 def test_line_landing_stream(spark, sf001, landing):
@@ -210,23 +195,15 @@ def _twice(spark, parts, name, build):
 
 def test_word_streams_across_cuts(spark, sf001):
     from emberflow.operators.words import tokens, word_counts
-    from pyspark.sql import Window
     parts = _split_files(sf001, "feed_text", "line_id", 5)
     out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs.word_totals(s, o, c))
     from emberflow.streaming.batches import latest_rows, read_batches
     totals = latest_rows(read_batches(spark, out), ["word"]).select("word", "count")
     _same(totals, word_counts(read_table(spark, sf001, "feed_text")))
 
-    out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs.run_keyed(
-        tokens(s), P.RunningWordCount(), P.WORD_OUT, o, c, keys=("word",)))
-    got = spark.read.schema(P.WORD_OUT).parquet(out)
-    want = (tokens(read_table(spark, sf001, "feed_text"))
-            .withColumn("count", F.row_number().over(Window.partitionBy("word").orderBy("line_id", "pos")))
-            .select("line_id", "pos", "word", F.col("count").cast("long").alias("count")))
-    _same(got, want)
-
-    out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs._run(jobs.running_word_count(s, buckets=16), o, c))
-    _same(spark.read.schema(P.WORD_OUT).parquet(out), want)
+    out = _twice(spark, parts, "feed_text", _rule_run(rules.word_totals(), tokens))
+    want = running.running_word_count(tokens(read_table(spark, sf001, "feed_text")))
+    _same(read_output(spark, f"{out}/t", rules.word_totals().schema).drop("batch_id"), want)
 
 
 def test_latest_table_across_cuts(spark, sf001):
@@ -245,26 +222,23 @@ def test_topic_streams_across_cuts(spark, sf001):
     from emberflow.plans import topics
     parts = _split_files(sf001, "sensor_messages", None, 4)
     out = _twice(spark, parts, "sensor_messages",
-                 lambda s, o, c: jobs.land_topic(s, os.path.join(o, "t"), os.path.join(o, "state"), c))
+                 lambda s, o, c: jobs.land_topic(s, os.path.join(o, "t"), c))
     landed = spark.read.parquet(os.path.join(out, "t")).select("partition", "offset", "timestamp", "value")
     _same(landed, topics.kafka_topic_landing(spark, sf001))
 
-    processor = P.JumpAlert(10.0, order="offset", extra=("partition",), dedupe=True)
-    out = _twice(spark, parts, "sensor_messages", lambda s, o, c: jobs.run_keyed(
-        jobs.topic_readings(s), processor, P.TOPIC_ALERT_OUT, o, c, keys=("partition", "id")))
-    _same(spark.read.schema(P.TOPIC_ALERT_OUT).parquet(out), topics.kafka_jump_alert_job(spark, sf001))
+    out = _twice(spark, parts, "sensor_messages", lambda s, o, c: jobs.topic_jump_alerts(s, o, c))
+    schema = rules.jump_alerts(10.0, ("partition", "id"), "offset").schema
+    _same(read_output(spark, f"{out}/alerts", schema).drop("batch_id"), topics.kafka_jump_alert_job(spark, sf001))
 
 
 def test_arrival_windows_across_cuts(spark, sf001, landing):
     from emberflow.sources.lines import with_parse
-    from emberflow.streaming.batches import latest_rows, read_batches
 
     def build(s, o, c):
         parsed = with_parse(s).where(F.col("reason").isNull()).select("id", "temperature", "landed_at")
         jobs.processing_window_avg(parsed, o, c)
     out = _stream_twice(spark, landing, build)
-    got = latest_rows(read_batches(spark, out), ["id", "window_start"]).select(
-        "id", "window_start", "window_end", "readings", "avg_temperature")
+    got = jobs.window_averages(spark, out)
     _same(got, jobs.processing_window_avg_job(spark, sf001))
 
 
@@ -281,5 +255,5 @@ def test_keyed_stream_rejects_out_of_order_rows(spark, tmp_path):
     _land(str(src), parts)
     stream = stream_folder(spark, str(src), "sensor_lines", max_files_per_trigger=1)
     with pytest.raises(Exception, match="arrived after seq"):
-        jobs.run_keyed(jobs.line_readings(stream), P.HottestSoFar(), P.HOTTEST_OUT,
-                       str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        rules.run(jobs.line_readings(stream), rules.hottest(), str(tmp_path / "out"), str(tmp_path / "state"),
+                  str(tmp_path / "ckpt"))
