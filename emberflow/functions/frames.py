@@ -21,11 +21,17 @@ def f64(values) -> pd.arrays.ArrowExtensionArray:
 
 
 def frame(rows: list[dict] | list[tuple], schema: T.StructType) -> pd.DataFrame:
-    """Build an output frame for ``schema`` with NaN-preserving double columns."""
-    names = [f.name for f in schema.fields]
-    df = pd.DataFrame(rows, columns=names)
-    for f in schema.fields:
+    """Build an output frame for ``schema`` that keeps NaN, nulls and large longs as they are."""
+    if rows and isinstance(rows[0], dict):
+        values = [[row[f.name] for row in rows] for f in schema.fields]
+    else:
+        values = list(zip(*rows)) or [()] * len(schema.fields)
+    columns = {}
+    for f, column in zip(schema.fields, values):
         if isinstance(f.dataType, T.DoubleType):
-            df[f.name] = f64([None if v is None else float(v) for v in df[f.name].tolist()]
-                             if df[f.name].isna().any() and df[f.name].dtype == object else df[f.name].to_numpy())
-    return df
+            columns[f.name] = f64(column)
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)) and None in column:
+            columns[f.name] = pd.array(column, dtype="Int64")
+        else:
+            columns[f.name] = pd.Series(column, dtype=None if column else object)
+    return pd.DataFrame(columns)

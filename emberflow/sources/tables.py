@@ -44,6 +44,12 @@ SENSOR_TEMPS = T.StructType([
     T.StructField("temp", T.DoubleType()),
 ])
 
+SENSOR_TEMPS_VERSIONED = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("temp", T.DoubleType()),
+    T.StructField("version", T.LongType()),
+])
+
 NAME_PAIRS = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("n", T.IntegerType()),
@@ -55,6 +61,7 @@ SCHEMAS = {
     "sensor_messages": SENSOR_MESSAGES,
     "feed_text": FEED_TEXT,
     "sensor_temps": SENSOR_TEMPS,
+    "sensor_temps_versioned": SENSOR_TEMPS_VERSIONED,
     "name_pairs": NAME_PAIRS,
 }
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["sensor_readings", "sensor_lines", "sensor_messages", "feed_text",
-          "sensor_temps", "name_pairs"]
+          "sensor_temps", "name_pairs", "sensor_temps_versioned"]
 
 
 def duck(folder: str):

@@ -65,14 +65,16 @@ def test_subtask_tags_and_setup_teardown(spark, sf001, tmp_path):
 
 def test_split_fold_keeps_large_longs(spark):
     from emberflow.operators.custom import keyed_fold
+    from pyspark.sql import types as T
     big = 1 << 60
     df = spark.createDataFrame([(big + i, "a") for i in range(40)], "seq long, id string")
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("before", T.LongType())])
 
     def step(state, row):
         assert isinstance(row["seq"], int)
         return row["seq"], [(row["seq"], state)]
 
-    folds = [keyed_fold(df, ["id"], "seq", lambda: None, step, "seq long, before long", **more)
+    folds = [keyed_fold(df, ["id"], "seq", lambda: None, step, schema, **more)
              for more in ({}, {"combine": lambda a, b: a if b is None else b, "rows_per_bucket": 7})]
     want = [(big + i, big + i - 1 if i else None) for i in range(40)]
     assert all(sorted(map(tuple, fold.collect())) == want for fold in folds)

@@ -16,6 +16,7 @@ CASES = [
     (upserts.latest_reading_by_sensor, upserts.LATEST_READING_BY_SENSOR_SQL),
     (upserts.latest_temperature_merge, upserts.LATEST_TEMPERATURE_MERGE_SQL),
     (upserts.upsert_change_set, upserts.UPSERT_CHANGE_SET_SQL),
+    (upserts.versioned_sql_upsert_job, upserts.VERSIONED_SQL_UPSERT_SQL),
     (words.word_count_batch_job, words.WORD_COUNT_SQL),
     (ingest.connect_names_ids_job, ingest.CONNECT_NAMES_IDS_SQL),
     (ingest.high_low_routing_job, ingest.HIGH_LOW_ROUTING_SQL),

@@ -3,13 +3,15 @@ from pyspark.sql import functions as F
 
 from emberflow.plans import topics, upkeep
 from emberflow.sources.tables import readings
-from emberflow.streaming import jobs
+from emberflow.streaming import expiry, jobs, windows
 from tests.compare import assert_same
 
 CASES = [
     (upkeep.quarantine_repair_job, upkeep.QUARANTINE_REPAIR_SQL),
     (upkeep.readings_archive_job, upkeep.READINGS_ARCHIVE_SQL),
     (upkeep.late_readings_replay, upkeep.LATE_READINGS_REPLAY_SQL),
+    (expiry.sensor_state_expiry, expiry.SENSOR_STATE_EXPIRY_SQL),
+    (windows.user_window_functions_job, windows.USER_WINDOW_FUNCTIONS_SQL),
 ]
 
 
