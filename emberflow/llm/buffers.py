@@ -64,12 +64,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES):
 class Powers:
     """Powers of the hash base and of its inverse, grown on demand."""
 
-    def __init__(self) -> None:
+    def __init__(self, least: int = SLICE_BYTES) -> None:
+        self.least = least
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) <= n:
-            size = max(n + 1, SLICE_BYTES + 2)
+            size = max(n + 1, self.least + 2)
             for name, base in (("up", _BASE), ("down", _INVERSE)):
                 table = np.full(size, base, np.uint64)
                 table[0] = 1

@@ -26,6 +26,8 @@ from emberflow.llm.frames import input_mb, map_batches, shuffle_width, unpacked
 from emberflow.session import materialize
 
 HASH_BYTES = 6  # of the anchor and of the segment, in the shuffle
+SLICE_BYTES = 1 << 19  # texts whose anchors are found at once
+PACKED_ANCHORS = 1 << 20  # anchors that a task packs at once
 
 
 @dataclass(frozen=True)
@@ -76,34 +78,46 @@ def unpack(n: int, value: bytes) -> list[np.ndarray]:
     return hashes
 
 
+def slice_anchors(docs: np.ndarray, data: np.ndarray, offsets: np.ndarray, unit: Unit, powers: Powers) -> list[np.ndarray]:
+    """Hashes of the anchors and segments of a slice of texts, and the columns of ``FIELDS``."""
+    span, first, *_ = unit.items(data, offsets, powers)
+    rows, anchor, begin, stop, key = anchors(span, first, unit.window, unit.gram)
+    segment = span.of(begin, stop + unit.window - 1)
+    # A text that repeats itself has the same segment again and again; such a run is one entry.
+    same = np.zeros(len(key), bool)
+    same[1:] = ((rows[1:] == rows[:-1]) & (segment[1:] == segment[:-1]) & (key[1:] == key[:-1])
+                & (begin[1:] == stop[:-1]) & (stop[1:] - begin[1:] == stop[:-1] - begin[:-1]))
+    heads = np.flatnonzero(~same)
+    columns = [docs[rows], begin - first[rows], None, stop - begin, anchor - begin]
+    columns = [np.diff(np.append(heads, len(key))) if c is None else c[heads] for c in columns]
+    return [key[heads], segment[heads], *(c.astype(kind) for c, (_, kind) in zip(columns, FIELDS))]
+
+
 def shuffled_anchors(texts: DataFrame, unit: Unit, buckets: int) -> DataFrame:
     """All anchors of all texts, packed by ranges of their hash: ``bucket, n, anchors``."""
 
+    def packed(columns: list[np.ndarray]) -> pa.RecordBatch:
+        key, segment, *fields = columns
+        bucket = (key >> np.uint64(48)).astype(np.int64) * buckets >> 16
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        parts = [(b, order[ends[b]:ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
+        values = [pack([key[p], segment[p]], {name: c[p] for (name, _), c in zip(FIELDS, fields)}) for _, p in parts]
+        return pa.record_batch(
+            [pa.array([b for b, _ in parts], pa.int32()), pa.array([len(p) for _, p in parts], pa.int32()),
+             pa.array(values, pa.binary())], names=["bucket", "n", "anchors"])
+
     def run(batches):
-        powers = Powers()
+        powers, held = Powers(SLICE_BYTES), []
         for batch in batches:
             docs = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, data, offsets in slices(batch.column(1)):
-                span, first, *_ = unit.items(data, offsets, powers)
-                rows, anchor, begin, stop, key = anchors(span, first, unit.window, unit.gram)
-                segment = span.of(begin, stop + unit.window - 1)
-                # A text that repeats itself has the same segment again and again; such a run is one entry.
-                same = np.zeros(len(key), bool)
-                same[1:] = ((rows[1:] == rows[:-1]) & (segment[1:] == segment[:-1]) & (key[1:] == key[:-1])
-                            & (begin[1:] == stop[:-1]) & (stop[1:] - begin[1:] == stop[:-1] - begin[:-1]))
-                heads = np.flatnonzero(~same)
-                times = np.diff(np.append(heads, len(key)))
-                fields = {"doc": docs[rows + row][heads], "begin": (begin - first[rows])[heads], "times": times,
-                          "count": (stop - begin)[heads], "at": (anchor - begin)[heads]}
-                key, segment = key[heads], segment[heads]
-                bucket = (key >> np.uint64(48)).astype(np.int64) * buckets >> 16
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                parts = [(b, order[ends[b]:ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
-                yield pa.record_batch(
-                    [pa.array([b for b, _ in parts], pa.int32()), pa.array([len(p) for _, p in parts], pa.int32()),
-                     pa.array([pack([key[p], segment[p]], {k: v[p] for k, v in fields.items()}) for _, p in parts],
-                              pa.binary())], names=["bucket", "n", "anchors"])
+            for row, data, offsets in slices(batch.column(1), SLICE_BYTES):
+                held.append(slice_anchors(docs[row:], data, offsets, unit, powers))
+                if sum(len(h[0]) for h in held) >= PACKED_ANCHORS:
+                    yield packed([np.concatenate(c) for c in zip(*held)])
+                    held = []
+        if held:
+            yield packed([np.concatenate(c) for c in zip(*held)])
 
     return map_batches(texts, "bucket int, n int, anchors binary", run).repartitionById(buckets, "bucket")
 
