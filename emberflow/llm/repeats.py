@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.llm.buffers import WHITE_SPACE, Powers, SpanHash, anchors, byte_codes, row_slices, slices, text_bytes, word_bounds
+from emberflow.llm.buffers import WHITE_SPACE, Powers, SpanHash, anchors, byte_codes, mix, row_slices, slices, text_bytes, word_bounds
 from emberflow.llm.frames import input_mb, map_batches, shuffle_width, unpacked
 from emberflow.session import materialize
 
@@ -94,11 +94,12 @@ def slice_anchors(docs: np.ndarray, data: np.ndarray, offsets: np.ndarray, unit:
 
 
 def shuffled_anchors(texts: DataFrame, unit: Unit, buckets: int) -> DataFrame:
-    """All anchors of all texts, packed by ranges of their hash: ``bucket, n, anchors``."""
+    """All anchors of all texts, packed by bucket: ``bucket, n, anchors``."""
 
     def packed(columns: list[np.ndarray]) -> pa.RecordBatch:
         key, segment, *fields = columns
-        bucket = (key >> np.uint64(48)).astype(np.int64) * buckets >> 16
+        # Anchors are the smallest grams of their windows, so their own hashes crowd at the low end.
+        bucket = (mix(key) >> np.uint64(48)).astype(np.int64) * buckets >> 16
         order = np.argsort(bucket, kind="stable")
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         parts = [(b, order[ends[b]:ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
