@@ -7,7 +7,9 @@ mostly share theirs.  Only the anchors of all documents are shuffled, with a
 hash of the segment that their windows span.  Most segments are settled by
 that hash: an equal one in an earlier document covers the segment, an anchor
 that no other document has rules it out.  The few others are compared by
-their text, by the method that the caller brings.
+their text, by the method that the caller brings.  Where very many of them
+meet, around a passage that follows different texts, each window is looked up
+by its hash instead, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from emberflow.session import materialize
 HASH_BYTES = 6  # of the anchor and of the segment, in the shuffle
 SLICE_BYTES = 1 << 19  # texts whose anchors are found at once
 PACKED_ANCHORS = 1 << 20  # anchors that a task packs at once
+LARGE_GROUP = 2000  # segments with a common half that are compared by their text
 
 
 @dataclass(frozen=True)
@@ -247,6 +250,41 @@ def compared(segments: DataFrame, unit: Unit, match: Matcher, width: int, limit:
     return map_batches(ordered, "doc_id long, begin long, end long", run)
 
 
+def segment_windows(segments: DataFrame, unit: Unit) -> DataFrame:
+    """Hashes of all windows of segments: ``doc_id, begin, times, count, at, window``."""
+
+    def run(batches):
+        powers = Powers()
+        for batch in batches:
+            for row, data, offsets in slices(batch.column(4), SLICE_BYTES):
+                span, first, *_ = unit.items(data, offsets, powers)
+                part = batch.slice(row, len(offsets) - 1)
+                count = part.column(3).to_numpy().astype(np.int64)
+                rows = np.repeat(np.arange(len(count)), count)
+                at = np.arange(len(rows)) - (np.cumsum(count) - count)[rows]
+                start = first[rows] + at
+                chosen = pa.array(rows)
+                yield pa.record_batch(
+                    [*(part.column(i).take(chosen) for i in range(4)), pa.array(at.astype(np.int32)),
+                     pa.array(span.of(start, start + unit.window).view(np.int64))],
+                    names=["doc_id", "begin", "times", "count", "at", "window"])
+
+    return map_batches(segments.select("doc_id", "begin", "times", "count", "segment"),
+                       "doc_id long, begin int, times int, count int, at int, window long", run)
+
+
+def looked_up(segments: DataFrame, unit: Unit) -> DataFrame:
+    """As :func:`compared`, by the first document of each window, however many segments share one."""
+    windows = segment_windows(segments, unit)
+    firsts = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").select("window", "first"))
+    # All windows of a segment hold its anchor, so those that are repeats make up one span.
+    return (windows.join(firsts, "window").where("first < doc_id").groupBy("doc_id", "begin", "times", "count")
+            .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+            .select("doc_id", (F.col("begin").cast("long") + F.col("low")).alias("begin"),
+                    (F.col("begin") + (F.col("times").cast("long") - 1) * F.col("count") + F.col("high") + unit.window).alias("end")))
+
+
 def repeated_spans(texts: DataFrame, packed: DataFrame, unit: Unit, match: Matcher) -> DataFrame:
     """Spans of items covered by a window that also starts in a document with a smaller doc_id.
 
@@ -260,8 +298,12 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, unit: Unit, match: Match
     known = found.where("whole").select(
         "doc_id", F.col("begin").cast("long").alias("begin"),
         (F.col("begin") + F.col("times").cast("long") * F.col("count") + (unit.window - 1)).alias("end"))
-    rest = compared(open_segments(found.where("NOT whole"), packed, unit), unit, match, width)
-    return known.union(rest).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    segments = materialize(open_segments(found.where("NOT whole"), packed, unit), "open_segments")
+    large = F.broadcast(segments.groupBy("half").count().where(F.col("count") > LARGE_GROUP).select("half"))
+    rest = compared(segments.join(large, "half", "left_anti"), unit, match, width)
+    # Most of these segments share both halves with others; their windows are needed once.
+    crowded = looked_up(segments.join(large, "half", "left_semi").drop("half").distinct(), unit)
+    return known.union(rest).union(crowded).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:

@@ -1,10 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from emberflow.llm.byte_repeats import drop_repeated_bytes
-from emberflow.llm.passages import SuffixAutomaton, drop_repeated_passages
+from emberflow.llm.byte_repeats import drop_repeated_bytes, match_bytes
+from emberflow.llm.frames import packed_texts
+from emberflow.llm.passages import SuffixAutomaton, drop_repeated_passages, match_words
+from emberflow.llm.repeats import Unit, repeated_spans
 
 
 def repeats(sequences, window):
@@ -63,6 +66,27 @@ def test_bytes_match_brute_force(docs, texts):
     assert sorted(rows) == expected
 
 
+@pytest.mark.parametrize("unit, match", [(Unit(True, 50, 14), match_words), (Unit(False, 50, 20), match_bytes)])
+def test_passage_in_very_many_texts_is_split(docs, unit, match):
+    draw = random.Random(5)
+    items = lambda n: [draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)]
+    shared = items(70)
+    rows = [items(45) + shared[:draw.choice([49, 55, 70])] + items(45) for _ in range(2500)]
+
+    def bounded(texts, ids, counts, groups, window):
+        if max(Counter(groups.tolist()).values()) > 2000:
+            raise MemoryError("one task holds the whole group")
+        return match(texts, ids, counts, groups, window)
+
+    texts = docs([(" " if unit.words else "").join(r) for r in rows]).select("doc_id", "text")
+    found = {r.doc_id: r.spans for r in repeated_spans(texts, packed_texts(texts), unit, bounded).collect()}
+    for doc, hit in enumerate(repeats([tuple(r) for r in rows], 50)):
+        own = [False] * len(hit)
+        for begin, end in found.get(doc, []):
+            own[begin:end] = [True] * (end - begin)
+        assert own == hit
+
+
 def test_empty_table_and_missing_id(docs):
     assert drop_repeated_passages(docs([])).collect() == []
     assert drop_repeated_bytes(docs([])).collect() == []
