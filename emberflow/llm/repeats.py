@@ -56,7 +56,7 @@ class Unit:
 #: truth value per window.
 Matcher = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
-FIELDS = [("doc", "<i8"), ("begin", "<i4"), ("times", "<i4"), ("count", "u1"), ("at", "u1")]
+FIELDS = [("doc", "<i8"), ("begin", "<i4"), ("times", "<i4"), ("count", "<i4"), ("at", "<i4")]
 
 
 def pack(hashes: list[np.ndarray], fields: dict[str, np.ndarray]) -> bytes:

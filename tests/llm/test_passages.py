@@ -87,6 +87,15 @@ def test_passage_in_very_many_texts_is_split(docs, unit, match):
         assert own == hit
 
 
+def test_long_windows_match_brute_force(docs):
+    draw = random.Random(3)
+    words = lambda n: [f"w{draw.randrange(1000)}" for _ in range(n)]
+    shared = words(900)
+    rows = [tuple(words(draw.randrange(400)) + shared[at:] + words(200)) for at in (0, 10, 150, 299, 301, 0)]
+    found = {r.doc_id: r.n_removed for r in drop_repeated_passages(docs([" ".join(r) for r in rows]), window=600).collect()}
+    assert found == {doc: sum(hit) for doc, hit in enumerate(repeats(rows, 600))}
+
+
 def test_empty_table_and_missing_id(docs):
     assert drop_repeated_passages(docs([])).collect() == []
     assert drop_repeated_bytes(docs([])).collect() == []
