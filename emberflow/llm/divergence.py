@@ -41,7 +41,7 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """Documents and occurrences of every term by ``lang, source``."""
+    """Documents and occurrences of every term by ``lang, source``, as far as each task has seen them."""
 
     def run(batches):
         find = re.compile(TERM).findall
@@ -73,8 +73,19 @@ def count_terms(texts: DataFrame) -> DataFrame:
                     yield from held()
         yield from held()
 
-    return (map_batches(texts, "lang string, source string, term string, docs long, n long", run)
-            .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
+    return map_batches(texts, "lang string, source string, term string, docs long, n long", run)
+
+
+def kept_terms(counted: DataFrame, min_docs: int) -> DataFrame:
+    """Terms in at least ``min_docs`` documents of a language, with ``in_lang`` and the counts of each source.
+
+    The tasks have added up their own counts, so one shuffle by term serves both sums.
+    """
+    by_source = (counted.repartition("lang", "term").groupBy("lang", "term", "source")
+                 .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
+    return (by_source.groupBy("lang", "term")
+            .agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"), F.collect_list(F.struct("source", "n")).alias("own"))
+            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -100,28 +111,30 @@ def shared_terms(terms: DataFrame) -> DataFrame:
         return (p - q) ** 2 // (p + q)
 
     def run(batches):
-        held, size = [], 0
-
-        def added():
-            for lang in sorted({lang for lang, *_ in held}):
-                pairs, values = (np.concatenate([x[i] for x in held if x[0] == lang]) for i in (1, 2))
-                order = np.argsort(pairs, kind="stable")
-                pairs, values = pairs[order], values[order]
-                first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-                yield pa.record_batch(
-                    [pa.array([lang] * len(first)), pa.array(pairs[first] >> 32), pa.array(pairs[first] & 0xFFFFFFFF),
-                     pa.array(np.add.reduceat(values, first))], names=["lang", "place", "other", "value"])
-
         for batch in batches:
-            for lang, own in zip(batch.column(0).to_pylist(), batch.column(1)):
-                place, p, absent = (own.values.field(i).to_numpy() for i in range(3))
-                value = (f(p[:, None], p) - f(p[:, None], absent) - f(absent[:, None], p) + f(absent[:, None], absent))
-                held.append((lang, (place[:, None] << 32 | place).ravel(), value.ravel()))
-                size += value.size
-                if size > SUMMED:
-                    yield from added()
-                    held, size = [], 0
-        yield from added()
+            sources = batch.column(1).flatten()
+            place, p, absent = (sources.field(i).to_numpy() for i in range(3))
+            count = np.diff(batch.column(1).offsets.to_numpy())
+            lang = batch.column(0).dictionary_encode()
+            each = np.repeat(count, count)  # partners of each source of each term, itself included
+            first = np.repeat(np.cumsum(count) - count, count)
+            code = np.repeat(lang.indices.to_numpy(), count)
+            ends = np.append(0, np.cumsum(each))
+            start = 0
+            while start < len(each):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SUMMED)) - 1)
+                own = each[start:stop]
+                a = np.repeat(np.arange(start, stop), own)
+                b = np.arange(len(a)) - np.repeat(ends[start:stop] - ends[start], own) + first[a]
+                value = f(p[a], p[b]) - f(p[a], absent[b]) - f(absent[a], p[b]) + f(absent[a], absent[b])
+                order = np.lexsort((place[b], place[a], code[a]))
+                a, b, value = a[order], b[order], value[order]
+                pairs = np.column_stack([code[a], place[a], place[b]])
+                new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(1)))
+                yield pa.record_batch(
+                    [lang.dictionary.take(pa.array(pairs[new, 0])), pa.array(pairs[new, 1]), pa.array(pairs[new, 2]),
+                     pa.array(np.add.reduceat(value, new))], names=["lang", "place", "other", "value"])
+                start = stop
 
     return (map_batches(terms, "lang string, place long, other long, value long", run)
             .groupBy("lang", "place", "other").agg(F.sum("value").alias("both")))
@@ -141,13 +154,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     than its language.  Ranks go by value, ties by item.  Equal rows count as
     often as they occur; a source without terms is compared like any other.
     """
-    counted = materialize(count_terms(distinct_texts(docs)), "source_terms")
-    kept = materialize(
-        counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("in_lang"))
-        .where(F.col("docs") >= min_docs).select("lang", "term", "in_lang"), "kept_terms")
+    kept = materialize(kept_terms(count_terms(distinct_texts(docs)), min_docs), "kept_terms")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    counted = counted.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "in_lang")
-    totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("present"))
+    counted = kept.select("lang", "term", "in_lang", F.explode("own").alias("own")).select("lang", "term", "in_lang", "own.*")
+    totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     every = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     groups = materialize(
         every.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
