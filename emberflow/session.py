@@ -58,6 +58,15 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
 
 
+def job_path(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """Where a stream job keeps its checkpoint, state and output.
+
+    Calls with the same ``run`` name share the folder, so a job that has
+    stopped goes on where it was.  Without a name each call starts afresh.
+    """
+    return work_path(spark, job, run) if run else work_path(spark, job, unique=True)
+
+
 _scratch: list[tuple[SparkSession, str]] = []
 
 

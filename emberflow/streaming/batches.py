@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this program has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All batches written to ``path`` (with ``batch_id``), or None before the first."""
     if not exists(spark, path):
@@ -47,15 +53,15 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], f"{schema}, {BATCH} long") if batches is None else batches
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, object]:
-    """The state versions below ``path`` by batch id, as folders."""
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids of the state versions below ``path``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(root):
-        return {}
-    folders = [status.getPath() for status in files.listStatus(root)]
-    return {int(f.getName().partition("=")[2]): f for f in folders if f.getName().startswith(f"{BATCH}=")}
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")]
 
 
 def state_before(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame | None:
@@ -77,9 +83,8 @@ def write_state(df: DataFrame, path: str, batch_id: int) -> None:
     own = _written.setdefault(path, [])
     own.append(batch_id)
     old = {version for version in own if version < batch_id - 1}
-    for version, folder in _versions(df.sparkSession, path).items():
-        if version in old:
-            folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    for version in old:
+        remove(df.sparkSession, f"{path}/{BATCH}={version}")
     _written[path] = [version for version in own if version not in old]
 
 

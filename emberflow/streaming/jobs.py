@@ -4,7 +4,8 @@ Every job reads its source as a stream with a fixed schema, keeps its state
 in the stream checkpoint (state store or versioned carry tables below the
 shared checkpoint folder) and resumes from it after a stop.  Each
 ``*_job(spark, folder)`` function runs the stream over everything available
-(``availableNow``), waits for it and returns the resulting table.
+(``availableNow``), waits for it and returns the resulting table.  Called
+again with the same ``run`` name, it takes only what is new since.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from emberflow.plans import lateness as late_sql
 from emberflow.plans import running as run_sql
 from emberflow.plans.ingest import PARSED_LINES_SQL, SENSOR_FILE_LOAD_SQL
 from emberflow.operators.upsert import latest_by_key
-from emberflow.operators.words import tokens
-from emberflow.session import apply_recommended_conf, work_path
+from emberflow.operators.words import tokens, word_counts
+from emberflow.session import apply_recommended_conf, job_path
 from emberflow.sinks.labelled import read_label
 from emberflow.sources import kafka
 from emberflow.sources.lines import with_parse
 from emberflow.sources.tables import stream_table
 from emberflow.streaming import running
-from emberflow.streaming.batches import BATCH, latest_rows, read_output, state_before, write_batch, write_state
+from emberflow.streaming.batches import BATCH, read_output, state_before, write_batch, write_state
+from emberflow.streaming.keyed import KeyedTable
 
 
 # ---------------------------------------------------------------- sources
@@ -44,57 +46,58 @@ def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 # ---------------------------------------------------------------- running
 
-def _run_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
+def _run_batches(stream: DataFrame, fn, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-             .outputMode(output_mode).trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _running_job(spark: SparkSession, rows: DataFrame, name: str, rule: running.Rule) -> DataFrame:
-    out = work_path(spark, name, unique=True)
+def _running_job(spark: SparkSession, rows: DataFrame, name: str, rule: running.Rule, run: str | None) -> DataFrame:
+    out = job_path(spark, name, run)
     running.run(rows, rule, f"{out}/table", f"{out}/state", f"{out}/checkpoint")
     return read_output(spark, f"{out}/table", rule.schema).drop(BATCH)
 
 
-def _line_job(spark: SparkSession, folder: str, name: str, rule: running.Rule) -> DataFrame:
+def _line_job(spark: SparkSession, folder: str, name: str, rule: running.Rule, run: str | None) -> DataFrame:
     apply_recommended_conf(spark)
-    return _running_job(spark, line_readings(lines_stream(spark, folder)), name, rule)
+    return _running_job(spark, line_readings(lines_stream(spark, folder)), name, rule, run)
 
 
-def rolling_hottest_job(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_hottest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """For every incoming reading, the whole hottest reading of its sensor so far."""
-    return _line_job(spark, folder, "rolling_hottest", running.hottest())
+    return _line_job(spark, folder, "rolling_hottest", running.hottest(), run)
 
 
-def rolling_max_job(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_max_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """For every incoming reading, its timestamp with its sensor's highest temperature so far."""
-    return _line_job(spark, folder, "rolling_max", running.highest())
+    return _line_job(spark, folder, "rolling_max", running.highest(), run)
 
 
-def jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+def jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0, run: str | None = None) -> DataFrame:
     """Alert when a sensor's temperature changes by more than ``threshold`` between readings."""
-    return _line_job(spark, folder, "jump_alert", running.jump_alerts(threshold))
+    return _line_job(spark, folder, "jump_alert", running.jump_alerts(threshold), run)
 
 
-def count_window_avg_job(spark: SparkSession, folder: str, size: int = 2) -> DataFrame:
+def count_window_avg_job(spark: SparkSession, folder: str, size: int = 2, run: str | None = None) -> DataFrame:
     """Average each sensor's readings in consecutive groups of ``size`` as they arrive."""
-    return _line_job(spark, folder, "count_window_avg", running.pair_averages(size))
+    return _line_job(spark, folder, "count_window_avg", running.pair_averages(size), run)
 
 
-def keyed_state_job(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+def keyed_state_job(spark: SparkSession, folder: str, limit: int = 10, run: str | None = None) -> DataFrame:
     """Per sensor: running count, recent entries and a one-entry map for every reading."""
-    return _line_job(spark, folder, "keyed_state", running.keyed_state(limit))
+    return _line_job(spark, folder, "keyed_state", running.keyed_state(limit), run)
 
 
-def global_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def global_count_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Number all incoming readings across all sensors, surviving restarts."""
-    return _line_job(spark, folder, "global_count", running.numbered())
+    return _line_job(spark, folder, "global_count", running.numbered(), run)
 
 
-def word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_stream_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running word count: for every token, its word's total so far."""
     apply_recommended_conf(spark)
-    return _running_job(spark, tokens(stream_table(spark, folder, "feed_text")), "word_count_stream", running.word_totals())
+    return _running_job(spark, tokens(stream_table(spark, folder, "feed_text")), "word_count_stream",
+                        running.word_totals(), run)
 
 
 def topic_jump_alerts(records: DataFrame, out: str, checkpoint: str, threshold: float = 10.0,
@@ -110,10 +113,10 @@ def topic_jump_alerts(records: DataFrame, out: str, checkpoint: str, threshold:
     land_topic(records, f"{out}/landed", checkpoint, topic, alert)
 
 
-def kafka_jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+def kafka_jump_alert_job(spark: SparkSession, folder: str, threshold: float = 10.0, run: str | None = None) -> DataFrame:
     """Jump alerts consumed straight from the readings topic, in offset order per sensor."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "kafka_jump_alert", unique=True)
+    out = job_path(spark, "kafka_jump_alert", run)
     topic_jump_alerts(stream_table(spark, folder, "sensor_messages"), out, f"{out}/checkpoint", threshold)
     return read_output(spark, f"{out}/alerts", running.jump_alerts(threshold, ("partition", "id"), "offset").schema).drop(BATCH)
 
@@ -171,10 +174,10 @@ def land_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     _run_batches(lines, batch, checkpoint)
 
 
-def sensor_line_stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def sensor_line_stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, run: str | None = None) -> DataFrame:
     """Continuous ingest of landing files: same readings and quarantine as the batch load."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "line_landing", unique=True)
+    out = job_path(spark, "line_landing", run)
     land_lines(lines_stream(spark, folder, max_files_per_trigger), f"{out}/table", f"{out}/checkpoint")
     return (read_label(spark, f"{out}/table", "readings", "output",
                        "line_id long, id string, timestamp long, temperature double")
@@ -221,33 +224,39 @@ def relay_topic(records: DataFrame, ledger: str, checkpoint: str, write: Callabl
     land_topic(records, ledger, checkpoint, topic, publish)
 
 
-def kafka_topic_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_topic_relay_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The records relayed from the readings topic, with the batch that wrote each."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "topic_relay", unique=True)
+    out = job_path(spark, "topic_relay", run)
     relay_topic(stream_table(spark, folder, "sensor_messages"), f"{out}/ledger", f"{out}/checkpoint")
     return read_output(spark, f"{out}/ledger", LANDED_RECORDS).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.encode("value", "UTF-8").alias("value"), BATCH)
 
 
-def kafka_topic_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_topic_landing_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Consume the readings topic and land each record once, as decoded text."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "topic_landing", unique=True)
+    out = job_path(spark, "topic_landing", run)
     land_topic(stream_table(spark, folder, "sensor_messages"), f"{out}/table", f"{out}/checkpoint")
     return read_output(spark, f"{out}/table", LANDED_RECORDS).select("partition", "offset", "timestamp", "value")
 
 
-def upsert_latest_stream(readings: DataFrame, out: str, checkpoint: str) -> None:
-    """After every batch, merge each sensor's latest reading (highest seq) into a keyed table.
+LATEST_READINGS = "id string, seq long, timestamp long, temperature double, arrival_time timestamp"
 
-    Each batch appends its per-key latest rows as one change set; the table
-    is the highest-seq row per key over all change sets, so replays and
-    batch cuts leave the same table.
-    """
+
+def latest_reading_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table kept by :func:`upsert_latest_stream`."""
+    return KeyedTable(spark, path, LATEST_READINGS, ("id",))
+
+
+def upsert_latest_stream(readings: DataFrame, out: str, checkpoint: str) -> None:
+    """After every batch, merge each sensor's latest reading (highest seq) into a keyed table."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(latest_by_key(df, ("id",), "seq"), out, batch_id)
+        latest = latest_by_key(df, ("id",), "seq").persist()
+        latest_reading_table(df.sparkSession, out).update(
+            latest, batch_id, lambda rows: latest_by_key(rows.unionByName(latest), ("id",), "seq"))
+        latest.unpersist()
 
     _run_batches(readings, batch, checkpoint)
 
@@ -272,42 +281,38 @@ def upsert_topic_to_sql(records: DataFrame, url: str, table: str, properties: di
     _run_batches(records, batch, checkpoint)
 
 
-LATEST_READINGS = "id string, seq long, timestamp long, temperature double, arrival_time timestamp"
-
-
-def keyed_table(spark: SparkSession, path: str, keys: list[str], order: str, schema: str = LATEST_READINGS) -> DataFrame:
-    """Current state of a table kept by change sets: the highest-``order`` row per key."""
-    return latest_rows(read_output(spark, path, schema).drop(BATCH), keys, order)
-
-
-def latest_reading_table_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+def latest_reading_table_upsert_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """A table of the latest landed reading per sensor, merged after every stream batch."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "latest_reading_table", unique=True)
+    out = job_path(spark, "latest_reading_table", run)
     stream = stream_table(spark, folder, "sensor_readings")
     complete = stream.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
     upsert_latest_stream(complete, f"{out}/table", f"{out}/checkpoint")
-    return keyed_table(spark, f"{out}/table", ["id"], "seq").select(
-        "id", "seq", "timestamp", "temperature", "arrival_time")
+    return latest_reading_table(spark, f"{out}/table").read()
 
 
-def word_totals(text: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep per-word totals: a streaming count in update mode, changed totals upserted per batch."""
-    words = tokens(text).select("word")
-    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_total_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table kept by :func:`word_totals`."""
+    return KeyedTable(spark, path, "word string, count long", ("word",))
+
 
+def word_totals(text: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep a table of totals per word, to which every batch adds its counts."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
+        counts = word_counts(df).persist()
+        word_total_table(df.sparkSession, out).update(
+            counts, batch_id, lambda rows: rows.union(counts).groupBy("word").agg(F.sum("count").alias("count")))
+        counts.unpersist()
 
-    _run_batches(totals, batch, checkpoint, output_mode="update")
+    _run_batches(text, batch, checkpoint)
 
 
-def word_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+def word_totals_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Current per-word totals, updated from the text stream after every batch."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "word_totals", unique=True)
+    out = job_path(spark, "word_totals", run)
     word_totals(stream_table(spark, folder, "feed_text"), f"{out}/table", f"{out}/checkpoint")
-    return latest_rows(read_output(spark, f"{out}/table", "word string, count long"), ["word"]).select("word", "count")
+    return word_total_table(spark, f"{out}/table").read()
 
 
 WINDOW_SUMS = "id string, window_start timestamp, window_end timestamp, readings long, total double"
@@ -335,10 +340,10 @@ def window_averages(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("avg_temperature")))
 
 
-def processing_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
+def processing_window_avg_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Mean temperature per sensor per five-second window of landing time, from the line stream."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "processing_window_avg", unique=True)
+    out = job_path(spark, "processing_window_avg", run)
     lines = lines_stream(spark, folder)
     parsed = with_parse(lines).where(F.col("reason").isNull()).select("id", "temperature", "landed_at")
     processing_window_avg(parsed, f"{out}/table", f"{out}/checkpoint")

@@ -197,9 +197,7 @@ def test_word_streams_across_cuts(spark, sf001):
     from emberflow.operators.words import tokens, word_counts
     parts = _split_files(sf001, "feed_text", "line_id", 5)
     out = _twice(spark, parts, "feed_text", lambda s, o, c: jobs.word_totals(s, o, c))
-    from emberflow.streaming.batches import latest_rows, read_batches
-    totals = latest_rows(read_batches(spark, out), ["word"]).select("word", "count")
-    _same(totals, word_counts(read_table(spark, sf001, "feed_text")))
+    _same(jobs.word_total_table(spark, out).read(), word_counts(read_table(spark, sf001, "feed_text")))
 
     out = _twice(spark, parts, "feed_text", _rule_run(rules.word_totals(), tokens))
     want = running.running_word_count(tokens(read_table(spark, sf001, "feed_text")))
@@ -214,7 +212,7 @@ def test_latest_table_across_cuts(spark, sf001):
         complete = s.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
         jobs.upsert_latest_stream(complete, o, c)
     out = _twice(spark, parts, "sensor_readings", build)
-    got = jobs.keyed_table(spark, out, ["id"], "seq").select("id", "seq", "timestamp", "temperature", "arrival_time")
+    got = jobs.latest_reading_table(spark, out).read()
     _same(got, upserts.latest_reading_by_sensor(spark, sf001))
 
 
@@ -257,3 +255,19 @@ def test_keyed_stream_rejects_out_of_order_rows(spark, tmp_path):
     with pytest.raises(Exception, match="arrived after seq"):
         rules.run(jobs.line_readings(stream), rules.hottest(), str(tmp_path / "out"), str(tmp_path / "state"),
                   str(tmp_path / "ckpt"))
+
+
+def test_named_runs_go_on_where_they_stopped(spark, sf001, tmp_path):
+    """Registered jobs called twice with one run name, over a folder that has grown in between."""
+    from emberflow.operators.words import word_counts
+    tables = {"sensor_readings": "seq", "sensor_lines": "line_id", "feed_text": "line_id"}
+    parts = {name: _split_files(sf001, name, order, 3) for name, order in tables.items()}
+    jobs_run = (jobs.latest_reading_table_upsert_stream, jobs.word_totals_stream, jobs.global_count_job)
+    for upto in (2, 3):
+        for name in tables:
+            _land(str(tmp_path / f"{name}.parquet"), parts[name][:upto])
+        latest, totals, numbered = (job(spark, str(tmp_path), run=tmp_path.name) for job in jobs_run)
+    _same(totals, word_counts(read_table(spark, sf001, "feed_text")))
+    _same(numbered, running.number_by_key(_valid(spark, sf001).select("seq", "id"), (), "n"))
+    from emberflow.plans import upserts
+    _same(latest, upserts.latest_reading_by_sensor(spark, sf001))
