@@ -101,13 +101,14 @@ def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucke
 
     bucketing = plan_buckets(df, order, rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
     part = [*keys, _SEGMENT]
-    tagged = df.withColumn(_SEGMENT, bucketing.expr(order))
+    tagged = bucketing.tag(df, order, _SEGMENT)
     key_fields = [tagged.schema[c] for c in part]
     ends_schema = T.StructType([*key_fields, T.StructField("_state", T.BinaryType())])
 
     def end_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, out = None, None, []
+        current, state = None, None
         for batch in batches:
+            out = []
             for row in batch.to_dict("records"):
                 k = tuple(row[c] for c in part)
                 if k != current:
@@ -115,9 +116,9 @@ def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucke
                         out.append((*current, pickle.dumps(state)))
                     current, state = k, init()
                 state, _ = step(state, row)
+            yield pd.DataFrame(out, columns=[*part, "_state"])
         if current is not None:
-            out.append((*current, pickle.dumps(state)))
-        yield pd.DataFrame(out, columns=[*part, "_state"])
+            yield pd.DataFrame([(*current, pickle.dumps(state))], columns=[*part, "_state"])
 
     ends = (tagged.repartition(*[F.col(c) for c in part]).sortWithinPartitions(*part, order)
             .mapInPandas(end_states, ends_schema))
@@ -127,8 +128,9 @@ def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucke
     def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Summaries sorted by (keys, segment): the carry into a segment is the
         # combined end state of the key's earlier segments.
-        current, acc, out = None, None, []
+        current, acc = None, None
         for batch in batches:
+            out = []
             for row in batch.to_dict("records"):
                 k = tuple(row[c] for c in keys)
                 if k != current:
@@ -137,7 +139,7 @@ def _segmented_fold(df, keys, order, init, step, schema, combine, rows_per_bucke
                     out.append((*k, row[_SEGMENT], pickle.dumps(acc)))
                 end = pickle.loads(row["_state"])
                 acc = end if acc is None else combine(acc, end)
-        yield pd.DataFrame(out, columns=[*part, _CARRY])
+            yield pd.DataFrame(out, columns=[*part, _CARRY])
 
     carry = (ends.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*part)
              .mapInPandas(carries, carry_schema))

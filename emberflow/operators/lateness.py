@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from emberflow.functions.order import hottest_struct
 from emberflow.operators.running import watermark_before
 from emberflow.operators.scan import (
-    DEFAULT_ROWS_PER_BUCKET, Bucketing, RunningMax, RunningMin, buckets_for_range, global_min_buckets,
-    keyed_scan, plan_buckets)
-from emberflow.operators.windows import with_event_window
+    DEFAULT_ROWS_PER_BUCKET, Bucketing, RunningMax, RunningMin, global_min_buckets, keyed_scan, plan_buckets)
+from emberflow.operators.windows import clamped_add, with_event_window
 from emberflow.session import materialize
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
@@ -39,7 +38,7 @@ def classify(df: DataFrame, size: int = 10, bound: int = 2, lateness: int = 60,
     windowed = with_event_window(traced, size, offset)
     wm, end = F.col("watermark_before"), F.col("window_end")
     kind = (F.when(wm.isNull() | (wm < end), F.lit(ON_TIME))
-             .when(wm < end + F.lit(lateness), F.lit(REFIRE))
+             .when(wm < clamped_add(end, lateness), F.lit(REFIRE))
              .otherwise(F.lit(LATE)))
     return windowed.withColumn("kind", kind)
 
@@ -54,18 +53,12 @@ def first_seq_reaching(df: DataFrame, thresholds: DataFrame,
     (descending time, rows before thresholds on ties), so neither side is
     expanded or collected.  Returns ``threshold, first_seq`` (null if never).
     """
-    span = df.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        bucketing = Bucketing()
-    else:
-        # At most one row per distinct second plus one per threshold.
-        lo, hi = ~int(span["hi"]), ~int(span["lo"])
-        bucketing = buckets_for_range(lo, hi, int(span["hi"]) - int(span["lo"]) + 1, rows_per_bucket,
-                                      global_min_buckets(df))
+    backwards = df.select(F.bitwise_not("timestamp").alias("_o"))
+    bucketing = plan_buckets(backwards, "_o", rows_per_bucket, global_min_buckets(df))
     points = (df.groupBy("timestamp").agg(F.min("seq").alias("_min_seq"))
                 .select(F.bitwise_not("timestamp").alias("_o"), F.lit(0).alias("_ask"), "_min_seq",
                         F.lit(None).cast("long").alias("threshold")))
-    asks = (thresholds.select("threshold").distinct()
+    asks = (thresholds.select("threshold").where(F.col("threshold").isNotNull()).distinct()
             .select(F.bitwise_not("threshold").alias("_o"), F.lit(1).alias("_ask"),
                     F.lit(None).cast("long").alias("_min_seq"), "threshold"))
     merged = points.unionByName(asks)
@@ -95,7 +88,7 @@ def window_results(df: DataFrame, size: int = 10, bound: int = 2, lateness: int
     on_time = rows.where(F.col("kind") == ON_TIME)
     fired = (on_time.groupBy(*group)
              .agg(F.max(hottest_struct(payload)).alias("_b"))
-             .withColumn("threshold", F.col("window_end") + F.lit(bound)))
+             .withColumn("threshold", F.try_add("window_end", F.lit(bound))))
     emitted = first_seq_reaching(df, fired.select("threshold"), rows_per_bucket)
     on_time_out = (fired.join(emitted, "threshold", "left")
                    .select(F.lit(ON_TIME).alias("kind"), *group,

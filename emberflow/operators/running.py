@@ -16,6 +16,7 @@ from emberflow.functions.order import hottest_struct
 from emberflow.operators.scan import (
     DEFAULT_ROWS_PER_BUCKET, Bucketing, Previous, RecentList, RowNumber, RunningMax,
     keyed_scan)
+from emberflow.operators.windows import LEAST, clamped_add
 
 
 def hottest_so_far(df: DataFrame, keys: tuple[str, ...] = ("id",), ties: str = "first",
@@ -126,7 +127,7 @@ def watermark_before(df: DataFrame, bound: int = 2, time_col: str = "timestamp",
     """
     scanned = keyed_scan(df, [], [RunningMax("_wm", F.col(time_col), exclusive=True)],
                          bucketing=bucketing, rows_per_bucket=rows_per_bucket)
-    return scanned.withColumn("watermark_before", (F.col("_wm") - F.lit(bound)).cast("long")).drop("_wm")
+    return scanned.withColumn("watermark_before", clamped_add("_wm", -bound, LEAST)).drop("_wm")
 
 
 def keyed_state_table(df: DataFrame, keys: tuple[str, ...] = ("id",), limit: int = 10,

@@ -15,9 +15,9 @@ two passes that Spark distributes freely:
    before it; it is joined back on ``(key, bucket)`` and combined.
 
 Each supported aggregate is associative, so the result equals the plain
-window's result for any bucketing.  Bucket width comes from one small
-aggregate over the order column (min, max, count) and a target number of
-rows per bucket; the summary table is bounded by the number of rows and by
+window's result for any bucketing.  The ranges end at quantiles of the order
+column, so each holds about as many rows as the others even if a few values
+lie far out.  The summary table is bounded by the number of rows and by
 keys x buckets, and AQE decides at run time whether it is small enough to
 broadcast.
 """
@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,28 +40,21 @@ MIN_ROWS_PER_BUCKET = 20_000
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Equal-width ranges of the order column: bucket = (v - origin) // width."""
+    """Ranges of the order column, each from one of ``bounds`` up to the next."""
 
-    origin: int = 0
-    width: int = 1 << 62
+    bounds: tuple[float, ...] = ()
 
-    def expr(self, order: str) -> Column:
-        # Dividing before subtracting keeps any long order value in range.
-        width = min(self.width, (1 << 63) - 1)
-        return F.expr(f"`{order}` div CAST({width} AS BIGINT) - CAST({self.origin} AS BIGINT) div CAST({width} AS BIGINT)")
+    def tag(self, df: DataFrame, order: str, name: str = BUCKET) -> DataFrame:
+        """Add each row's range as ``name``; found by a binary search in the JVM.
 
-
-def buckets_for_range(lo: int, hi: int, rows: int,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Bucketing:
-    """Bucketing of ``[lo, hi]`` into about ``rows / rows_per_bucket`` ranges.
-
-    ``min_buckets`` raises the count for scans that need the parallelism,
-    but never below ``MIN_ROWS_PER_BUCKET`` rows per bucket.
-    """
-    buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)),
-                  min(min_buckets, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return Bucketing(origin=lo, width=width)
+        Long values are compared as doubles.  Some then fall together, but
+        never change places, and only the order of the ranges matters.
+        """
+        if not self.bounds:
+            # Not a constant, which Spark would leave out of the windows' keys and shuffle again.
+            return df.withColumn(name, F.expr(f"CAST(`{order}` div {(1 << 63) - 1} AS INT)"))
+        tagged = Bucketizer(splits=[-math.inf, *self.bounds, math.inf], inputCol=order, outputCol=name).transform(df)
+        return tagged.withColumn(name, F.col(name).cast("int"))
 
 
 def global_min_buckets(df: DataFrame) -> int:
@@ -70,16 +64,20 @@ def global_min_buckets(df: DataFrame) -> int:
 
 def plan_buckets(df: DataFrame, order: str = "seq",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1) -> Bucketing:
-    """Choose bucket ranges so each holds about ``rows_per_bucket`` rows.
+    """Choose ranges of ``order`` so that each holds about ``rows_per_bucket`` rows.
 
-    Runs one aggregate over the order column only; the driver receives three
-    numbers.
+    ``min_buckets`` raises the count for scans that need the parallelism, but
+    never below ``MIN_ROWS_PER_BUCKET`` rows each.  Counts the rows and, if
+    one range isn't enough, reads the order column once more for its
+    quantiles; the driver receives one number per range.
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                 F.count(order).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    rows = df.agg(F.count(order)).first()[0]
+    buckets = max(math.ceil(rows / max(1, rows_per_bucket)), min(min_buckets, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
+    if buckets < 2:
         return Bucketing()
-    return buckets_for_range(int(row["lo"]), int(row["hi"]), int(row["n"]), rows_per_bucket, min_buckets)
+    shares = [i / buckets for i in range(1, buckets)]
+    found = df.agg(F.percentile_approx(order, shares, 100 * buckets)).first()[0]
+    return Bucketing(tuple(sorted({float(value) for value in found})))
 
 
 class ScanAgg:
@@ -263,8 +261,13 @@ class RecentList(ScanAgg):
     def local(self, w, rn, cnt):
         return F.collect_list(self.col).over(w.rowsBetween(-self.n, -1))
 
+    def summary_of_last(self, back: str) -> Column:
+        """The bucket's last n values, from rows numbered backwards."""
+        values = F.sort_array(F.collect_list(F.when(F.col(back) <= self.n, F.struct((-F.col(back)).alias("at"), self.col.alias("value")))))
+        return F.transform(values, lambda v: v["value"])
+
     def summary(self):
-        # The bucket's last n values: the last row's history plus its own value.
+        # The same from the window's result: the last row's history plus its own value.
         values = F.concat(F.col(f"_l_{self.name}"), F.array(self.col))
         return F.slice(values, F.greatest(F.size(values) - F.lit(self.n) + 1, F.lit(1)), self.n)
 
@@ -299,7 +302,7 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
     # the window has put them.
     nullable = {f"_key_{k}": k for k in keys}
     part = [*nullable, "_nulls", BUCKET] if keys else [BUCKET]
-    tagged = df.withColumn(BUCKET, bucketing.expr(order))
+    tagged = bucketing.tag(df, order)
     if keys:
         tagged = tagged.withColumns({
             **{name: F.coalesce(k, F.lit("" if dict(df.dtypes)[k] == "string" else 0).cast(df.schema[k].dataType))
@@ -316,11 +319,17 @@ def keyed_scan(df: DataFrame, keys: list[str], specs: list[ScanAgg],
             local = local.withColumn(name, col)
 
     # One row per (key, bucket) with the bucket's totals: a grouped aggregate
-    # over the raw rows where every spec has one (combined map-side), else
-    # the bucket's last row after the window.
+    # over the raw rows where every spec has one (combined map-side), or over
+    # the last rows of each bucket, all others being left out before the
+    # shuffle; else the bucket's last row after the window.
     aggs = [s.summary_agg() for s in specs]
     if all(a is not None for a in aggs):
         summary = tagged.groupBy(*part).agg(*[a.alias(f"_s_{s.name}") for a, s in zip(aggs, specs)])
+    elif all(isinstance(s, RecentList) for s in specs):
+        last = Window.partitionBy(*part).orderBy(F.desc(order), *[F.desc(t) for t in tiebreak])
+        summary = (tagged.withColumn("_back", F.row_number().over(last))
+                   .where(F.col("_back") <= max(s.n for s in specs))
+                   .groupBy(*part).agg(*[s.summary_of_last("_back").alias(f"_s_{s.name}") for s in specs]))
     else:
         summary = (local.where(F.col("_rn") == F.col("_cnt"))
                    .select(*part, *[s.summary().alias(f"_s_{s.name}") for s in specs]))

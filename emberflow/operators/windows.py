@@ -15,17 +15,41 @@ from pyspark.sql import functions as F
 from emberflow.functions.order import hottest_struct
 
 
+LEAST, MOST = -(1 << 63), (1 << 63) - 1
+
+
+def clamped_add(value: Column | str, more: Column | int, end: int = MOST) -> Column:
+    """Sum of two longs, or ``end`` if it lies beyond the range of a long; null stays null."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.try_add(value, more if isinstance(more, Column) else F.lit(more).cast("long")),
+                      F.when(value.isNotNull(), F.lit(end)))
+
+
+def clamped_difference(value: Column | str, less: Column | str) -> Column:
+    """Difference of two longs, or the end of a long's range that it lies beyond; null stays null."""
+    value, less = (F.col(c) if isinstance(c, str) else c for c in (value, less))
+    return F.coalesce(F.try_subtract(value, less), F.when(value > less, F.lit(MOST)).when(value < less, F.lit(LEAST)))
+
+
+def _into_window(ts: Column, size: int, offset: int) -> Column:
+    """Seconds from the start of the window that holds ``ts``."""
+    return F.pmod(F.pmod(ts, F.lit(size)) - offset % size, F.lit(size))
+
+
 def event_window_start(ts: Column | str, size: int, offset: int = 0) -> Column:
-    """Start of the ``size``-second window holding ``ts``: the largest ``k*size + offset`` <= ts."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return (c - F.pmod(c - F.lit(offset), F.lit(size))).cast("long")
+    """Start of the ``size``-second window holding ``ts``: the largest ``k*size + offset`` <= ts.
+
+    The first and last window that a long can name are cut off where its range ends.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return clamped_add(ts, -_into_window(ts, size, offset), LEAST)
 
 
 def with_event_window(df: DataFrame, size: int, offset: int = 0,
                       time_col: str = "timestamp") -> DataFrame:
-    start = event_window_start(time_col, size, offset)
-    return (df.withColumn("window_start", start)
-              .withColumn("window_end", (F.col("window_start") + F.lit(size)).cast("long")))
+    ts = F.col(time_col)
+    return (df.withColumn("window_start", event_window_start(ts, size, offset))
+              .withColumn("window_end", clamped_add(ts, size - _into_window(ts, size, offset))))
 
 
 def with_processing_window(df: DataFrame, duration: str = "5 seconds",

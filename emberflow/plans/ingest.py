@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import java_split, utf16_length
+from emberflow.operators.windows import clamped_difference
 from emberflow.session import work_path
 from emberflow.sinks.labelled import read_label, write_labelled
 from emberflow.sources import kafka
@@ -244,7 +245,7 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = with_parse(read_table(spark, folder, "sensor_lines"))
     valid = F.col("reason").isNull()
-    lag = F.unix_seconds(F.col("landed_at")) - F.col("timestamp")
+    lag = clamped_difference(F.unix_seconds("landed_at"), "timestamp")
     return parsed.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberflow.operators import lateness
 from emberflow.operators.running import watermark_before
+from emberflow.operators.windows import clamped_difference
 from emberflow.session import work_path
 from emberflow.sinks.labelled import write_labelled
 from emberflow.sources.tables import complete_readings, readings
@@ -78,7 +79,7 @@ def late_readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("kind") == lateness.ON_TIME, 1)).alias("on_time"),
         F.count(F.when(F.col("kind") == lateness.REFIRE, 1)).alias("refire"),
         F.count(F.when(F.col("kind") == lateness.LATE, 1)).alias("late"),
-        F.max(F.col("watermark_before") - F.col("timestamp")).alias("max_behind"))
+        F.max(clamped_difference("watermark_before", "timestamp")).alias("max_behind"))
 
 
 LATE_READINGS_BY_SENSOR_TEMPLATE = f"""

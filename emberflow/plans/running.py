@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators import running
+from emberflow.operators.windows import event_window_start
 from emberflow.sources.tables import complete_readings, readings
 
 _MEASURED = ["seq", "id", "timestamp", "temperature"]
@@ -109,7 +110,7 @@ def jump_alert_counts_by_sensor_hour(spark: SparkSession, folder: str) -> DataFr
     """Jump alerts per sensor per event-time hour: count, rises and largest jump."""
     alerts = jump_alerts(spark, folder)
     return (alerts
-            .withColumn("hour_start", (F.col("timestamp") - F.pmod("timestamp", F.lit(3600))).cast("long"))
+            .withColumn("hour_start", event_window_start("timestamp", 3600))
             .groupBy("id", "hour_start")
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count(F.when(F.col("current") > F.col("previous"), 1)).alias("rises"),

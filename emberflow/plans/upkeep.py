@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberflow.functions.order import hottest_struct
 from emberflow.operators import lateness
+from emberflow.operators.windows import event_window_start
 from emberflow.plans.ingest import PARSED_LINES_SQL
 from emberflow.plans.lateness import LATENESS_CLASSIFICATION_SQL
 from emberflow.session import materialize, work_path
@@ -66,7 +67,7 @@ def archive_readings(rows: DataFrame, path: str) -> DataFrame:
     new readings keep their files and archiving the same rows again adds none.
     """
     spark = rows.sparkSession
-    hour = F.col("timestamp") - F.pmod("timestamp", F.lit(HOUR))
+    hour = event_window_start("timestamp", HOUR)
     new = rows.dropDuplicates(["seq"]).withColumn("event_hour", hour)
     schema = new.schema
     if exists(spark, path):

@@ -87,11 +87,3 @@ def write_state(df: DataFrame, path: str, batch_id: int) -> None:
         remove(df.sparkSession, f"{path}/{BATCH}={version}")
     _written[path] = [version for version in own if version not in old]
 
-
-def latest_rows(changes: DataFrame, keys: list[str], order: str = BATCH) -> DataFrame:
-    """Current table from a change log: per key, the row with the highest ``order``."""
-    cols = [c for c in changes.columns if c not in keys and c != order]
-    best = F.max(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols])).alias("_r")
-    kept = cols if order == BATCH else [order, *cols]
-    return changes.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_r.{c}" if c != order else "_r._order").alias(c) for c in kept])

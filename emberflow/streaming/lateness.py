@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from emberflow.functions.order import hottest_struct
 from emberflow.operators.lateness import LATE, ON_TIME, REFIRE, first_seq_reaching
 from emberflow.operators.scan import RunningMax, global_min_buckets, keyed_scan, plan_buckets
-from emberflow.operators.windows import with_event_window
-from emberflow.session import apply_recommended_conf, work_path
+from emberflow.operators.windows import LEAST, clamped_add, with_event_window
+from emberflow.session import apply_recommended_conf, job_path
 from emberflow.streaming.batches import read_output, state_before, write_batch, write_state
 
 PAYLOAD = ["seq", "timestamp", "temperature"]
@@ -75,16 +75,16 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
         write_state(windows, f"{state}/windows", batch_id)
         return
     top = hi if base is None else max(hi, base)
-    wm_after = top - bound
+    wm_after = max(top - bound, LEAST)
 
     bucketing = plan_buckets(rows, min_buckets=global_min_buckets(rows))
     scanned = keyed_scan(rows, [], [RunningMax("_prior", F.col("timestamp"), exclusive=True)],
                          bucketing=bucketing)
     prior = F.greatest(F.col("_prior"), F.lit(base).cast("long")) if base is not None else F.col("_prior")
-    traced = with_event_window(scanned.withColumn("_wm", (prior - F.lit(bound)).cast("long")), size)
+    traced = with_event_window(scanned.withColumn("_wm", clamped_add(prior, -bound, LEAST)), size)
     wm, end = F.col("_wm"), F.col("window_end")
     kind = (F.when(wm.isNull() | (wm < end), F.lit(ON_TIME))
-             .when(wm < end + F.lit(lateness), F.lit(REFIRE)).otherwise(F.lit(LATE)))
+             .when(wm < clamped_add(end, lateness), F.lit(REFIRE)).otherwise(F.lit(LATE)))
     classified = traced.withColumn("kind", kind).drop("_prior", "_wm")
     best_row = hottest_struct(PAYLOAD)
 
@@ -113,9 +113,9 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
     firing = (merged.where(~F.col("fired") & F.col("on_best").isNotNull()
                            & (F.col("window_end") <= F.lit(wm_after)))
               .select(*GROUP, F.col("on_best").alias("best")))
-    thresholds = firing.select((F.col("window_end") + F.lit(bound)).alias("threshold"))
+    thresholds = firing.select(F.try_add("window_end", F.lit(bound)).alias("threshold"))
     first = first_seq_reaching(rows, thresholds)
-    fired_out = _results(firing.join(first, firing["window_end"] + F.lit(bound) == first["threshold"], "left"),
+    fired_out = _results(firing.join(first, F.try_add(firing["window_end"], F.lit(bound)) == first["threshold"], "left"),
                          ON_TIME, "first_seq")
 
     late_out = (classified.where(F.col("kind") == LATE)
@@ -126,7 +126,7 @@ def _process(rows: DataFrame, batch_id: int, out: str, state: str, size: int, bo
     write_batch(labelled, out, batch_id, partition_by=("output",))
 
     remaining = (merged.withColumn("fired", F.col("fired") | (F.col("window_end") <= F.lit(wm_after)))
-                 .where(F.col("window_end") + F.lit(lateness) > F.lit(wm_after)))
+                 .where(clamped_add("window_end", lateness) > F.lit(wm_after)))
     write_state(remaining, f"{state}/windows", batch_id)
     write_state(spark.createDataFrame([(top,)], CLOCK_STATE), f"{state}/clock", batch_id)
 
@@ -151,11 +151,11 @@ def flush_open_windows(spark: SparkSession, state: str) -> DataFrame:
         "emitted_after", F.lit(None).cast("long")).select(*OUTPUT_COLUMNS)
 
 
-def event_window_lateness_job(spark: SparkSession, folder: str) -> DataFrame:
+def event_window_lateness_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Hottest reading per sensor per 10 s event window with 1 min lateness and a late output."""
     from emberflow.streaming.jobs import line_readings, lines_stream
     apply_recommended_conf(spark)
-    run = work_path(spark, "event_window_lateness", unique=True)
-    run_lateness(line_readings(lines_stream(spark, folder)), f"{run}/out", f"{run}/state", f"{run}/checkpoint")
-    emitted = read_output(spark, f"{run}/out", RESULTS).select(*OUTPUT_COLUMNS)
-    return emitted.unionByName(flush_open_windows(spark, f"{run}/state"))
+    path = job_path(spark, "event_window_lateness", run)
+    run_lateness(line_readings(lines_stream(spark, folder)), f"{path}/out", f"{path}/state", f"{path}/checkpoint")
+    emitted = read_output(spark, f"{path}/out", RESULTS).select(*OUTPUT_COLUMNS)
+    return emitted.unionByName(flush_open_windows(spark, f"{path}/state"))

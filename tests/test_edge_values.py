@@ -5,9 +5,12 @@ import pytest
 from emberflow.functions.text import java_split
 from emberflow.operators.lateness import window_results
 from emberflow.operators.scan import RunningMax, keyed_scan
+from emberflow.operators.windows import with_event_window
+from emberflow.plans import ingest, lateness, upkeep, windows
 from emberflow.sources.lines import with_parse
 from emberflow.streaming import jobs
 from emberflow.streaming.batches import read_output
+from emberflow.streaming.lateness import event_window_lateness_job
 from pyspark.sql import functions as F
 
 
@@ -69,3 +72,40 @@ def test_late_files_lose_nothing(spark, tmp_path):
     jobs.processing_window_avg(stream, f"{tmp_path}/windows", f"{tmp_path}/windows_checkpoint")
     windows = jobs.window_averages(spark, f"{tmp_path}/windows").collect()
     assert sorted((r.readings, r.avg_temperature) for r in windows) == [(1, 2.0), (2, 2.5)]
+
+
+LIMITS = [-(1 << 63), -(1 << 63) + 3, 1_700_000_000, (1 << 63) - 4, (1 << 63) - 1]
+
+
+def test_windows_at_the_limits_of_a_long(spark):
+    rows = spark.createDataFrame([(t,) for t in LIMITS], "timestamp long")
+    for size, offset in ((10, 0), (10, 1), (3600, 0)):
+        for row in with_event_window(rows, size, offset).collect():
+            start = row.timestamp - (row.timestamp - offset) % size
+            assert row.window_start == max(start, -(1 << 63))
+            assert row.window_end == min(start + size, (1 << 63) - 1)
+
+
+def test_jobs_accept_the_smallest_and_largest_timestamp(spark, tmp_path):
+    # Made-up readings: one sensor whose clock jumps to both ends of what a line may hold.
+    times = [1_700_000_000, LIMITS[-1], LIMITS[0], 1_700_000_001]
+    spark.sql("SELECT timestamp'2024-03-04 10:00:00' at").createOrReplaceTempView("arrival")
+    spark.createDataFrame([(i, "a", t, 20.0 + i) for i, t in enumerate(times)],
+                          "seq long, id string, timestamp long, temperature double").join(
+        spark.table("arrival")).withColumnRenamed("at", "arrival_time").coalesce(1).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    spark.createDataFrame([(i, "f", f"a,{t},{20.0 + i}") for i, t in enumerate(times)],
+                          "line_id long, file_name string, value string").join(
+        spark.table("arrival")).selectExpr("line_id", "file_name", "at AS landed_at", "value").coalesce(1).write.parquet(
+        f"{tmp_path}/sensor_lines.parquet")
+    folder = str(tmp_path)
+    assert windows.event_window_hottest(spark, folder).count() == 3
+    assert {r.readings for r in windows.hourly_sensor_stats(spark, folder).collect()} == {1, 2}
+    kinds = {r.seq: r.kind for r in lateness.lateness_classification(spark, folder).collect()}
+    assert kinds == {0: "on_time", 1: "on_time", 2: "late", 3: "late"}
+    assert [tuple(r)[1:] for r in lateness.late_readings_by_sensor(spark, folder).collect()] == [(4, 2, 0, 2, LIMITS[-1])]
+    results = {(r.kind, r.seq): r.emitted_after for r in lateness.event_window_results(spark, folder).collect()}
+    assert results == {("on_time", 0): 1, ("on_time", 1): None, ("late", 2): 2, ("late", 3): 3}
+    streamed = {(r.kind, r.seq): r.emitted_after for r in event_window_lateness_job(spark, folder).collect()}
+    assert streamed == results
+    assert ingest.landing_file_summary(spark, folder).first().max_lag_seconds == LIMITS[-1]
+    assert upkeep.readings_archive_job(spark, folder).count() == 3

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from emberflow.operators import running
 from emberflow.operators.lateness import window_results
+from emberflow.operators.scan import BUCKET, plan_buckets
 from emberflow.sources.lines import parse_lines
 from emberflow.sources.tables import complete_readings, read_table, readings
 from tests.compare import rows_of_spark
@@ -50,3 +51,23 @@ def test_no_plan_gathers_all_rows_in_one_partition(spark, sf001):
     for df in plans:
         for child in _single_partition_children(df):
             assert "Aggregate" in child, child
+
+
+def test_one_stray_position_leaves_the_ranges_even(spark):
+    rows = spark.range(100_000).union(spark.sql("SELECT 9000000000000000000L")).withColumnRenamed("id", "seq")
+    ranges = plan_buckets(rows, rows_per_bucket=5_000)
+    sizes = [r["count"] for r in ranges.tag(rows, "seq").groupBy(BUCKET).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    numbered = running.number_by_key(rows, (), "n", bucketing=ranges)
+    assert numbered.where("n != least(seq, 100000) + 1").count() == 0
+
+
+def test_history_shuffles_all_readings_once(spark, sf001):
+    """The second exchange gets only the last rows of each range."""
+    base = complete_readings(readings(spark, sf001)).select("seq", "id", "temperature")
+    scanned = running.recent_history(base, limit=10)
+    plan = scanned._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [at for at, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in plan[at] for at in shuffles) == 1
+    for at in shuffles:
+        assert any(name in plan[at] + plan[at + 1] for name in ("REPARTITION_BY_COL", "WindowGroupLimit", "Aggregate"))

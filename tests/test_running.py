@@ -36,7 +36,7 @@ def test_many_buckets_equal_one_bucket(spark, sf001):
     """Splitting hot keys into seq ranges must not change any running result."""
     df = _measured(spark, sf001)
     small = plan_buckets(df, rows_per_bucket=997)
-    assert small.width < 3_600_000
+    assert len(small.bounds) > 10
     pairs = [
         (running.hottest_so_far(df), running.hottest_so_far(df, bucketing=small)),
         (running.max_so_far(df), running.max_so_far(df, bucketing=small)),
