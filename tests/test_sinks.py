@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 from emberflow.operators.upsert import latest_by_key, merge_latest
@@ -139,9 +142,50 @@ def test_rerun_of_file_load_replaces_its_output(spark, tmp_path):
 
 
 def test_upsert_statements_suit_databases_without_merge():
-    from emberflow.sinks.jdbc import merge_statement
-    statements = merge_statement("sensor", "new", "versions", quote="`")
-    assert [s.split()[0] for s in statements] == ["UPDATE", "INSERT", "UPDATE", "INSERT"]
-    assert statements[2] == (
-        "UPDATE versions SET `seq` = (SELECT s.`seq` FROM new s WHERE s.`id` = versions.`id`) "
-        "WHERE EXISTS (SELECT 1 FROM new s WHERE s.`id` = versions.`id` AND s.`seq` > versions.`seq`)")
+    statements = jdbc.merge_statements("sensor", "new", "versions", "r1", quote="`")
+    assert [s.split()[0] for s in statements] == ["INSERT", "UPDATE", "UPDATE", "INSERT"]
+    assert statements[1] == (
+        "UPDATE versions SET `writer` = 'r1', `seq` = (SELECT s.`seq` FROM new s WHERE s.`id` = versions.`id`) "
+        "WHERE EXISTS (SELECT 1 FROM new s WHERE s.`id` = versions.`id` AND (versions.`seq` IS NULL OR s.`seq` > versions.`seq`))")
+    assert jdbc.dialect_of("jdbc:mysql://host/plant").quote == "`"
+
+
+def _shared_table(spark, name):
+    url = f"jdbc:derby:memory:{name};create=true"
+    (spark.createDataFrame([("a", 0.0), ("kept", 1.0)], "id string, temp double").write.mode("overwrite")
+     .option("createTableColumnTypes", "id VARCHAR(1024)").jdbc(url, "sensor", properties=PROPS))
+    return url
+
+
+def test_a_writer_that_waits_for_the_lock_does_not_bring_back_an_older_value(spark):
+    url = _shared_table(spark, "emberflow_lock")
+    rows = lambda seq: spark.createDataFrame([("a", float(seq), seq), ("new", float(seq), seq)], "id string, temp double, seq long")
+    jdbc.upsert_latest(spark, rows(1), url, "sensor", PROPS)
+    newer = jdbc._connection(spark, url, PROPS)
+    jdbc._execute(newer, 'CREATE TABLE ahead ("id" VARCHAR(1024), "temp" DOUBLE, "seq" BIGINT)')
+    jdbc._execute(newer, "INSERT INTO ahead VALUES ('a', 5, 5), ('new', 5, 5)")
+    newer.setAutoCommit(False)
+    statements = jdbc.merge_statements("sensor", "ahead", "sensor_versions", "ahead")
+    for sql in statements[:2]:
+        jdbc._execute(newer, sql)
+    with ThreadPoolExecutor() as pool:
+        older = pool.submit(jdbc.upsert_latest, spark, rows(4), url, "sensor", PROPS)
+        time.sleep(3)
+        assert not older.done()  # it waits for the rows that the newer writer has advanced
+        for sql in statements[2:]:
+            jdbc._execute(newer, sql)
+        newer.commit()
+        newer.close()
+        older.result()
+    got = {r.id: r.temp for r in jdbc.read_table(spark, url, "sensor", PROPS).collect()}
+    assert got == {"a": 5.0, "new": 5.0, "kept": 1.0}
+
+
+def test_concurrent_writers_leave_the_newest_value_of_every_key(spark):
+    url = _shared_table(spark, "emberflow_race")
+    parts = [[(f"s{i}", float(seq), seq) for i in range(20) if (i + seq) % 3] for seq in (3, 1, 4, 2, 6, 5)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda part: jdbc.upsert_latest(
+            spark, spark.createDataFrame(part, "id string, temp double, seq long"), url, "sensor", PROPS), parts))
+    got = {r.id: r.temp for r in jdbc.read_table(spark, url, "sensor", PROPS).collect()}
+    assert got == {"a": 0.0, "kept": 1.0} | {f"s{i}": max(seq for seq in range(1, 7) if (i + seq) % 3) for i in range(20)}
