@@ -227,11 +227,14 @@ class RunningMin(RunningMax):
 
 @dataclass
 class Previous(ScanAgg):
-    """Value of ``col`` on the key's previous row in order (null on the first)."""
+    """Value of ``col`` on the key's previous row in order (null on the first).
+
+    ``order`` must tell apart any rows that aren't copies, ties included.
+    """
 
     name: str
     col: Column
-    order: str = "seq"
+    order: str | Column = "seq"
 
     def local(self, w, rn, cnt):
         return F.lag(self.col, 1).over(w)
@@ -241,7 +244,7 @@ class Previous(ScanAgg):
 
     def summary_agg(self):
         # Rows sharing the last order value are identical copies.
-        return F.max_by(self.col, F.col(self.order))
+        return F.max_by(self.col, self.order)
 
     def carry(self, wb):
         return F.lag(F.col(f"_s_{self.name}"), 1).over(wb)

@@ -9,7 +9,7 @@ from emberflow.functions.text import java_split, utf16_length
 from emberflow.operators.windows import clamped_difference
 from emberflow.session import work_path
 from emberflow.sinks.labelled import read_label, write_labelled
-from emberflow.sources import kafka
+from emberflow.sources.feeds import feed_name, merged_feeds
 from emberflow.sources.lines import parse_lines, valid_readings, with_parse
 from emberflow.sources.tables import complete_readings, read_table, readings
 
@@ -116,19 +116,8 @@ FROM feed_text
 
 def merged_reading_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Bag union of the three reading feeds as typed readings, duplicates kept."""
-    cols = ["feed", "source_seq", "id", "timestamp", "temperature"]
-    a = (complete_readings(readings(spark, folder))
-         .select(F.lit("readings").alias("feed"), F.col("seq").alias("source_seq"),
-                 "id", "timestamp", "temperature"))
-    b = (valid_readings(read_table(spark, folder, "sensor_lines"))
-         .select(F.lit("lines").alias("feed"), F.col("seq").alias("source_seq"),
-                 "id", "timestamp", "temperature"))
-    records = read_table(spark, folder, "sensor_messages").where(F.col("topic") == kafka.READINGS_TOPIC)
-    decoded = records.select("partition", "offset", kafka.decoded_value("value").alias("value"))
-    c = (with_parse(decoded).where(F.col("reason").isNull())
-         .select(F.lit("messages").alias("feed"), F.col("offset").alias("source_seq"),
-                 "id", "timestamp", "temperature"))
-    return a.select(*cols).unionByName(b.select(*cols)).unionByName(c.select(*cols))
+    merged = merged_feeds(*(read_table(spark, folder, name) for name in ("sensor_readings", "sensor_lines", "sensor_messages")))
+    return merged.select(feed_name("feed").alias("feed"), "source_seq", "id", "timestamp", "temperature")
 
 
 CONNECT_NAMES_IDS_SQL = f"""

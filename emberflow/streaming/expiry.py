@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.operators.scan import Previous, RunningSum, keyed_scan
-from emberflow.session import apply_recommended_conf, work_path
+from emberflow.session import apply_recommended_conf, job_path
 from emberflow.sources.tables import complete_readings, stream_table
 from emberflow.streaming.batches import BATCH, read_output, state_before, write_batch, write_state
+from emberflow.streaming.running import OutOfOrderError
 
 LIFE = ("id string, first_seq long, last_seq long, readings long, last_temperature double, max_temperature double, "
         "began long, ended long")
@@ -38,7 +39,11 @@ def lives(rows: DataFrame, retention: int) -> DataFrame:
 
 
 def expire_silent(readings: DataFrame, trace: str, state: str, checkpoint: str, retention: int = 3600) -> None:
-    """Keep open lives in ``state`` and append each expired one to ``trace``; ``retention`` is in seconds."""
+    """Keep open lives in ``state`` and append each expired one to ``trace``; ``retention`` is in seconds.
+
+    An expired life can't be joined any more, so a reading that comes in a
+    later batch than one with a later arrival time fails the stream.
+    """
     keep = retention * 1_000_000
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -46,12 +51,19 @@ def expire_silent(readings: DataFrame, trace: str, state: str, checkpoint: str,
         rows = df.select("id", F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"),
                          F.lit(1).cast("long").alias("readings"), F.col("temperature").alias("last_temperature"),
                          F.col("temperature").alias("max_temperature"), at.alias("began"), at.alias("ended"))
-        carried = state_before(df.sparkSession, state, batch_id, LIFE)
+        spark = df.sparkSession
+        carried = state_before(spark, f"{state}/lives", batch_id, LIFE)
+        stored = state_before(spark, f"{state}/clock", batch_id, "clock long")
+        before = stored.first()["clock"] if stored is not None else None
+        span = rows.agg(F.min("ended"), F.max("ended")).first()
+        if before is not None and span[0] is not None and span[0] < before:
+            raise OutOfOrderError(f"a reading of {span[0]} arrived after one of {before} (microseconds)")
+        clock = before if span[1] is None else span[1]
         found = lives(rows if carried is None else rows.union(carried), keep)
-        clock = rows.agg(F.max("ended")).first()[0]
         passed = F.col("ended") + keep < F.lit(clock) if clock is not None else F.lit(False)
         write_batch(found.where(passed), trace, batch_id)
-        write_state(found.where(~passed), state, batch_id)
+        write_state(found.where(~passed), f"{state}/lives", batch_id)
+        write_state(spark.createDataFrame([(clock,)], "clock long"), f"{state}/clock", batch_id)
 
     (readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -61,7 +73,7 @@ def expiry_trace(spark: SparkSession, trace: str, state: str, retention: int = 3
     """All lives so far, numbered per sensor; ``expired_at`` is null while a life is open."""
     end = F.timestamp_micros(F.col("ended") + retention * 1_000_000)
     found = read_output(spark, trace, LIFE).drop(BATCH).withColumn("expired_at", end)
-    still_open = state_before(spark, state, 1 << 62, LIFE)
+    still_open = state_before(spark, f"{state}/lives", 1 << 62, LIFE)
     if still_open is not None:
         found = found.union(still_open.withColumn("expired_at", F.lit(None).cast("timestamp")))
     life = F.row_number().over(Window.partitionBy("id").orderBy("began", "first_seq")).cast("long")
@@ -69,10 +81,10 @@ def expiry_trace(spark: SparkSession, trace: str, state: str, retention: int = 3
                         "max_temperature", "expired_at")
 
 
-def sensor_state_expiry(spark: SparkSession, folder: str, retention: int = 3600) -> DataFrame:
+def sensor_state_expiry(spark: SparkSession, folder: str, retention: int = 3600, run: str | None = None) -> DataFrame:
     """When the running state of each sensor began, what it held and when it expired."""
     apply_recommended_conf(spark)
-    out = work_path(spark, "sensor_expiry", unique=True)
+    out = job_path(spark, "sensor_expiry", run)
     rows = complete_readings(stream_table(spark, folder, "sensor_readings"))
     expire_silent(rows, f"{out}/trace", f"{out}/state", f"{out}/checkpoint", retention)
     return expiry_trace(spark, f"{out}/trace", f"{out}/state", retention)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators.running import number_by_key
@@ -187,24 +187,42 @@ def sensor_line_stream_landing(spark: SparkSession, folder: str, max_files_per_t
 LANDED_RECORDS = "partition int, offset long, timestamp timestamp, value string"
 
 
+LANDED_OFFSETS = "partition int, block long, offsets binary"
+
+
+def is_landed(offsets: Column, bit: Column) -> Column:
+    """Whether a block's bitmap has the bit; no bitmap has none."""
+    byte = F.conv(F.hex(F.substring(offsets, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))) != 0, F.lit(False))
+
+
 def land_topic(records: DataFrame, out: str, checkpoint: str, topic: str = kafka.READINGS_TOPIC,
-               publish: Callable[[DataFrame, int], None] | None = None) -> None:
+               publish: Callable[[DataFrame, int], None] | None = None, buckets: int = 64) -> None:
     """Land each record of ``topic`` once, decoded, with partition and offset.
 
-    A redelivered copy is known by its partition and offset among the records
-    landed by earlier batches, of which only those from the batch's smallest
-    offset on are read.  A record that arrives late is landed like any other.
-    ``publish`` gets each batch as it was landed, with its id, to use it elsewhere.
+    Which offsets have landed is kept beside ``out`` as bitmaps, one bit for
+    each offset in blocks of 32,768.  A batch reads only the blocks that it
+    has offsets in, so it knows redelivered copies without reading landed
+    records, and a record that arrives late is landed like any other.
+    ``buckets`` spreads the blocks over files: take one for every 100 million
+    records.  ``publish`` gets each batch as it was landed, with its id, to
+    use it elsewhere.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        picked = df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
-        least = picked.agg(F.min("offset")).first()[0]
-        if least is not None:
-            landed = read_output(spark, out, LANDED_RECORDS).where((F.col(BATCH) < batch_id) & (F.col("offset") >= least))
-            picked = picked.join(landed.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        write_batch(picked.select("partition", "offset", "timestamp", kafka.decoded_value("value").alias("value")),
-                    out, batch_id)
+        picked = df.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"]).select(
+            "partition", "offset", "timestamp", "value", F.expr("bitmap_bucket_number(offset)").alias("block"),
+            F.expr("bitmap_bit_position(offset)").alias("bit")).persist()
+
+        def land(landed: DataFrame) -> DataFrame:
+            fresh = picked.join(landed, ["partition", "block"], "left").where(~is_landed(F.col("offsets"), F.col("bit")))
+            write_batch(fresh.select("partition", "offset", "timestamp", kafka.decoded_value("value").alias("value")),
+                        out, batch_id)
+            own = picked.groupBy("partition", "block").agg(F.expr("bitmap_construct_agg(bit)").alias("offsets"))
+            return landed.union(own).groupBy("partition", "block").agg(F.expr("bitmap_or_agg(offsets)").alias("offsets"))
+
+        KeyedTable(spark, f"{out}_offsets", LANDED_OFFSETS, ("partition", "block"), buckets).update(picked, batch_id, land)
+        picked.unpersist()
         if publish is not None:
             publish(read_output(spark, out, LANDED_RECORDS).where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
 

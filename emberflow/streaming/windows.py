@@ -1,7 +1,7 @@
 """A user's functions over the arrival windows of a stream.
 
-Each batch's readings are stored as they come, so a window that several
-batches or runs have fed is complete when the functions see it.
+A window closes once a later file lands than its end.  Its readings then go
+through the functions, and its state is dropped, so no run reads them again.
 """
 
 from __future__ import annotations
@@ -17,24 +17,25 @@ from emberflow.operators.custom import Aggregate, window_aggregate, window_apply
 from emberflow.operators.windows import with_processing_window
 from emberflow.plans.custom import Mean
 from emberflow.plans.ingest import PARSED_LINES_SQL
-from emberflow.session import apply_recommended_conf, work_path
+from emberflow.session import apply_recommended_conf, job_path
 from emberflow.sources.lines import with_parse
 from emberflow.sources.tables import stream_table
-from emberflow.streaming.batches import read_output, write_batch
+from emberflow.streaming.batches import BATCH, read_output, state_before, write_batch, write_state
+from emberflow.streaming.running import OutOfOrderError
 
 STORED = "seq long, id string, temperature double, landed_at timestamp"
+READING = ["seq", "id", "temperature", "landed_at"]
 GROUP = ["id", "window_start", "window_end"]
+RESULTS = "function string, id string, window_start timestamp, window_end timestamp, seq long, value double"
 RESULT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("seq", T.LongType()), T.StructField("value", T.DoubleType())])
 
 
-def store_readings(lines: DataFrame, path: str, checkpoint: str) -> None:
-    """Append the valid readings of each batch of lines to a table; a later call resumes."""
-    readings = with_parse(lines).where(F.col("reason").isNull()).select(
+def landed_readings(lines: DataFrame) -> DataFrame:
+    """The valid readings of landed lines, in the columns of ``STORED``."""
+    return with_parse(lines).where(F.col("reason").isNull()).select(
         F.col("line_id").alias("seq"), "id", "temperature", "landed_at")
-    (readings.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def temperature_steps(key: tuple, rows: pd.DataFrame) -> list[tuple]:
@@ -55,13 +56,54 @@ def window_functions(stored: DataFrame, aggregate: Aggregate, function: Callable
             .union(window_apply(windows, GROUP, function, RESULT).withColumn("function", F.lit("apply")).select(columns)))
 
 
+def run_windows(readings: DataFrame, out: str, state: str, checkpoint: str, aggregate: Aggregate,
+                function: Callable[[tuple, pd.DataFrame], list[tuple]], duration: str = "5 seconds") -> None:
+    """Write the functions' results for every window that has closed; a later call resumes.
+
+    Readings of open windows wait in ``state``.  Files must land in order: a
+    reading of a window that has closed in an earlier batch fails the stream.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark, rows = df.sparkSession, df.select(*READING).persist()
+        clock = state_before(spark, f"{state}/clock", batch_id, "landed_at timestamp")
+        before = clock.first()[0] if clock is not None else None
+        now = max(filter(None, [before, rows.agg(F.max("landed_at")).first()[0]]), default=None)
+        end = F.window("landed_at", duration)["end"]
+        if before is not None:
+            late = rows.where(end <= F.lit(before)).first()
+            if late is not None:
+                raise OutOfOrderError(f"seq {late.seq} of {late.landed_at} arrived after its window had closed")
+        waiting = state_before(spark, f"{state}/open", batch_id, STORED)
+        both = rows if waiting is None else rows.union(waiting)
+        closed = F.coalesce(end <= F.lit(now), F.lit(False))
+        write_batch(window_functions(both.where(closed), aggregate, function, duration), out, batch_id)
+        write_state(both.where(~closed), f"{state}/open", batch_id)
+        write_state(spark.createDataFrame([(now,)], "landed_at timestamp"), f"{state}/clock", batch_id)
+        rows.unpersist()
+
+    (readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def open_readings(spark: SparkSession, state: str) -> DataFrame:
+    """The readings of windows that are still open."""
+    found = state_before(spark, f"{state}/open", 1 << 62, STORED)
+    return spark.createDataFrame([], STORED) if found is None else found
+
+
 def user_window_functions_job(spark: SparkSession, folder: str, aggregate: Aggregate | None = None,
-                              function: Callable[[tuple, pd.DataFrame], list[tuple]] = temperature_steps) -> DataFrame:
-    """A user's aggregate and window function over each sensor's five-second landing windows."""
+                              function: Callable[[tuple, pd.DataFrame], list[tuple]] = temperature_steps,
+                              run: str | None = None) -> DataFrame:
+    """A user's aggregate and window function over each sensor's five-second landing windows.
+
+    Windows still open at the end of the input are shown as they stand.
+    """
     apply_recommended_conf(spark)
-    out = work_path(spark, "user_windows", unique=True)
-    store_readings(stream_table(spark, folder, "sensor_lines"), f"{out}/readings", f"{out}/checkpoint")
-    return window_functions(read_output(spark, f"{out}/readings", STORED), aggregate or Mean(), function)
+    path, aggregate = job_path(spark, "user_windows", run), aggregate or Mean()
+    run_windows(landed_readings(stream_table(spark, folder, "sensor_lines")), f"{path}/results", f"{path}/state",
+                f"{path}/checkpoint", aggregate, function)
+    closed = read_output(spark, f"{path}/results", RESULTS).drop(BATCH)
+    return closed.union(window_functions(open_readings(spark, f"{path}/state"), aggregate, function).select(closed.columns))
 
 
 USER_WINDOW_FUNCTIONS_SQL = f"""
