@@ -11,7 +11,7 @@ from emberflow.session import work_path
 from emberflow.sinks.labelled import read_label, write_labelled
 from emberflow.sources.feeds import feed_name, merged_feeds
 from emberflow.sources.lines import parse_lines, valid_readings, with_parse
-from emberflow.sources.tables import complete_readings, read_table, readings
+from emberflow.sources.tables import read_table, readings
 
 
 def load_sensor_files(spark: SparkSession, lines: DataFrame, out: str) -> None:

@@ -15,7 +15,7 @@ from emberflow.session import apply_recommended_conf, job_path
 from emberflow.sources.feeds import FEEDS, MERGED, feed_name, merged_feeds
 from emberflow.sources.tables import stream_table
 from emberflow.streaming import running
-from emberflow.streaming.batches import BATCH, read_output, state_before, write_batch, write_state
+from emberflow.streaming.batches import BATCH, read_output, state_before, write_state
 
 TIES = ("feed", "partition", "source_seq")
 ALERTS = ("feed string, partition int, source_seq long, arrived_at timestamp, id string, timestamp long, "
