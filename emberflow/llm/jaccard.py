@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm.buffers import (LOWER, WHITE_SPACE, Powers, SpanHash, byte_codes, mix, slices,
+from emberflow.llm.buffers import (LOWER, SLICE_BYTES, WHITE_SPACE, Powers, SpanHash, byte_codes, mix, slices,
                                    text_bytes, word_bounds)
 from emberflow.llm.components import connected_components
 from emberflow.llm.frames import documents, map_batches, packed_texts, unpacked
@@ -121,11 +121,17 @@ def overlapping(pairs: DataFrame, packed: DataFrame, words: int, percent: int) -
              .join(packed.select(F.col("doc_id").alias("b"), F.col("packed").alias("right")), "b")
              .select("a", "b", "left", "right"))
 
+    def parts(batch):
+        """Rows whose texts come to about a slice once they are unpacked."""
+        size = zstandard.frame_content_size
+        ends = np.cumsum([size(a) + size(b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())])
+        for same in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1):
+            yield batch.slice(same[0], len(same))
+
     def run(batches):
         powers = Powers()
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for batch in parts(whole) if whole.num_rows else ():
                 both = pa.concat_arrays([unpacked(batch.column(2)), unpacked(batch.column(3))])
                 n = batch.num_rows
                 rows, values = shingle_sets(*text_bytes(both), words, powers)
