@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def test_feeds_that_run_ahead_and_restarts_change_nothing(spark, tmp_path):
     draw = random.Random(2)
     ids, temps = ["a", "b", "A"], [1.0, 12.5, 30.0, math.nan]
     pick = lambda: (draw.choice(ids), draw.choice(temps))
-    seq = 0
+    seq, name_of_run = 0, uuid.uuid4().hex
     for lag in (0, 40, 0):  # in the second run the lines are far ahead of the others
         rows = [[], [], []]
         for t in range(30):
@@ -75,7 +76,7 @@ def test_feeds_that_run_ahead_and_restarts_change_nothing(spark, tmp_path):
         if lag == 0 and seq > 100:  # the lines go on from where they ran ahead to
             rows[1] = [(line, value, t + 40) for line, value, t in rows[1]]
         write_feeds(spark, tmp_path, *rows)
-        got = alerts(feeds.merged_feeds_jump_alert_job(spark, str(tmp_path), run=tmp_path.name))
+        got = alerts(feeds.merged_feeds_jump_alert_job(spark, str(tmp_path), run=name_of_run))
         merged = feeds.merged_feeds(*(read_table(spark, str(tmp_path), name) for name in TABLES))
         assert got == Counter(brute_alerts(merged.collect()))
         assert got

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -262,11 +263,12 @@ def test_named_runs_go_on_where_they_stopped(spark, sf001, tmp_path):
     from emberflow.operators.words import word_counts
     tables = {"sensor_readings": "seq", "sensor_lines": "line_id", "feed_text": "line_id"}
     parts = {name: _split_files(sf001, name, order, 3) for name, order in tables.items()}
+    name_of_run = uuid.uuid4().hex
     jobs_run = (jobs.latest_reading_table_upsert_stream, jobs.word_totals_stream, jobs.global_count_job)
     for upto in (2, 3):
         for name in tables:
             _land(str(tmp_path / f"{name}.parquet"), parts[name][:upto])
-        latest, totals, numbered = (job(spark, str(tmp_path), run=tmp_path.name) for job in jobs_run)
+        latest, totals, numbered = (job(spark, str(tmp_path), run=name_of_run) for job in jobs_run)
     _same(totals, word_counts(read_table(spark, sf001, "feed_text")))
     _same(numbered, running.number_by_key(_valid(spark, sf001).select("seq", "id"), (), "n"))
     from emberflow.plans import upserts
