@@ -5,6 +5,10 @@ them count depends on the context: a longer context is kept only if what
 follows it differs enough from what follows its suffix.  Next-byte
 distributions are smoothed towards those of the suffix, so every text has a
 probability.  A text is scored from the longest kept suffix at each byte.
+
+Every context is tested on its own evidence, so a larger corpus keeps more of
+them.  The frequent ones, whose number has a bound, are looked up in each task;
+the others stay in a table that texts join where they reach one.
 """
 
 from __future__ import annotations
@@ -12,21 +16,22 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.llm.buffers import LOWER, WHITE_SPACE, Powers, SpanHash, byte_codes, slices, word_bounds
-from emberflow.llm.frames import documents, map_batches
+from emberflow.llm.frames import documents, input_mb, map_batches, shuffle_width
 from emberflow.llm.language import fold
 from emberflow.session import materialize
 
-DEPTH = 6  # longest context, in bytes
+DEPTH = 7  # longest context, in bytes; with the next byte it fills a long
 END = 10  # stands after the last word, and DEPTH times before the first
 SPACE = 32
 STRIDE = 512
-#: A context is kept if it saves this many nats per byte of the corpus.  At most
-#: DEPTH * log(256) / GAIN contexts can, whatever the size of the corpus.
-GAIN = 2e-6
+#: A context is kept if its own counts make the corpus this many nats likelier.
+EVIDENCE = 200.0
+STATES = 150_000  # the most frequent contexts, which each task holds in memory
 SMOOTHING = 2.0
 #: Words with at least this share of all tokens are looked up in each task, at most 1 / FREQUENT of them.
 FREQUENT = 3e-7
@@ -73,59 +78,109 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, "word long, count long", run).groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often each byte follows each context of DEPTH bytes: ``gram, count``."""
+def low_bytes(n: int) -> np.uint64:
+    """Mask of the last ``n`` bytes of a gram."""
+    return np.uint64((1 << 8 * n) - 1)
+
+
+def merged(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram once, in order, with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    return grams[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-        grams, counts = [np.concatenate(x) for x in zip(*parts)]
-        order = np.argsort(grams, kind="stable")
-        grams = grams[order]
-        heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        return [(grams[heads], np.add.reduceat(counts[order], heads))]
+
+def gram_at_each_place(padded: np.ndarray) -> np.ndarray:
+    """The DEPTH bytes before each byte, and the byte itself, as one number."""
+    return np.ndarray(len(padded), ">u8", np.append(np.zeros(DEPTH, np.uint8), padded).tobytes(), 0, (1,)).astype(np.uint64)
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often each byte follows each context of DEPTH bytes: ``gram, count``, summed within parts of tasks only."""
 
     def run(batches):
         powers, parts = Powers(), []
+
+        def batch_of(grams, counts):
+            return pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "count"])
+
         for batch in batches:
             for _, data, offsets in slices(batch.column(1)):
                 _, _, padded, begin, stop = tokens(data, offsets, powers)
-                # Eight bytes at each place, read as one number whose last byte comes next.
-                view = np.ndarray(len(padded), ">u8", np.append(np.zeros(7, np.uint8), padded).tobytes(), 0, (1,))
                 scored = np.ones(len(padded), bool)
                 scored[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-                parts.append(np.unique(view[scored].astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1), return_counts=True))
+                parts.append(np.unique(gram_at_each_place(padded)[scored], return_counts=True))
                 if sum(len(p[0]) for p in parts) > 1 << 22:
-                    parts = merged(parts)
+                    parts = [merged(*(np.concatenate(x) for x in zip(*parts)))]
                     if len(parts[0][0]) > 1 << 21:
-                        yield pa.record_batch([pa.array(x) for x in parts.pop()], names=["gram", "count"])
+                        yield batch_of(*parts.pop())
         if parts:
-            yield pa.record_batch([pa.array(x) for x in merged(parts)[0]], names=["gram", "count"])
-
-    return map_batches(texts, "gram long, count long", run).groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def kept_contexts(grams: DataFrame, gain: float) -> pd.DataFrame:
-    """Contexts that predict better than their suffixes: ``size, context, next, count``."""
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    last_bytes = "& (shiftleft(1L, 8 * {}) - 1)"
-    counts = materialize(
-        grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("size"), "gram", "count")
-        .groupBy("size", F.expr("shiftright(gram, 8) " + last_bytes.format("size")).alias("context"),
-                 F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("count").alias("count")), "context_counts")
-    shares = (counts.join(counts.groupBy("size", "context").agg(F.sum("count").alias("total")), ["size", "context"])
-              .withColumn("share", F.col("count") / F.col("total")))
-    suffixes = shares.select((F.col("size") + 1).alias("size"), F.col("context").alias("suffix"), "next",
-                             F.col("share").alias("suffix_share"))
-    better = (shares.where("size > 0").withColumn("suffix", F.expr("context " + last_bytes.format("(size - 1)")))
-              .join(suffixes, ["size", "suffix", "next"]).groupBy("size", "context")
-              .agg(F.sum(F.col("count") * F.ln(F.col("share") / F.col("suffix_share"))).alias("saved"))
-              .where(F.col("saved") >= gain * total).select("size", "context"))
-    return counts.where("size = 0").union(counts.join(better, ["size", "context"])).toPandas()
+            yield batch_of(*merged(*(np.concatenate(x) for x in zip(*parts))))
+
+    return map_batches(texts, "gram long, count long", run)
+
+
+def tested(grams: DataFrame, low: int, high: int, evidence: float, width: int) -> DataFrame:
+    """Compare the contexts of ``low + 1`` to ``high`` bytes with their suffixes.
+
+    Contexts that end in the same ``low`` bytes meet in one task, as one row
+    for each distinct gram.  Returns the rows ``size, gram, count, total`` of
+    the contexts that pass, and the counts of all contexts of ``low`` bytes,
+    which have no total.
+    """
+
+    def run(batches):
+        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        if not parts:
+            return
+        grams, counts = merged(*(np.concatenate(x) for x in zip(*parts)))
+
+        def totals(grams, counts):
+            """Number of each gram's context, and the sum of its counts."""
+            own = np.append(0, np.cumsum(grams[1:] >> np.uint64(8) != grams[:-1] >> np.uint64(8)))
+            return own, np.bincount(own, counts)[own]
+
+        def batch_of(size, grams, counts, total):
+            return pa.record_batch([pa.array(np.full(len(grams), size, np.int32)), pa.array(grams.view(np.int64)),
+                                    pa.array(counts), total], names=["size", "gram", "count", "total"])
+
+        for size in range(high, low, -1):
+            shorter, parent = np.unique(grams & low_bytes(size), return_inverse=True)
+            sums = np.bincount(parent, counts).astype(np.int64)
+            own, total = totals(grams, counts)
+            share = counts / total / (sums / totals(shorter, sums)[1])[parent]
+            keep = (np.bincount(own, counts * np.log(share)) >= evidence)[own]
+            yield batch_of(size, grams[keep], counts[keep], pa.array(total[keep].astype(np.int64)))
+            grams, counts = shorter, sums
+        yield batch_of(low, grams, counts, pa.nulls(len(grams), pa.int64()))
+
+    suffix = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << 8 * low) - 1)
+    return map_batches(grams.select("gram", "count").repartition(width, suffix), "size int, gram long, count long, total long", run)
+
+
+def kept_contexts(texts: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
+    """What follows the contexts that predict better than their suffixes: ``size, gram, count, total``.
+
+    A gram is a context of ``size`` bytes and the byte after it; ``total`` is
+    how often its context occurs.  The empty context is always kept.
+    """
+    width = shuffle_width(texts.sparkSession, input_mb(texts), 16)
+    grams, kept = count_grams(texts), []
+    for low, high, tasks in ((3, DEPTH, width), (1, 3, 16), (0, 1, 1)):
+        level = materialize(tested(grams, low, high, evidence, tasks), "contexts")
+        kept.append(level.where("total IS NOT NULL"))
+        grams = level.where("total IS NULL")
+    root = grams.withColumn("total", F.lit(grams.agg(F.sum("count")).first()[0] or 0).cast("long"))
+    return root.unionByName(kept[0]).unionByName(kept[1]).unionByName(kept[2])
 
 
 class SuffixTree:
     """The kept contexts as states: what follows each, and where each next byte leads."""
 
     def __init__(self, kept: pd.DataFrame) -> None:
+        grams = kept["gram"].to_numpy(np.int64).view(np.uint64)
+        kept = kept.assign(context=(grams >> np.uint64(8)).astype(np.int64), next=(grams & np.uint64(255)).astype(np.int64))
         root = kept[kept["size"] == 0]
         used = np.unique(np.append(root["next"].to_numpy(np.int64), [END, SPACE]))
         self.symbol = np.zeros(256, np.int64)  # 0: any byte that was never met
@@ -163,11 +218,22 @@ class SuffixTree:
             if n < DEPTH and len(levels[n + 1]):
                 self.leads[at(n, levels[n + 1] >> 8), self.symbol[levels[n + 1] & 255]] = np.arange(base[n + 1], base[n + 2])
         self.scores = np.log10(chance).astype(np.float32)
+        self.sizes = np.repeat(np.arange(DEPTH + 1), np.diff(base)).astype(np.int32)
+        self.levels, self.base = levels, base
 
+    def longest_suffixes(self, sizes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The state of the longest suffix that each context has in the tree."""
+        found = np.zeros(len(contexts), np.int64)
+        for n in range(1, DEPTH + 1):
+            own = contexts & ((1 << 8 * n) - 1)
+            at = np.minimum(np.searchsorted(self.levels[n], own), max(0, len(self.levels[n]) - 1))
+            if len(self.levels[n]):
+                found = np.where((sizes >= n) & (self.levels[n][at] == own), self.base[n] + at, found)
+        return found
 
 
-def byte_scores(padded: np.ndarray, symbol: np.ndarray, leads: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Score every byte with the tables of a suffix tree, in many strides at once.
+def places(padded: np.ndarray, symbol: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """Where the score of every byte lies in the table of a suffix tree, found in many strides at once.
 
     Each stride first reads the DEPTH bytes before it, which is all that its
     first state depends on.
@@ -176,27 +242,72 @@ def byte_scores(padded: np.ndarray, symbol: np.ndarray, leads: np.ndarray, score
     strides = -(-n // STRIDE)
     symbols = np.zeros(DEPTH + strides * STRIDE, np.int64)
     symbols[DEPTH:DEPTH + n] = symbol[padded]
-    width, leads, scores = scores.shape[1], leads.ravel(), scores.ravel()
+    width, leads = leads.shape[1], leads.ravel()
     state = np.zeros(strides, np.int64)
-    out = np.empty((STRIDE, strides), np.float32)
+    out = np.empty((STRIDE, strides), np.int64)
     for step in range(STRIDE + DEPTH):
         place = state * width + symbols[step::STRIDE][:strides]
         if step >= DEPTH:
-            out[step - DEPTH] = scores[place]
+            out[step - DEPTH] = place
         state = leads[place]
     return out.T.ravel()[:n]
 
 
-def score_texts(docs: DataFrame, training: DataFrame, gain: float = GAIN) -> DataFrame:
+def most_frequent(kept: DataFrame, states: int) -> Column:
+    """Whether a context is among the ``states`` most frequent ones, or somewhat fewer; the empty one always is."""
+    level = F.floor(8 * F.log2("total"))
+    levels = (kept.where("size > 0").groupBy("size", F.shiftrightunsigned("gram", 8)).agg(F.first(level).alias("level"))
+              .groupBy("level").count().toPandas().sort_values("level", ascending=False))
+    fitting = levels["level"][levels["count"].cumsum() <= states]
+    return (F.col("size") == 0) | (level >= int(fitting.min()) if len(fitting) else F.lit(False))
+
+
+def ways_out(tree: SuffixTree, rare: DataFrame) -> np.ndarray:
+    """For each state and the byte before it, whether a context outside the tree goes on that way."""
+    shared = rare.sparkSession.sparkContext.broadcast(tree)
+
+    def run(batches):
+        for batch in batches:
+            sizes, contexts = (batch.column(i).to_numpy() for i in range(2))
+            states = shared.value.longest_suffixes(sizes, contexts)
+            before = contexts >> 8 * shared.value.sizes[states].astype(np.int64) & 255
+            yield pa.record_batch([pa.array(np.unique(states << 8 | before))], names=["way"])
+
+    ways = map_batches(rare.select("size", "context"), "way long", run).distinct().toPandas()["way"]
+    marks = np.zeros(len(tree.scores) << 8, bool)
+    marks[ways.to_numpy(np.int64)] = True
+    return np.packbits(marks)
+
+
+def longer_context_gains(scored: DataFrame, rare: DataFrame) -> DataFrame:
+    """What the contexts outside the tree add to the score of each text: ``row, gain``.
+
+    The gain depends on the gram alone, so each distinct one is looked up once.
+    """
+    reached = scored.select("row", F.explode("reached").alias("at")).select("row", "at.*")
+    longer = (reached.groupBy("gram").agg(F.min("score").alias("score"), F.min("size").alias("size"))
+              .withColumn("size", F.explode(F.sequence(F.col("size") + 1, F.lit(DEPTH))))
+              .withColumn("context", F.shiftrightunsigned("gram", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * size) - 1")))
+              .join(rare, ["size", "context"]))
+    seen = F.coalesce(F.element_at("next", F.col("gram").bitwiseAND(255).cast("int")), F.lit(0))
+    chance = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("size", seen.alias("seen"), "total"))), F.pow(F.lit(10.0), F.first("score")),
+        lambda chance, x: (x["seen"] + SMOOTHING * chance) / (x["total"] + SMOOTHING))
+    gains = longer.groupBy("gram").agg((F.log10(chance) - F.first("score")).alias("gain"))
+    return reached.join(gains, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE, states: int = STATES) -> DataFrame:
     """Log10 probabilities of all texts under models learned from ``training``.
 
     Both take ``doc_id, text``; other columns are ignored.  Words are separated
     by white space and ASCII letters count in lower case; every text ends with
-    one end token, and a null text has no other.  Returns one row per
-    ``doc_id``: ``n_tokens``; ``n_known``, those seen in training;
+    one end token, and a null text has no other.  Returns one row per input
+    row: ``doc_id``; ``n_tokens``; ``n_known``, those seen in training;
     ``train_tokens``; ``base_score`` from single-token counts with 0.1 added to
-    each; and ``score`` from the suffix tree.  Rows that share a doc_id keep
-    their own scores, but their rare words are counted together.
+    each; and ``score`` from the suffix tree.  A context is kept for at least
+    ``evidence`` nats.  ``states`` only sets how many contexts each task holds
+    in memory, not the scores.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -205,45 +316,77 @@ def score_texts(docs: DataFrame, training: DataFrame, gain: float = GAIN) -> Dat
     sums = words.where(F.col("count") > 0).agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     n, v = int(sums["n"] or 0), int(sums["v"])
     frequent = words.where((F.col("count") >= FREQUENT * n) & (F.col("count") > 0)).toPandas().sort_values("word")
-    tree = SuffixTree(kept_contexts(materialize(count_grams(training), "byte_grams"), gain))
+    kept = kept_contexts(training, evidence)
+    in_tree = most_frequent(kept, states)
+    tree = SuffixTree(kept.where(in_tree).toPandas())
+    rare = materialize(
+        kept.where(~in_tree).groupBy("size", F.shiftrightunsigned("gram", 8).alias("context"))
+        .agg(F.first("total").alias("total"),
+             F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255).cast("int"), "count"))).alias("next")),
+        "rare_contexts")
     model = spark.sparkContext.broadcast((
-        (tree.symbol, tree.leads, tree.scores),
+        (tree.symbol, tree.leads), tree.scores.ravel(), tree.sizes, ways_out(tree, rare),
         frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
+    def lists(rows, size, values):
+        """One list for each of ``size`` rows from values in the order of their rows."""
+        ends = np.append(0, np.cumsum(np.bincount(rows, minlength=size))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), values)
+
     def run(batches):
-        powers = Powers()
-        tree, common, counts = model.value
+        powers, done = Powers(), TaskContext.get().partitionId() << 40
+        tree, scores, sizes, ways, common, counts = model.value
+        width = tree[1].shape[1]
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
                 hashes, first, padded, begin, stop = tokens(data, offsets, powers)
                 size = len(first) - 1
-                sums = np.append(0, np.cumsum(byte_scores(padded, *tree), dtype=np.float64))
+                at = places(padded, *tree)
+                sums = np.append(0, np.cumsum(scores[at], dtype=np.float64))
+                # Bytes before which a longer context may stand that is not in the tree, each distinct one once a row.
+                # A byte's state is that of the bytes before it.
+                state = at // width
+                way = state << 8 | padded[np.maximum(np.arange(len(at)) - sizes[state] - 1, 0)]
+                longer = ways[way >> 3] >> (7 - (way & 7)).astype(np.uint8) & 1
+                longer[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = 0
+                longer = np.flatnonzero(longer)
+                text = np.searchsorted(stop, longer, side="right")
+                grams = gram_at_each_place(padded)[longer]
+                order = np.lexsort((grams, text))
+                text, grams, longer = text[order], grams[order], longer[order]
+                heads = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))[:len(text)])
+                reached = pa.StructArray.from_arrays(
+                    [pa.array(grams[heads].view(np.int64)), pa.array(np.diff(np.append(heads, len(text)))),
+                     pa.array(scores[at[longer[heads]]].astype(np.float64)), pa.array(sizes[state[longer[heads]]])],
+                    names=["gram", "times", "score", "size"])
                 rows = np.append(np.repeat(np.arange(size), np.diff(first)), np.arange(size))
                 words = np.append(hashes, np.full(size, END_TOKEN))
-                at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
-                found = common[at] == words if len(common) else np.zeros(len(words), bool)
-                base = np.bincount(rows[found], np.log10(counts[at[found]] + 0.1), size).astype(float)
+                known = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
+                found = common[known] == words if len(common) else np.zeros(len(words), bool)
+                base = np.bincount(rows[found], np.log10(counts[known[found]] + 0.1), size).astype(float)
                 rare = np.argsort(rows[~found], kind="stable")
-                ends = np.append(0, np.cumsum(np.bincount(rows[~found], minlength=size))).astype(np.int32)
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, size), pa.array(np.diff(first) + 1),
+                    [pa.array(done + np.arange(size)), batch.column(0).slice(row, size), pa.array(np.diff(first) + 1),
                      pa.array(np.bincount(rows[found], minlength=size)), pa.array(base),
-                     pa.array(sums[stop] - sums[begin]),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(words[~found][rare]))],
-                    names=["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                     pa.array(sums[stop] - sums[begin]), lists(rows[~found], size, pa.array(words[~found][rare])),
+                     lists(text[heads], size, reached)],
+                    names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "reached"])
+                done += size
 
     scored = materialize(map_batches(
-        texts, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>", run), "scored_texts")
-    rare = (scored.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("times"))
-            .join(words, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-            .groupBy("doc_id").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                                   F.sum(F.col("times") * F.log10(F.col("count") + 0.1)).alias("rare_base")))
-    return (scored.drop("rare").join(rare, "doc_id", "left")
+        texts, "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, "
+        "reached array<struct<gram: long, times: long, score: double, size: int>>", run), "scored_texts")
+    rare_words = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+                  .join(words, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+                  .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+                                      F.sum(F.col("times") * F.log10(F.col("count") + 0.1)).alias("rare_base")))
+    return (scored.drop("rare", "reached").join(rare_words, "row", "left")
+            .join(longer_context_gains(scored, rare), "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(floor)).alias("base_score"),
-                    "score"))
+                    (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from emberflow.llm.language import fold
-from emberflow.llm.suffix_tree import SuffixTree, byte_scores, count_grams, kept_contexts, score_texts
+from emberflow.llm.suffix_tree import DEPTH, SMOOTHING, SuffixTree, kept_contexts, places, score_texts
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -30,7 +30,7 @@ def test_base_scores_match_direct_counts(docs, odd_texts):
 
 
 def test_next_bytes_have_a_distribution_in_every_state(docs):
-    tree = SuffixTree(kept_contexts(count_grams(docs(["abra kadabra abra kadabra"] * 5).select("doc_id", "text")), 1e-3))
+    tree = SuffixTree(kept_contexts(docs(["abra kadabra abra kadabra"] * 5), 1).toPandas())
     unseen = int((tree.symbol == 0).sum())
     chance = 10 ** tree.scores.astype(float)
     assert len(chance) > 5
@@ -39,13 +39,72 @@ def test_next_bytes_have_a_distribution_in_every_state(docs):
 
 def test_strides_do_not_change_scores(docs):
     text = "abra kadabra " * 300
-    tree = SuffixTree(kept_contexts(count_grams(docs([text]).select("doc_id", "text")), 1e-4))
+    tree = SuffixTree(kept_contexts(docs([text]), 1).toPandas())
     data, state, one_by_one = np.frombuffer(text.encode(), np.uint8), 0, []
-    start = tree.symbol[[0] * 6]
+    start = tree.symbol[[0] * DEPTH]
     for symbol in (*start, *tree.symbol[data]):
         one_by_one.append(tree.scores[state, symbol])
         state = tree.leads[state, symbol]
-    assert byte_scores(data, tree.symbol, tree.leads, tree.scores) == pytest.approx(one_by_one[6:])
+    assert tree.scores.ravel()[places(data, tree.symbol, tree.leads)] == pytest.approx(one_by_one[DEPTH:])
+
+
+def padded(text):
+    """The bytes that the tree reads for a text: ends, then its words with a space or an end after each."""
+    words = [word.encode() for word in tokens(text)[:-1]]
+    return b"\n" * DEPTH + b" ".join(words) + b"\n"
+
+
+def brute_force(texts, evidence):
+    """Kept contexts, and a function that scores any text with them."""
+    follows = {}
+    for text in map(padded, texts):
+        for at in range(DEPTH, len(text)):
+            for size in range(DEPTH + 1):
+                follows.setdefault(text[at - size:at], Counter())[text[at]] += 1
+
+    def saved(context):
+        own, suffix = follows[context], follows[context[1:]]
+        return sum(n * math.log(n / own.total() / (suffix[b] / suffix.total())) for b, n in own.items())
+
+    kept = {context for context in follows if context and saved(context) >= evidence}
+    alphabet = 256
+
+    def chance(context, byte):
+        if not context:
+            return (follows[b""][byte] + 0.5) / (follows[b""].total() + 0.5 * alphabet)
+        shorter = chance(context[1:], byte)
+        own = follows[context] if context in kept else Counter()
+        return (own[byte] + SMOOTHING * shorter) / (own.total() + SMOOTHING) if own else shorter
+
+    def score(text):
+        text = padded(text)
+        return sum(math.log10(chance(text[at - DEPTH:at], text[at])) for at in range(DEPTH, len(text)))
+
+    return kept, score
+
+
+def test_contexts_and_scores_match_brute_force(docs, odd_texts):
+    learned = ["the cat sat on the mat", "The dog sat on the cat", "a cat and a dog"] * 4 + odd_texts[:5]
+    texts = learned + ["the dot sat", "zebra", "the cat sat on the mat and the dog"]
+    kept, score = brute_force(learned, 4)
+    rows = kept_contexts(docs(learned), 4).where("size > 0").collect()
+    assert {(r.gram % (1 << 64) >> 8).to_bytes(r.size) for r in rows} == kept
+    assert len(kept) > 20
+    for states in (1000, 20, 0):  # all contexts in memory, some, or none
+        got = {r.doc_id: r.score for r in score_texts(docs(texts), docs(learned), 4, states).collect()}
+        assert got == pytest.approx({i: score(text) for i, text in enumerate(texts)}, rel=1e-4)
+
+
+def test_more_text_keeps_more_contexts(docs):
+    lines = [f"line {i * i} of {i % 7} has {i * 37 % 101} words" for i in range(300)]
+    few, many = (kept_contexts(docs(lines[:n])).count() for n in (60, 300))
+    assert many > few
+
+
+def test_rows_that_share_an_id_keep_their_own_scores(docs):
+    texts, learned = ["rare words here", "rare words here", "others"], docs(["some text"])
+    scores = lambda ids: sorted((r.n_tokens, r.base_score, r.score) for r in score_texts(docs(texts, ids), learned).collect())
+    assert scores([1, 1, 1]) == scores([1, 2, 3])
 
 
 def test_context_helps_on_held_out_texts(spark):
