@@ -182,28 +182,45 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
                 .where(enough(common, percent)).select("a", "b"))
 
+    def rooted(roots: DataFrame) -> DataFrame:
+        """The shared prefixes of which not all documents are in one group yet, with each document's group."""
+        own = materialize(tokens.select("token", "doc_id", "n", "at").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                          .withColumn("root", F.coalesce("root", "doc_id")), "rooted_prefixes")
+        mixed = (own.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where(F.col("low") < F.col("high")).select("token"))
+        return own.join(mixed, "token", "left_semi")
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
     # A first round compares each document only with the first one that has the
     # shingle.  That joins up large groups of near copies in a number of pairs
-    # that grows with the group, not with its square.  The second round takes
-    # all pairs that are still apart.
+    # that grows with the group, not with its square.  Members that are too far
+    # from the first text meet others in the second round, which draws another
+    # document for each shingle.  The last round takes all pairs still apart.
     starred = tokens.where(F.col("doc_id") > F.col("leader.doc_id")).select(
         F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n"), F.col("leader.at").alias("at"),
         F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"))
     compared = materialize(candidates(starred.where(near(percent))), "first_pairs")
-    links = materialize(overlapping(compared, packed, words, percent), "first_links")
-    roots = connected_components(links).withColumnRenamed("node", "doc_id")
-    rooted = materialize(
-        tokens.select("token", "doc_id", "n", "at").join(roots, "doc_id", "left")
-        .withColumn("root", F.coalesce("root", "doc_id")), "rooted_prefixes")
-    mixed = (rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where(F.col("low") < F.col("high")).select("token"))
-    rooted = rooted.join(mixed, "token", "left_semi")
-    apart = (rooted.select("token", F.col("doc_id").alias("a"), "n", "at", "root")
-             .join(rooted.select("token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"),
-                                 F.col("root").alias("other")), "token")
-              .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other")) & near(percent)))
-    rest = candidates(apart).join(compared, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(overlapping(rest, packed, words, percent)))
+    groups = connected_components(overlapping(compared, packed, words, percent))
+
+    again = rooted(groups)
+    drawn = again.groupBy("token").agg(F.min_by(F.struct("doc_id", "n", "at", "root"), F.xxhash64("token", "doc_id")).alias("leader"))
+    starred = (again.select("token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"), "root")
+               .join(drawn, "token").where(F.col("root") != F.col("leader.root"))
+               .select(F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n"), F.col("leader.at").alias("at"), "b", "m", "to"))
+    more = materialize(candidates(ordered(starred.where(near(percent)))).join(compared, ["a", "b"], "left_anti"), "second_pairs")
+    stars = groups.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    groups = connected_components(stars.union(overlapping(more, packed, words, percent)))
+
+    left = rooted(groups)
+    apart = (left.select("token", F.col("doc_id").alias("a"), "n", "at", "root")
+             .join(left.select("token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"),
+                               F.col("root").alias("other")), "token")
+             .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other")) & near(percent)))
+    rest = candidates(apart).join(compared.union(more), ["a", "b"], "left_anti")
+    stars = groups.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    groups = connected_components(stars.union(overlapping(rest, packed, words, percent)))
     group_of = (classes.select(*digest, F.col("doc_id").alias("node")).join(groups, "node", "left")
                 .select(*digest, F.coalesce("root", "node").alias("component_id")))
     return (sets.select("doc_id", *digest).join(group_of, digest, "left")
