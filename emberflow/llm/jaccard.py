@@ -25,6 +25,7 @@ from emberflow.session import materialize, ship_package
 SLOTS = 1 << 19  # counters of the rarity table, 2 MB at any size of corpus
 BLOCK = 1 << 10
 BINS = 16
+ORDERS = 8  # orders of documents from which shingles take their second leader
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
@@ -166,8 +167,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .agg(F.min(F.struct("doc_id", "prefix", "bins")).alias("first")).select(*digest, "first.*"), "set_classes")
 
     tokens = classes.select("doc_id", "n", F.posexplode("prefix").alias("at", "token"))
-    leaders = (tokens.groupBy("token").agg(F.min(F.struct("doc_id", "n", "at")).alias("leader"),
-                                           F.max("doc_id").alias("last")).where(F.col("leader.doc_id") < F.col("last")))
+    own = F.struct("doc_id", "n", "at")
+    drawn = F.xxhash64("doc_id", F.pmod("token", F.lit(ORDERS)))
+    leaders = (tokens.groupBy("token")
+               .agg(F.min(own).alias("leader"), F.min(F.struct(drawn.alias("order"), own.alias("own"))).alias("second"),
+                    F.max("doc_id").alias("last"))
+               .where(F.col("leader.doc_id") < F.col("last")).select("token", "leader", F.col("second.own").alias("second")))
     tokens = materialize(tokens.join(leaders, "token"), "shared_prefixes")
     active = tokens.select("doc_id").distinct()
 
@@ -182,13 +187,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
                 .where(enough(common, percent)).select("a", "b"))
 
-    # A first round compares each document only with the first one that has the
-    # shingle.  That joins up large groups of near copies in a number of pairs
-    # that grows with the group, not with its square.  The second round takes
-    # all pairs that are still apart.
-    starred = tokens.where(F.col("doc_id") > F.col("leader.doc_id")).select(
-        F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n"), F.col("leader.at").alias("at"),
-        F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"))
+    # A first round compares each document only with two that have the shingle:
+    # the first one, and one that is first in another order.  That joins up
+    # large groups of near copies in a number of pairs that grows with the
+    # group, not with its square, also where many are too far from the first
+    # text.  The second round takes all pairs that are still apart.
+    starred = (tokens.select("doc_id", F.col("n").alias("m"), F.col("at").alias("to"),
+                             F.explode(F.array("leader", "second")).alias("leader"))
+               .where(F.col("doc_id") != F.col("leader.doc_id"))
+               .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"),
+                       "leader.n", "leader.at", "m", "to"))
     compared = materialize(candidates(starred.where(near(percent))), "first_pairs")
     links = materialize(overlapping(compared, packed, words, percent), "first_links")
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
