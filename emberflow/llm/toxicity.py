@@ -194,14 +194,17 @@ def learn_stems(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, leas
     return sorted(stem for stem in found if stem not in longer)
 
 
-def fit_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Bias and weights of a logistic model, drawn towards the weights that hold before any label is seen."""
+def fit_weights(counts: np.ndarray, toxic: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Bias and weights of a logistic model, drawn towards the weights that hold before any label is seen.
+
+    Each row stands for as many texts as ``times`` says.
+    """
     start = np.array([BIAS, *OUTCOMES.values()])
     weights, inputs = start.copy(), np.column_stack([np.ones(len(counts)), np.log2(1 + counts)])
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (toxic - chance) - 0.1 * (weights - start)
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
+        slope = inputs.T @ (times * (toxic - chance)) - 0.1 * (weights - start)
+        curve = (inputs * (times * chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
         weights = weights + np.clip(np.linalg.solve(curve, slope), -1, 1)
     return np.maximum(weights, np.append(-np.inf, np.zeros(len(OUTCOMES))))
 
@@ -217,9 +220,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     stems = learn_stems(docs, labels)
-    seen = count_outcomes(labelled_sample(docs, labels, max_rows), stems).toPandas()
+    # Most texts have the same few counts, so the driver gets each once, with its number of texts.
+    seen = count_outcomes(labelled_sample(docs, labels, max_rows), stems).groupBy("key", "counts").count().toPandas()
     counts = np.array(seen["counts"].tolist()).reshape(len(seen), len(OUTCOMES))
-    weights = fit_weights(counts, seen["key"].to_numpy(float)).tolist()
+    weights = fit_weights(counts, seen["key"].to_numpy(float), seen["count"].to_numpy(float)).tolist()
     parts = [F.lit(weight) * F.log2(1 + F.col("counts")[at]) for at, weight in enumerate(weights[1:])]
     total = sum(parts, F.lit(weights[0]))
     return count_outcomes(texts, stems).select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-total))).alias("score"))
