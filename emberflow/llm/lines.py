@@ -3,12 +3,16 @@
 The runs work like the levels of a log-structured store.  Each batch of
 documents adds one sorted run of ``(line hash, documents holding it, last
 such document)``; once a level has enough runs they are merged into one run
-of the next level.  Any later batch finds its repeats by joining the few
-runs, however many batches came before.
+of the next level.  A batch finds the lines that are new in it by an
+anti-join with the few runs, however many batches came before.  Documents
+come in descending order, so the batch in which a line is new holds the
+document that keeps it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +51,20 @@ class LineRuns:
             self.levels.append([])
         self.levels[level].append(path)
 
-    def add(self, lines: DataFrame) -> None:
-        """Add one batch of ``(doc_id, high, low)``, with each line once per document, as a run."""
+    def add(self, lines: DataFrame) -> DataFrame:
+        """Add one batch of ``(doc_id, high, low)``, with each line once per document, as a run.
+
+        Returns the rows of that run whose line is in no earlier one.
+        """
+        earlier = self.totals() if self.written else None
         self._write(lines.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")), 0)
+        run = self.spark.read.parquet(self.levels[0][-1])
         level = 0
         while len(self.levels[level]) >= self.fanout:
             merged, self.levels[level] = self.levels[level], []
             self._write(self._merge(merged), level + 1)
             level += 1
+        return run if earlier is None else run.join(earlier, KEY, "left_anti")
 
     def _merge(self, paths: list[str]) -> DataFrame:
         return (self.spark.read.parquet(*paths).groupBy(*KEY)
@@ -65,10 +75,6 @@ class LineRuns:
         paths = [path for level in self.levels for path in level]
         return self.spark.read.parquet(*paths) if len(paths) == 1 else self._merge(paths)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The rows of a batch whose line is in no run yet."""
-        return lines.join(self.totals(), KEY, "left_anti")
-
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
     """Remove lines that many documents share, except from the last document holding them.
@@ -87,11 +93,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     lines = materialize(
         texts.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.explode(F.array_distinct(F.transform(long_keys, key_hash))).alias("key"))
-        .select("doc_id", "key.*", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")), "lines")
-    runs = LineRuns(spark)
-    for batch in range(batches):
-        runs.add(lines.where(F.col("batch") == batch))
-    repeated = runs.totals().where(F.col("n_docs") >= min_docs)
+        .select("doc_id", "key.*"), "lines")
+    cuts = lines.approxQuantile("doc_id", [at / batches for at in range(batches)], 0.01)[1:]
+    runs, new, above = LineRuns(spark), [], F.lit(True)
+    for cut in [*sorted({int(cut) for cut in cuts}, reverse=True), None]:
+        within = F.lit(True) if cut is None else F.col("doc_id") >= cut
+        new.append(runs.add(lines.where(above & within)))
+        above = F.lit(True) if cut is None else F.col("doc_id") < cut
+    keepers = reduce(DataFrame.union, new).select(*KEY, "last_doc")
+    repeated = runs.totals().where(F.col("n_docs") >= min_docs).select(*KEY).join(keepers, KEY)
     dropped = (lines.join(repeated, KEY).where(F.col("doc_id") < F.col("last_doc"))
                .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("dropped")))
     split = F.split("text", "\n", -1)

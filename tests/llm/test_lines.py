@@ -40,4 +40,11 @@ def test_runs_merge_by_level_and_know_earlier_lines(spark):
     assert {(r.high, r.low): (r.n_docs, r.last_doc) for r in runs.totals().collect()} == {
         (1, 1): (5, 4), **{(d, 2): (1, d) for d in range(5)}}
     batch = spark.createDataFrame([(9, 1, 1), (9, 7, 7)], "doc_id long, high long, low long")
-    assert [r.high for r in runs.unseen(batch).collect()] == [7]
+    assert [r.high for r in runs.add(batch).collect()] == [7]
+
+
+def test_lines_repeated_across_batches_stay_in_the_last_document(docs):
+    texts = [f"{LONG} {i % 7}\n{LONG} {i % 40}\n{LONG} of {i} alone" for i in range(160)]
+    for batches in (1, 3, 9):
+        rows = drop_repeated_lines(docs(texts), min_docs=4, batches=batches).collect()
+        assert sorted(tuple(r) for r in rows) == sorted(brute_force(texts, min_docs=4))
