@@ -24,7 +24,7 @@ from emberflow.session import materialize, ship_package
 
 SLOTS = 1 << 19  # counters of the rarity table, 2 MB at any size of corpus
 BLOCK = 1 << 10
-BINS = 16
+BINS = 128  # hash ranges whose shingles are counted for each document
 ORDERS = 8  # orders of documents from which shingles take their second leader
 
 
@@ -89,7 +89,7 @@ def prefixes(texts: DataFrame, rarity: np.ndarray, words: int, percent: int) ->
                 n = np.bincount(rows, minlength=len(offsets) - 1)
                 first = np.append(0, np.cumsum(n))
                 digests = [np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(salt)))) for salt in (1, 2)]
-                bins = np.bincount(rows * BINS + (values >> np.uint64(60)).astype(np.int64), minlength=len(n) * BINS)
+                bins = np.bincount(rows * BINS + (values % np.uint64(BINS)).astype(np.int64), minlength=len(n) * BINS)
                 order = np.lexsort((values, rarity.value[(values % np.uint64(SLOTS)).astype(np.int64)], rows))
                 keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
                 place = np.arange(len(rows)) - first[rows]
@@ -116,6 +116,12 @@ def near(percent: int) -> Column:
         F.least(F.col("n") - F.col("at"), F.col("m") - F.col("to")), percent)
 
 
+def allowed(percent: int) -> Column:
+    """Whether counts of shingles by hash range leave room for enough common ones."""
+    common = F.aggregate(F.zip_with("bins", "others", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return enough(common, percent)
+
+
 def overlapping(pairs: DataFrame, packed: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, from their texts."""
     texts = (pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("packed").alias("left")), "a")
@@ -179,14 +185,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     packed = materialize(packed_texts(texts).join(active, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "packed_texts")
     bins = classes.select("doc_id", "n", "bins")
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Each pair once, if the counts of its shingles by hash range allow enough common ones."""
-        common = F.aggregate(F.zip_with("bins", "others", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-        left = bins.select(F.col("doc_id").alias("a"), "n", "bins")
-        right = bins.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("bins").alias("others"))
-        return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-                .where(enough(common, percent)).select("a", "b"))
-
     # A first round compares each document only with two that have the shingle:
     # the first one, and one that is first in another order.  That joins up
     # large groups of near copies in a number of pairs that grows with the
@@ -197,7 +195,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                .where(F.col("doc_id") != F.col("leader.doc_id"))
                .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"),
                        "leader.n", "leader.at", "m", "to"))
-    compared = materialize(candidates(starred.where(near(percent))), "first_pairs")
+    compared = materialize(
+        starred.where(near(percent)).select("a", "b").distinct()
+        .join(bins.select(F.col("doc_id").alias("a"), "n", "bins"), "a")
+        .join(bins.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("bins").alias("others")), "b")
+        .where(allowed(percent)).select("a", "b"), "first_pairs")
     links = materialize(overlapping(compared, packed, words, percent), "first_links")
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     rooted = materialize(
@@ -205,12 +207,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .withColumn("root", F.coalesce("root", "doc_id")), "rooted_prefixes")
     mixed = (rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where(F.col("low") < F.col("high")).select("token"))
-    rooted = rooted.join(mixed, "token", "left_semi")
-    apart = (rooted.select("token", F.col("doc_id").alias("a"), "n", "at", "root")
+    # Only few shingles are left, so their documents can carry the counts into
+    # the join, which then puts out no pair that these rule out.
+    rooted = materialize(rooted.join(mixed, "token", "left_semi").join(bins.select("doc_id", "bins"), "doc_id"), "mixed_prefixes")
+    apart = (rooted.select("token", F.col("doc_id").alias("a"), "n", "at", "root", "bins")
              .join(rooted.select("token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"),
-                                 F.col("root").alias("other")), "token")
-              .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other")) & near(percent)))
-    rest = candidates(apart).join(compared, ["a", "b"], "left_anti")
+                                 F.col("root").alias("other"), F.col("bins").alias("others")), "token")
+             .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other")) & near(percent) & allowed(percent)))
+    rest = apart.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
     groups = connected_components(links.union(overlapping(rest, packed, words, percent)))
     group_of = (classes.select(*digest, F.col("doc_id").alias("node")).join(groups, "node", "left")
                 .select(*digest, F.coalesce("root", "node").alias("component_id")))
