@@ -7,8 +7,9 @@ distributions are smoothed towards those of the suffix, so every text has a
 probability.  A text is scored from the longest kept suffix at each byte.
 
 Every context is tested on its own evidence, so a larger corpus keeps more of
-them.  The frequent ones, whose number has a bound, are looked up in each task;
-the others stay in a table that texts join where they reach one.
+them.  The most frequent ones make up a tree that each task reads texts with,
+and the counts of the next ones are looked up by hash; both have a bound.  The
+others stay in a table that texts join where they reach one.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm.buffers import LOWER, WHITE_SPACE, Powers, SpanHash, byte_codes, slices, word_bounds
+from emberflow.llm.buffers import LOWER, WHITE_SPACE, Powers, SpanHash, byte_codes, mix, slices, word_bounds
 from emberflow.llm.frames import documents, input_mb, map_batches, shuffle_width
 from emberflow.llm.language import fold
 from emberflow.session import materialize
@@ -31,7 +33,10 @@ SPACE = 32
 STRIDE = 512
 #: A context is kept if its own counts make the corpus this many nats likelier.
 EVIDENCE = 200.0
-STATES = 150_000  # the most frequent contexts, which each task holds in memory
+STATES = 30_000  # the most frequent contexts, which make up the tree that each task reads texts with
+HELD = 300_000  # the next ones, whose counts each task looks up
+MARK_BITS = 25
+BLOCK = 1 << 15  # bytes of text whose contexts are looked up at once
 SMOOTHING = 2.0
 #: Words with at least this share of all tokens are looked up in each task, at most 1 / FREQUENT of them.
 FREQUENT = 3e-7
@@ -67,13 +72,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     """How often each token occurs: ``word, count``."""
 
     def run(batches):
-        powers = Powers()
+        powers, parts = Powers(), []
+
+        def held():
+            words, counts = merged(*(np.concatenate(x) for x in zip(*parts)))
+            parts.clear()
+            return pa.record_batch([pa.array(words), pa.array(counts)], names=["word", "count"])
+
         for batch in batches:
-            for _, data, offsets in slices(batch.column(1), 8 << 20):
+            for _, data, offsets in slices(batch.column(1)):
                 hashes, first, *_ = tokens(data, offsets, powers)
                 words, counts = np.unique(hashes, return_counts=True)
-                yield pa.record_batch([pa.array(np.append(words, END_TOKEN)), pa.array(np.append(counts, len(first) - 1))],
-                                      names=["word", "count"])
+                parts.append((np.append(words, END_TOKEN), np.append(counts, len(first) - 1)))
+                if sum(len(p[0]) for p in parts) > 1 << 20:
+                    yield held()
+        if parts:
+            yield held()
 
     return map_batches(texts, "word long, count long", run).groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -96,14 +110,43 @@ def gram_at_each_place(padded: np.ndarray) -> np.ndarray:
     return np.ndarray(len(padded), ">u8", np.append(np.zeros(DEPTH, np.uint8), padded).tobytes(), 0, (1,)).astype(np.uint64)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often each byte follows each context of DEPTH bytes: ``gram, count``, summed within parts of tasks only."""
+def pack_grams(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distinct grams and their counts as one value.
+
+    Sorted by the bytes before the last one, nearest first, neighbours mostly
+    differ in a few low bits.
+    """
+    order = (grams >> np.uint64(8)).byteswap() | grams & np.uint64(255)
+    places = np.argsort(order)
+    steps = np.diff(order[places], prepend=np.uint64(0))
+    return zstandard.compress(b"".join(np.ascontiguousarray(x.view(np.uint8).reshape(-1, 8).T).tobytes()
+                                       for x in (steps, counts[places].astype(np.int64))), 1)
+
+
+def unpack_grams(value: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = (np.ascontiguousarray(x.T).view(np.uint64).ravel()
+                     for x in np.frombuffer(zstandard.decompress(value), np.uint8).reshape(2, 8, -1))
+    order = np.cumsum(steps, dtype=np.uint64)
+    return (order & ~np.uint64(255)).byteswap() << np.uint64(8) | order & np.uint64(255), counts.view(np.int64)
+
+
+def count_grams(texts: DataFrame, low: int, buckets: int) -> DataFrame:
+    """How often each byte follows each context of DEPTH bytes: ``bucket, grams``, summed within parts of tasks only.
+
+    The grams travel packed; a partition has all whose contexts end in the same ``low`` bytes.
+    """
 
     def run(batches):
         powers, parts = Powers(), []
 
         def batch_of(grams, counts):
-            return pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "count"])
+            bucket = (mix(grams >> np.uint64(8) & low_bytes(low)) >> np.uint64(48)).astype(np.int64) * buckets >> 16
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            own = {b: order[ends[b]:ends[b + 1]] for b in range(buckets) if ends[b] < ends[b + 1]}
+            return pa.record_batch([pa.array(own.keys(), pa.int32()),
+                                    pa.array([pack_grams(grams[x], counts[x]) for x in own.values()], pa.binary())],
+                                   names=["bucket", "grams"])
 
         for batch in batches:
             for _, data, offsets in slices(batch.column(1)):
@@ -118,23 +161,28 @@ def count_grams(texts: DataFrame) -> DataFrame:
         if parts:
             yield batch_of(*merged(*(np.concatenate(x) for x in zip(*parts))))
 
-    return map_batches(texts, "gram long, count long", run)
+    return map_batches(texts, "bucket int, grams binary", run).repartitionById(buckets, "bucket")
 
 
-def tested(grams: DataFrame, low: int, high: int, evidence: float, width: int) -> DataFrame:
+def tested(grams: DataFrame, low: int, high: int, evidence: float) -> DataFrame:
     """Compare the contexts of ``low + 1`` to ``high`` bytes with their suffixes.
 
-    Contexts that end in the same ``low`` bytes meet in one task, as one row
-    for each distinct gram.  Returns the rows ``size, gram, count, total`` of
-    the contexts that pass, and the counts of all contexts of ``low`` bytes,
-    which have no total.
+    Takes ``gram, count`` or packed grams; contexts that end in the same
+    ``low`` bytes must be in one partition.  Returns the rows ``size, gram,
+    count, total`` of the contexts that pass, one for each distinct gram, and
+    the counts of all contexts of ``low`` bytes, which have no total.
     """
+    packed = "grams" in grams.columns
 
     def run(batches):
-        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        if packed:
+            parts = [unpack_grams(value) for b in batches for value in b.column(1).to_pylist()]
+        else:
+            parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
         if not parts:
             return
         grams, counts = merged(*(np.concatenate(x) for x in zip(*parts)))
+        parts.clear()
 
         def totals(grams, counts):
             """Number of each gram's context, and the sum of its counts."""
@@ -155,8 +203,7 @@ def tested(grams: DataFrame, low: int, high: int, evidence: float, width: int) -
             grams, counts = shorter, sums
         yield batch_of(low, grams, counts, pa.nulls(len(grams), pa.int64()))
 
-    suffix = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << 8 * low) - 1)
-    return map_batches(grams.select("gram", "count").repartition(width, suffix), "size int, gram long, count long, total long", run)
+    return map_batches(grams, "size int, gram long, count long, total long", run)
 
 
 def kept_contexts(texts: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
@@ -166,9 +213,12 @@ def kept_contexts(texts: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
     how often its context occurs.  The empty context is always kept.
     """
     width = shuffle_width(texts.sparkSession, input_mb(texts), 16)
-    grams, kept = count_grams(texts), []
+    grams, kept = count_grams(texts, 3, width), []
     for low, high, tasks in ((3, DEPTH, width), (1, 3, 16), (0, 1, 1)):
-        level = materialize(tested(grams, low, high, evidence, tasks), "contexts")
+        if kept:
+            suffix = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << 8 * low) - 1)
+            grams = grams.select("gram", "count").repartition(tasks, suffix)
+        level = materialize(tested(grams, low, high, evidence), "contexts")
         kept.append(level.where("total IS NOT NULL"))
         grams = level.where("total IS NULL")
     root = grams.withColumn("total", F.lit(grams.agg(F.sum("count")).first()[0] or 0).cast("long"))
@@ -219,17 +269,6 @@ class SuffixTree:
                 self.leads[at(n, levels[n + 1] >> 8), self.symbol[levels[n + 1] & 255]] = np.arange(base[n + 1], base[n + 2])
         self.scores = np.log10(chance).astype(np.float32)
         self.sizes = np.repeat(np.arange(DEPTH + 1), np.diff(base)).astype(np.int32)
-        self.levels, self.base = levels, base
-
-    def longest_suffixes(self, sizes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The state of the longest suffix that each context has in the tree."""
-        found = np.zeros(len(contexts), np.int64)
-        for n in range(1, DEPTH + 1):
-            own = contexts & ((1 << 8 * n) - 1)
-            at = np.minimum(np.searchsorted(self.levels[n], own), max(0, len(self.levels[n]) - 1))
-            if len(self.levels[n]):
-                found = np.where((sizes >= n) & (self.levels[n][at] == own), self.base[n] + at, found)
-        return found
 
 
 def places(padded: np.ndarray, symbol: np.ndarray, leads: np.ndarray) -> np.ndarray:
@@ -253,34 +292,106 @@ def places(padded: np.ndarray, symbol: np.ndarray, leads: np.ndarray) -> np.ndar
     return out.T.ravel()[:n]
 
 
-def most_frequent(kept: DataFrame, states: int) -> Column:
-    """Whether a context is among the ``states`` most frequent ones, or somewhat fewer; the empty one always is."""
-    level = F.floor(8 * F.log2("total"))
-    levels = (kept.where("size > 0").groupBy("size", F.shiftrightunsigned("gram", 8)).agg(F.first(level).alias("level"))
-              .groupBy("level").count().toPandas().sort_values("level", ascending=False))
-    fitting = levels["level"][levels["count"].cumsum() <= states]
-    return (F.col("size") == 0) | (level >= int(fitting.min()) if len(fitting) else F.lit(False))
+def frequency_level(total: str) -> Column:
+    """How frequent a context is, in eighths of a doubling."""
+    return F.floor(8 * F.log2(total))
+
+
+def least_levels(kept: DataFrame, *limits: int) -> list[int]:
+    """For each limit, the frequency level from which on there are at most that many contexts."""
+    levels = (kept.where("size > 0").groupBy("size", F.shiftrightunsigned("gram", 8))
+              .agg(F.first(frequency_level("total")).alias("level"))
+              .groupBy("level").count().toArrow().to_pandas().sort_values("level", ascending=False))
+    fitting = [levels["level"][levels["count"].cumsum() <= limit] for limit in limits]
+    return [int(x.min()) if len(x) else 1 << 20 for x in fitting]
+
+
+def context_keys(sizes: np.ndarray | np.uint64, contexts: np.ndarray) -> np.ndarray:
+    """One number for a context and its size."""
+    return contexts | sizes << np.uint64(56)
+
+
+def marks(keys: np.ndarray) -> np.ndarray:
+    """The bit that stands for each context among 1 << MARK_BITS."""
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
-def ways_out(tree: SuffixTree, rare: DataFrame) -> np.ndarray:
-    """For each state and the byte before it, whether a context outside the tree goes on that way."""
-    shared = rare.sparkSession.sparkContext.broadcast(tree)
+class ContextCounts:
+    """What follows each of a set of contexts, found by hash."""
+
+    def __init__(self, kept: pd.DataFrame) -> None:
+        grams = kept["gram"].to_numpy(np.int64).view(np.uint64)
+        contexts = context_keys(kept["size"].to_numpy().astype(np.uint64), grams >> np.uint64(8))
+        self.contexts, heads = np.unique(contexts, return_index=True)
+        keys = np.append(mix(self.contexts), self.next_keys(contexts, grams))
+        counts = np.append(kept["total"].to_numpy(np.int64)[heads], kept["count"].to_numpy(np.int64))
+        order = np.argsort(keys)
+        # Keys are spread evenly, so their leading bits tell where to look.
+        self.keys, self.counts = np.append(keys[order], np.uint64((1 << 64) - 1)), np.append(counts[order], 0)
+        self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
+        leading = np.arange(1 << 64 - int(self.shift), dtype=np.uint64)
+        self.starts = np.searchsorted(keys[order], leading << self.shift).astype(np.int32)
+
+    @staticmethod
+    def next_keys(contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return mix(mix(contexts) + (grams & np.uint64(255)) + np.uint64(1))
+
+    def _of(self, keys: np.ndarray) -> np.ndarray:
+        at = self.starts[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+    def totals(self, contexts: np.ndarray) -> np.ndarray:
+        """How often each context occurs; 0 if it is not in the set."""
+        return self._of(mix(contexts))
+
+    def seen(self, contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """How often the last byte of each gram follows its context."""
+        return self._of(self.next_keys(contexts, grams))
+
+
+def marked_contexts(held: ContextCounts, rare: DataFrame) -> np.ndarray:
+    """Bits of all contexts outside the tree; a few others share them."""
 
     def run(batches):
         for batch in batches:
-            sizes, contexts = (batch.column(i).to_numpy() for i in range(2))
-            states = shared.value.longest_suffixes(sizes, contexts)
-            before = contexts >> 8 * shared.value.sizes[states].astype(np.int64) & 255
-            yield pa.record_batch([pa.array(np.unique(states << 8 | before))], names=["way"])
+            sizes, contexts = (batch.column(i).to_numpy().astype(np.uint64) for i in range(2))
+            yield pa.record_batch([np.unique(marks(context_keys(sizes, contexts)))], names=["mark"])
+
+    marked = np.zeros(1 << MARK_BITS, bool)
+    marked[marks(held.contexts)] = True
+    marked[map_batches(rare.select("size", "context"), "mark long", run).distinct().toArrow().to_pandas()["mark"].to_numpy(np.int64)] = True
+    return np.packbits(marked)
 
-    ways = map_batches(rare.select("size", "context"), "way long", run).distinct().toPandas()["way"]
-    marks = np.zeros(len(tree.scores) << 8, bool)
-    marks[ways.to_numpy(np.int64)] = True
-    return np.packbits(marks)
+
+def read_on(grams: np.ndarray, scores: np.ndarray, sizes: np.ndarray, held: ContextCounts, marked: np.ndarray):
+    """Go on from the tree's contexts, of ``sizes`` bytes, to the longer ones that a task holds.
+
+    Updates scores and sizes.  Returns the places where a still longer context
+    may be known elsewhere.
+    """
+    further = np.zeros(len(grams), bool)
+    for start in range(0, len(grams), BLOCK):
+        part = slice(start, start + BLOCK)
+        own, score, known = grams[part], scores[part], sizes[part]
+        for size in range(1, DEPTH + 1):
+            keys = context_keys(np.uint64(size), own >> np.uint64(8) & low_bytes(size))
+            mark = marks(keys)
+            at = np.flatnonzero((marked[mark >> 3] << (mark & 7).astype(np.uint8) & 128).astype(bool) & (known < size))
+            total = held.totals(keys[at])
+            further[start + at[total == 0]] = True
+            at, total = at[total > 0], total[total > 0]
+            seen = held.seen(keys[at], own[at])
+            score[at] = np.log10((seen + SMOOTHING * 10 ** score[at]) / (total + SMOOTHING))
+            known[at] = size
+    return np.flatnonzero(further)
 
 
 def longer_context_gains(scored: DataFrame, rare: DataFrame) -> DataFrame:
-    """What the contexts outside the tree add to the score of each text: ``row, gain``.
+    """What the contexts that no task holds add to the score of each text: ``row, gain``.
 
     The gain depends on the gram alone, so each distinct one is looked up once.
     """
@@ -297,7 +408,8 @@ def longer_context_gains(scored: DataFrame, rare: DataFrame) -> DataFrame:
     return reached.join(gains, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE, states: int = STATES) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE, states: int = STATES,
+                held: int = HELD) -> DataFrame:
     """Log10 probabilities of all texts under models learned from ``training``.
 
     Both take ``doc_id, text``; other columns are ignored.  Words are separated
@@ -306,8 +418,8 @@ def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE
     row: ``doc_id``; ``n_tokens``; ``n_known``, those seen in training;
     ``train_tokens``; ``base_score`` from single-token counts with 0.1 added to
     each; and ``score`` from the suffix tree.  A context is kept for at least
-    ``evidence`` nats.  ``states`` only sets how many contexts each task holds
-    in memory, not the scores.
+    ``evidence`` nats.  ``states`` and ``held`` only set how many contexts each
+    task holds in memory, as a tree and as counts, not the scores.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -315,17 +427,18 @@ def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE
     words = materialize(count_words(training), "word_counts")
     sums = words.where(F.col("count") > 0).agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     n, v = int(sums["n"] or 0), int(sums["v"])
-    frequent = words.where((F.col("count") >= FREQUENT * n) & (F.col("count") > 0)).toPandas().sort_values("word")
+    frequent = words.where((F.col("count") >= FREQUENT * n) & (F.col("count") > 0)).toArrow().to_pandas().sort_values("word")
     kept = kept_contexts(training, evidence)
-    in_tree = most_frequent(kept, states)
-    tree = SuffixTree(kept.where(in_tree).toPandas())
+    level, (tree_level, held_level) = frequency_level("total"), least_levels(kept, states, states + held)
+    tree = SuffixTree(kept.where((F.col("size") == 0) | (level >= tree_level)).toArrow().to_pandas())
+    counted = ContextCounts(kept.where((F.col("size") > 0) & (level < tree_level) & (level >= held_level)).toArrow().to_pandas())
     rare = materialize(
-        kept.where(~in_tree).groupBy("size", F.shiftrightunsigned("gram", 8).alias("context"))
+        kept.where((F.col("size") > 0) & (level < held_level)).groupBy("size", F.shiftrightunsigned("gram", 8).alias("context"))
         .agg(F.first("total").alias("total"),
              F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255).cast("int"), "count"))).alias("next")),
         "rare_contexts")
     model = spark.sparkContext.broadcast((
-        (tree.symbol, tree.leads), tree.scores.ravel(), tree.sizes, ways_out(tree, rare),
+        (tree.symbol, tree.leads), tree.scores.ravel(), tree.sizes, counted, marked_contexts(counted, rare),
         frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
@@ -336,29 +449,26 @@ def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE
 
     def run(batches):
         powers, done = Powers(), TaskContext.get().partitionId() << 40
-        tree, scores, sizes, ways, common, counts = model.value
+        tree, scores, state_sizes, counted, marked, common, counts = model.value
         width = tree[1].shape[1]
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
                 hashes, first, padded, begin, stop = tokens(data, offsets, powers)
                 size = len(first) - 1
                 at = places(padded, *tree)
-                sums = np.append(0, np.cumsum(scores[at], dtype=np.float64))
-                # Bytes before which a longer context may stand that is not in the tree, each distinct one once a row.
                 # A byte's state is that of the bytes before it.
-                state = at // width
-                way = state << 8 | padded[np.maximum(np.arange(len(at)) - sizes[state] - 1, 0)]
-                longer = ways[way >> 3] >> (7 - (way & 7)).astype(np.uint8) & 1
-                longer[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = 0
-                longer = np.flatnonzero(longer)
-                text = np.searchsorted(stop, longer, side="right")
-                grams = gram_at_each_place(padded)[longer]
+                own, sizes, grams = scores[at].astype(np.float64), state_sizes[at // width], gram_at_each_place(padded)
+                sizes[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = DEPTH
+                longer = read_on(grams, own, sizes, counted, marked)
+                sums = np.append(0, np.cumsum(own))
+                # Contexts known elsewhere are asked for once a row.
+                text, grams = np.searchsorted(stop, longer, side="right"), grams[longer]
                 order = np.lexsort((grams, text))
                 text, grams, longer = text[order], grams[order], longer[order]
                 heads = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))[:len(text)])
                 reached = pa.StructArray.from_arrays(
                     [pa.array(grams[heads].view(np.int64)), pa.array(np.diff(np.append(heads, len(text)))),
-                     pa.array(scores[at[longer[heads]]].astype(np.float64)), pa.array(sizes[state[longer[heads]]])],
+                     pa.array(own[longer[heads]]), pa.array(sizes[longer[heads]])],
                     names=["gram", "times", "score", "size"])
                 rows = np.append(np.repeat(np.arange(size), np.diff(first)), np.arange(size))
                 words = np.append(hashes, np.full(size, END_TOKEN))

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from emberflow.llm.language import fold
-from emberflow.llm.suffix_tree import DEPTH, SMOOTHING, SuffixTree, kept_contexts, places, score_texts
+from emberflow.llm.suffix_tree import (
+    DEPTH, SMOOTHING, SuffixTree, kept_contexts, pack_grams, places, score_texts, unpack_grams)
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -95,6 +96,26 @@ def test_contexts_and_scores_match_brute_force(docs, odd_texts):
         assert got == pytest.approx({i: score(text) for i, text in enumerate(texts)}, rel=1e-4)
 
 
+def test_scores_do_not_depend_on_where_contexts_are_held(docs, odd_texts):
+    learned = ["the cat sat on the mat", "The dog sat on the cat", "a cat and a dog"] * 4 + odd_texts[:5]
+    texts = learned + ["the dot sat", "zebra", "the cat sat on the mat and the dog"]
+    _, score = brute_force(learned, 4)
+    for states, held in ((20, 0), (20, 20), (0, 40), (0, 0)):
+        got = {r.doc_id: r.score for r in score_texts(docs(texts), docs(learned), 4, states, held).collect()}
+        assert got == pytest.approx({i: score(text) for i, text in enumerate(texts)}, rel=1e-4)
+
+
+def test_packed_grams_come_back_whole_and_small():
+    text = np.frombuffer(" ".join(f"line {i} of the text" for i in range(5000)).encode(), np.uint8)
+    grams, counts = np.unique(np.lib.stride_tricks.sliding_window_view(text, 8).copy().view(">u8").astype(np.uint64),
+                              return_counts=True)
+    packed = pack_grams(grams, counts)
+    again, times = unpack_grams(packed)
+    order = np.argsort(again)
+    assert (again[order] == grams).all() and (times[order] == counts).all()
+    assert len(packed) < 3 * len(grams)
+
+
 def test_more_text_keeps_more_contexts(docs):
     lines = [f"line {i * i} of {i % 7} has {i * 37 % 101} words" for i in range(300)]
     few, many = (kept_contexts(docs(lines[:n])).count() for n in (60, 300))
