@@ -5,6 +5,9 @@ other one gives its grams of the same length.  One edit leaves one of the
 chunks whole, moved by one place at most, so the two meet in a join on chunk
 and place.  Frequent chunks ("tion") would bring too many words together,
 so the rest of each word is cut by the same rule once more.
+
+The joins ask for a merge.  Spark plans with the size of the stored words, which
+is far below that of their chunks in memory, and would collect those on the driver.
 """
 
 from __future__ import annotations
@@ -71,7 +74,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.col("word").alias("b"), F.col("n").alias("m"),
                          F.explode(F.concat(chunk_keys(size), chunk_keys(size + 1))).alias("key"))
     shorter = F.char_length("b") < F.char_length("a")
-    return (chunks.join(grams, "key")
+    return (chunks.join(grams.hint("merge"), "key")
             .where((shorter | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "n", "b", "m").distinct())
 
@@ -85,7 +88,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     while not paths.where("moved").isEmpty():
         further = paths.select(F.col("word").alias("root"), F.col("root").alias("next"))
         paths = materialize(
-            paths.join(further, "root", "left")
+            paths.join(further.hint("merge"), "root", "left")
             .select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
     return paths.select("word", "root")
 
@@ -116,6 +119,6 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     judged = materialize(best.select("word", "n_near", F.when(usual, F.col("best.form")).alias("form"),
                                      F.when(usual, -F.col("best.less")).alias("form_n")), "judged_words")
     roots = last_forms(judged.where(F.col("form").isNotNull()))
-    return (words.join(judged, "word", "left").join(roots, "word", "left")
+    return (words.join(judged.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n",
                     F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"))

@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from emberflow.llm.spelling import spelling_variants
+from emberflow.llm.spelling import near_words, spelling_variants
+from emberflow.session import materialize
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -60,3 +61,10 @@ def test_empty_tables_and_short_words(docs):
     assert spelling_variants(docs([None, "", "tiny word tiny tiny"])).collect() == []
     with pytest.raises(ValueError):
         spelling_variants(docs([]), min_length=3)
+
+
+def test_chunks_of_words_are_not_collected_on_the_driver(spark):
+    words = materialize(spark.createDataFrame([("usual", 9), ("usuel", 3)], "word string, n long"), "words")
+    near = near_words(words)
+    assert near.count() == 1
+    assert "Broadcast" not in near._jdf.queryExecution().sparkPlan().toString()
