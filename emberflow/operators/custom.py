@@ -246,8 +246,7 @@ def window_aggregate(df: DataFrame, group: list[str], value: str, agg: Aggregate
 
     ship_package(df.sparkSession)
     partials = df.select(*group, value).mapInPandas(partial, partial_schema)
-    ordered = partials.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group)
-    return ordered.mapInPandas(final, out_schema)
+    return _by_group(partials, group).sortWithinPartitions(*group).mapInPandas(final, out_schema)
 
 
 def _groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
@@ -272,7 +271,16 @@ def _groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple
         yield held_key, joined()
 
 
-def _per_group(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFrame], Any], schema) -> DataFrame:
+def _by_group(df: DataFrame, group: list[str]) -> DataFrame:
+    """Bring the rows of each group together, in as many tasks as a shuffle has.
+
+    Spark would merge small partitions, but Python's time per group does not follow their size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *[F.col(g) for g in group])
+
+
+def _per_group(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFrame], Any], schema,
+               order: str | None = None) -> DataFrame:
     """Call ``fn(key, rows)`` per group in one pass over hash-partitioned, sorted rows.
 
     ``fn`` returns a frame or a list of rows.  Groups are cut out of Arrow
@@ -296,11 +304,11 @@ def _per_group(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFram
             yield frame(out, schema)
 
     ship_package(df.sparkSession)
-    ordered = df.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group)
+    ordered = _by_group(df, group).sortWithinPartitions(*group, *([order] if order else []))
     return ordered.mapInPandas(run, schema)
 
 
 def window_apply(df: DataFrame, group: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                 schema) -> DataFrame:
-    """Call ``fn(key, rows)`` once per group (key and window) with all its rows."""
-    return _per_group(df, group, fn, schema)
+                 schema, order: str | None = None) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group (key and window) with all its rows, sorted by ``order`` if given."""
+    return _per_group(df, group, fn, schema, order)

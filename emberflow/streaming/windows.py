@@ -39,8 +39,7 @@ def landed_readings(lines: DataFrame) -> DataFrame:
 
 
 def temperature_steps(key: tuple, rows: pd.DataFrame) -> list[tuple]:
-    """The change of each reading from the one before it in its window; null for the first."""
-    rows = rows.sort_values("seq", kind="stable")
+    """The change of each reading, in the order given, from the one before it in its window; null for the first."""
     values = rows["temperature"].tolist()
     steps = [None, *(now - before for before, now in zip(values, values[1:]))]
     return [(*key, seq, step) for seq, step in zip(rows["seq"].tolist(), steps)]
@@ -48,12 +47,12 @@ def temperature_steps(key: tuple, rows: pd.DataFrame) -> list[tuple]:
 
 def window_functions(stored: DataFrame, aggregate: Aggregate, function: Callable[[tuple, pd.DataFrame], list[tuple]],
                      duration: str = "5 seconds") -> DataFrame:
-    """One row per window from the aggregate, and whatever rows the function emits for it."""
+    """One row per window from the aggregate, and whatever rows the function emits for its readings, given by seq."""
     windows = with_processing_window(stored, duration, "landed_at").select(*GROUP, "seq", "temperature")
     totals = window_aggregate(windows, GROUP, "temperature", aggregate, T.DoubleType(), "value")
     columns = ["function", *GROUP, "seq", "value"]
     return (totals.withColumns({"function": F.lit("aggregate"), "seq": F.lit(None).cast("long")}).select(columns)
-            .union(window_apply(windows, GROUP, function, RESULT).withColumn("function", F.lit("apply")).select(columns)))
+            .union(window_apply(windows, GROUP, function, RESULT, "seq").withColumn("function", F.lit("apply")).select(columns)))
 
 
 def run_windows(readings: DataFrame, out: str, state: str, checkpoint: str, aggregate: Aggregate,

@@ -1,4 +1,5 @@
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberflow.plans import custom, running, windows
 from emberflow.sources.lines import valid_readings
@@ -78,3 +79,15 @@ def test_split_fold_keeps_large_longs(spark):
              for more in ({}, {"combine": lambda a, b: a if b is None else b, "rows_per_bucket": 7})]
     want = [(big + i, big + i - 1 if i else None) for i in range(40)]
     assert all(sorted(map(tuple, fold.collect())) == want for fold in folds)
+
+
+def test_window_functions_get_ordered_rows_in_many_tasks(spark):
+    from pyspark import TaskContext
+
+    from emberflow.operators.custom import window_apply
+    rows = spark.range(400).select((F.col("id") % 100).alias("window"), (-F.col("id")).alias("seq"))
+    found = window_apply(rows, ["window"], lambda key, part: [
+        (*key, TaskContext.get().partitionId(), part["seq"].is_monotonic_increasing)],
+        T.StructType.fromDDL("window long, task long, ordered boolean"), "seq").collect()
+    assert len(found) == 100 and all(row.ordered for row in found)
+    assert len({row.task for row in found}) > 1
