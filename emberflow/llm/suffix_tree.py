@@ -9,7 +9,8 @@ probability.  A text is scored from the longest kept suffix at each byte.
 Every context is tested on its own evidence, so a larger corpus keeps more of
 them.  The most frequent ones make up a tree that each task reads texts with,
 and the counts of the next ones are looked up by hash; both have a bound.  The
-others stay in a table that texts join where they reach one.
+counts of the others stay in a table that texts join where they reach one;
+tasks only know which contexts those are.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from emberflow.session import materialize
 DEPTH = 7  # longest context, in bytes; with the next byte it fills a long
 END = 10  # stands after the last word, and DEPTH times before the first
 SPACE = 32
-STRIDE = 512
+STRIDE = 256
+SLICE = 1 << 19  # bytes of text read at once
+GRAMS = 1 << 21  # counted grams that a task holds at once
 #: A context is kept if its own counts make the corpus this many nats likelier.
 EVIDENCE = 200.0
 STATES = 30_000  # the most frequent contexts, which make up the tree that each task reads texts with
@@ -43,16 +46,22 @@ FREQUENT = 3e-7
 END_TOKEN = 0  # stands for the end of a text among the word hashes
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray, powers: Powers):
-    """Hashes of the words of each row, where each row's begin, and the padded bytes of the rows.
+def lower_words(data: np.ndarray, offsets: np.ndarray):
+    """The bytes in lower case, where each word starts and ends, and where each row's words begin."""
+    data = LOWER[data]
+    return data, *word_bounds(data, offsets, WHITE_SPACE)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: Powers) -> np.ndarray:
+    return SpanHash(byte_codes(data), powers).of(starts, ends).view(np.int64)
+
+
+def padded_rows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
+    """The bytes that are scored, and where those of each row begin and stop.
 
     A row's bytes are DEPTH ends, then its words in lower case, each followed
-    by a space or, after the last one, by an end.  Also returns where the bytes
-    after the padding begin and stop.
+    by a space or, after the last one, by an end.  They begin after the ends.
     """
-    data = LOWER[data]
-    starts, ends, first = word_bounds(data, offsets, WHITE_SPACE)
-    hashes = SpanHash(byte_codes(data), powers).of(starts, ends).view(np.int64)
     counts, size = np.diff(first), ends - starts + 1
     before = np.append(0, np.cumsum(size))
     length = np.maximum(before[first[1:]] - before[first[:-1]], 1)
@@ -65,24 +74,23 @@ def tokens(data: np.ndarray, offsets: np.ndarray, powers: Powers):
     last = np.zeros(len(size), bool)
     last[first[1:][counts > 0] - 1] = True
     padded[(shift + size - 1)[~last]] = SPACE
-    return hashes, first, padded, begin, stop
+    return padded, begin, stop
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each token occurs: ``word, count``."""
 
     def run(batches):
-        powers, parts = Powers(), []
+        powers, parts = Powers(SLICE), []
 
         def held():
-            words, counts = merged(*(np.concatenate(x) for x in zip(*parts)))
-            parts.clear()
+            words, counts = merged(parts)
             return pa.record_batch([pa.array(words), pa.array(counts)], names=["word", "count"])
 
         for batch in batches:
-            for _, data, offsets in slices(batch.column(1)):
-                hashes, first, *_ = tokens(data, offsets, powers)
-                words, counts = np.unique(hashes, return_counts=True)
+            for _, data, offsets in slices(batch.column(1), SLICE):
+                data, starts, ends, first = lower_words(data, offsets)
+                words, counts = np.unique(word_hashes(data, starts, ends, powers), return_counts=True)
                 parts.append((np.append(words, END_TOKEN), np.append(counts, len(first) - 1)))
                 if sum(len(p[0]) for p in parts) > 1 << 20:
                     yield held()
@@ -97,12 +105,15 @@ def low_bytes(n: int) -> np.uint64:
     return np.uint64((1 << 8 * n) - 1)
 
 
-def merged(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each gram once, in order, with the sum of its counts."""
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram once, in order, with the sum of its counts; empties the list, so that its memory is free for this."""
+    grams, counts = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     order = np.argsort(grams)
-    grams = grams[order]
+    grams, counts = grams[order], counts[order]
+    del order
     heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-    return grams[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
+    return grams[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
 
 def gram_at_each_place(padded: np.ndarray) -> np.ndarray:
@@ -130,38 +141,40 @@ def unpack_grams(value: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (order & ~np.uint64(255)).byteswap() << np.uint64(8) | order & np.uint64(255), counts.view(np.int64)
 
 
+def packed_grams(batches, low: int, buckets: int):
+    """Count the grams of a task's texts: batches of ``bucket, grams``."""
+    parts = []
+
+    def batch_of(grams, counts):
+        bucket = ((mix(grams >> np.uint64(8) & low_bytes(low)) >> np.uint64(48)).astype(np.int64) * buckets >> 16).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        own = {b: order[ends[b]:ends[b + 1]] for b in range(buckets) if ends[b] < ends[b + 1]}
+        return pa.record_batch([pa.array(own.keys(), pa.int32()),
+                                pa.array([pack_grams(grams[x], counts[x]) for x in own.values()], pa.binary())],
+                               names=["bucket", "grams"])
+
+    for batch in batches:
+        for _, data, offsets in slices(batch.column(1), SLICE):
+            padded, begin, _ = padded_rows(*lower_words(data, offsets))
+            scored = np.ones(len(padded), bool)
+            scored[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+            parts.append(np.unique(gram_at_each_place(padded)[scored], return_counts=True))
+            if sum(len(p[0]) for p in parts) > GRAMS:
+                parts.append(merged(parts))
+                if len(parts[0][0]) > GRAMS // 2:
+                    yield batch_of(*parts.pop())
+    if parts:
+        yield batch_of(*merged(parts))
+
+
 def count_grams(texts: DataFrame, low: int, buckets: int) -> DataFrame:
     """How often each byte follows each context of DEPTH bytes: ``bucket, grams``, summed within parts of tasks only.
 
     The grams travel packed; a partition has all whose contexts end in the same ``low`` bytes.
     """
-
-    def run(batches):
-        powers, parts = Powers(), []
-
-        def batch_of(grams, counts):
-            bucket = (mix(grams >> np.uint64(8) & low_bytes(low)) >> np.uint64(48)).astype(np.int64) * buckets >> 16
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            own = {b: order[ends[b]:ends[b + 1]] for b in range(buckets) if ends[b] < ends[b + 1]}
-            return pa.record_batch([pa.array(own.keys(), pa.int32()),
-                                    pa.array([pack_grams(grams[x], counts[x]) for x in own.values()], pa.binary())],
-                                   names=["bucket", "grams"])
-
-        for batch in batches:
-            for _, data, offsets in slices(batch.column(1)):
-                _, _, padded, begin, stop = tokens(data, offsets, powers)
-                scored = np.ones(len(padded), bool)
-                scored[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-                parts.append(np.unique(gram_at_each_place(padded)[scored], return_counts=True))
-                if sum(len(p[0]) for p in parts) > 1 << 22:
-                    parts = [merged(*(np.concatenate(x) for x in zip(*parts)))]
-                    if len(parts[0][0]) > 1 << 21:
-                        yield batch_of(*parts.pop())
-        if parts:
-            yield batch_of(*merged(*(np.concatenate(x) for x in zip(*parts))))
-
-    return map_batches(texts, "bucket int, grams binary", run).repartitionById(buckets, "bucket")
+    return (map_batches(texts, "bucket int, grams binary", lambda batches: packed_grams(batches, low, buckets))
+            .repartitionById(buckets, "bucket"))
 
 
 def tested(grams: DataFrame, low: int, high: int, evidence: float) -> DataFrame:
@@ -181,8 +194,7 @@ def tested(grams: DataFrame, low: int, high: int, evidence: float) -> DataFrame:
             parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
         if not parts:
             return
-        grams, counts = merged(*(np.concatenate(x) for x in zip(*parts)))
-        parts.clear()
+        grams, counts = merged(parts)
 
         def totals(grams, counts):
             """Number of each gram's context, and the sum of its counts."""
@@ -212,7 +224,7 @@ def kept_contexts(texts: DataFrame, evidence: float = EVIDENCE) -> DataFrame:
     A gram is a context of ``size`` bytes and the byte after it; ``total`` is
     how often its context occurs.  The empty context is always kept.
     """
-    width = shuffle_width(texts.sparkSession, input_mb(texts), 16)
+    width = shuffle_width(texts.sparkSession, input_mb(texts), 8)
     grams, kept = count_grams(texts, 3, width), []
     for low, high, tasks in ((3, DEPTH, width), (1, 3, 16), (0, 1, 1)):
         if kept:
@@ -317,14 +329,21 @@ def marks(keys: np.ndarray) -> np.ndarray:
 
 
 class ContextCounts:
-    """What follows each of a set of contexts, found by hash."""
+    """What follows each of a set of contexts, found by hash.
 
-    def __init__(self, kept: pd.DataFrame) -> None:
+    Of the contexts in ``elsewhere`` it only knows that they are kept.
+    """
+
+    def __init__(self, kept: pd.DataFrame, elsewhere: np.ndarray) -> None:
         grams = kept["gram"].to_numpy(np.int64).view(np.uint64)
         contexts = context_keys(kept["size"].to_numpy().astype(np.uint64), grams >> np.uint64(8))
-        self.contexts, heads = np.unique(contexts, return_index=True)
-        keys = np.append(mix(self.contexts), self.next_keys(contexts, grams))
-        counts = np.append(kept["total"].to_numpy(np.int64)[heads], kept["count"].to_numpy(np.int64))
+        own, heads = np.unique(contexts, return_index=True)
+        marked = np.zeros(1 << MARK_BITS, bool)
+        marked[marks(own)] = marked[marks(elsewhere)] = True
+        self.marked = np.packbits(marked)
+        keys = np.concatenate([mix(own), self.next_keys(contexts, grams), mix(elsewhere)])
+        counts = np.concatenate([kept["total"].to_numpy(np.int64)[heads], kept["count"].to_numpy(np.int64),
+                                 np.full(len(elsewhere), -1)])
         order = np.argsort(keys)
         # Keys are spread evenly, so their leading bits tell where to look.
         self.keys, self.counts = np.append(keys[order], np.uint64((1 << 64) - 1)), np.append(counts[order], 0)
@@ -344,8 +363,13 @@ class ContextCounts:
             behind = behind[self.keys[at[behind]] < keys[behind]]
         return np.where(self.keys[at] == keys, self.counts[at], 0)
 
+    def may_have(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context has a mark; a few that are not kept share one."""
+        mark = marks(contexts)
+        return (self.marked[mark >> 3] << (mark & 7).astype(np.uint8) & 128).astype(bool)
+
     def totals(self, contexts: np.ndarray) -> np.ndarray:
-        """How often each context occurs; 0 if it is not in the set."""
+        """How often each context occurs; 0 if it is not kept, and -1 if its counts are elsewhere."""
         return self._of(mix(contexts))
 
     def seen(self, contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -353,25 +377,11 @@ class ContextCounts:
         return self._of(self.next_keys(contexts, grams))
 
 
-def marked_contexts(held: ContextCounts, rare: DataFrame) -> np.ndarray:
-    """Bits of all contexts outside the tree; a few others share them."""
-
-    def run(batches):
-        for batch in batches:
-            sizes, contexts = (batch.column(i).to_numpy().astype(np.uint64) for i in range(2))
-            yield pa.record_batch([np.unique(marks(context_keys(sizes, contexts)))], names=["mark"])
-
-    marked = np.zeros(1 << MARK_BITS, bool)
-    marked[marks(held.contexts)] = True
-    marked[map_batches(rare.select("size", "context"), "mark long", run).distinct().toArrow().to_pandas()["mark"].to_numpy(np.int64)] = True
-    return np.packbits(marked)
-
-
-def read_on(grams: np.ndarray, scores: np.ndarray, sizes: np.ndarray, held: ContextCounts, marked: np.ndarray):
+def read_on(grams: np.ndarray, scores: np.ndarray, sizes: np.ndarray, held: ContextCounts):
     """Go on from the tree's contexts, of ``sizes`` bytes, to the longer ones that a task holds.
 
     Updates scores and sizes.  Returns the places where a still longer context
-    may be known elsewhere.
+    is kept elsewhere.
     """
     further = np.zeros(len(grams), bool)
     for start in range(0, len(grams), BLOCK):
@@ -379,10 +389,9 @@ def read_on(grams: np.ndarray, scores: np.ndarray, sizes: np.ndarray, held: Cont
         own, score, known = grams[part], scores[part], sizes[part]
         for size in range(1, DEPTH + 1):
             keys = context_keys(np.uint64(size), own >> np.uint64(8) & low_bytes(size))
-            mark = marks(keys)
-            at = np.flatnonzero((marked[mark >> 3] << (mark & 7).astype(np.uint8) & 128).astype(bool) & (known < size))
+            at = np.flatnonzero(held.may_have(keys) & (known < size))
             total = held.totals(keys[at])
-            further[start + at[total == 0]] = True
+            further[start + at[total < 0]] = True
             at, total = at[total > 0], total[total > 0]
             seen = held.seen(keys[at], own[at])
             score[at] = np.log10((seen + SMOOTHING * 10 ** score[at]) / (total + SMOOTHING))
@@ -431,14 +440,16 @@ def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE
     kept = kept_contexts(training, evidence)
     level, (tree_level, held_level) = frequency_level("total"), least_levels(kept, states, states + held)
     tree = SuffixTree(kept.where((F.col("size") == 0) | (level >= tree_level)).toArrow().to_pandas())
-    counted = ContextCounts(kept.where((F.col("size") > 0) & (level < tree_level) & (level >= held_level)).toArrow().to_pandas())
     rare = materialize(
         kept.where((F.col("size") > 0) & (level < held_level)).groupBy("size", F.shiftrightunsigned("gram", 8).alias("context"))
         .agg(F.first("total").alias("total"),
              F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255).cast("int"), "count"))).alias("next")),
         "rare_contexts")
+    elsewhere = rare.select(F.shiftleft(F.col("size").cast("long"), 56).bitwiseOR(F.col("context")).alias("key")).toArrow()
+    counted = ContextCounts(kept.where((F.col("size") > 0) & (level < tree_level) & (level >= held_level)).toArrow().to_pandas(),
+                            elsewhere.to_pandas()["key"].to_numpy(np.int64).view(np.uint64))
     model = spark.sparkContext.broadcast((
-        (tree.symbol, tree.leads), tree.scores.ravel(), tree.sizes, counted, marked_contexts(counted, rare),
+        (tree.symbol, tree.leads), tree.scores.ravel(), tree.sizes, counted,
         frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
     floor = float(np.log10(n + 0.1 * (v + 1)))
 
@@ -448,18 +459,19 @@ def score_texts(docs: DataFrame, training: DataFrame, evidence: float = EVIDENCE
         return pa.ListArray.from_arrays(pa.array(ends), values)
 
     def run(batches):
-        powers, done = Powers(), TaskContext.get().partitionId() << 40
-        tree, scores, state_sizes, counted, marked, common, counts = model.value
+        powers, done = Powers(SLICE), TaskContext.get().partitionId() << 40
+        tree, scores, state_sizes, counted, common, counts = model.value
         width = tree[1].shape[1]
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1)):
-                hashes, first, padded, begin, stop = tokens(data, offsets, powers)
-                size = len(first) - 1
+            for row, data, offsets in slices(batch.column(1), SLICE):
+                data, starts, ends, first = lower_words(data, offsets)
+                hashes, size = word_hashes(data, starts, ends, powers), len(first) - 1
+                padded, begin, stop = padded_rows(data, starts, ends, first)
                 at = places(padded, *tree)
                 # A byte's state is that of the bytes before it.
                 own, sizes, grams = scores[at].astype(np.float64), state_sizes[at // width], gram_at_each_place(padded)
                 sizes[(begin[:, None] - np.arange(1, DEPTH + 1)).ravel()] = DEPTH
-                longer = read_on(grams, own, sizes, counted, marked)
+                longer = read_on(grams, own, sizes, counted)
                 sums = np.append(0, np.cumsum(own))
                 # Contexts known elsewhere are asked for once a row.
                 text, grams = np.searchsorted(stop, longer, side="right"), grams[longer]

@@ -1,14 +1,19 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from emberflow.llm import suffix_tree
 from emberflow.llm.language import fold
 from emberflow.llm.suffix_tree import (
-    DEPTH, SMOOTHING, SuffixTree, kept_contexts, pack_grams, places, score_texts, unpack_grams)
+    DEPTH, SMOOTHING, ContextCounts, SuffixTree, kept_contexts, pack_grams, packed_grams, places, read_on, score_texts,
+    unpack_grams)
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -105,6 +110,32 @@ def test_scores_do_not_depend_on_where_contexts_are_held(docs, odd_texts):
         assert got == pytest.approx({i: score(text) for i, text in enumerate(texts)}, rel=1e-4)
 
 
+def test_only_contexts_kept_elsewhere_are_asked_for(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MARK_BITS", 3)  # so few that all contexts share marks
+    grams = np.array([int.from_bytes(text) for text in (b"the cats", b"the dogs", b"a kitten")], np.uint64)
+    held = pd.DataFrame({"size": [1], "gram": [int.from_bytes(b"ts")], "count": [5], "total": [9]})
+    for elsewhere, asked in (([], []), ([2 << 56 | int.from_bytes(b"og")], [1])):
+        counted = ContextCounts(held, np.array(elsewhere, np.uint64))
+        scores, sizes = np.full(3, -1.0), np.zeros(3, np.int32)
+        assert read_on(grams, scores, sizes, counted).tolist() == asked
+        assert sizes.tolist() == [1, 0, 0]
+        assert scores == pytest.approx([math.log10((5 + SMOOTHING * 0.1) / (9 + SMOOTHING)), -1, -1])
+
+
+def test_counting_grams_takes_little_memory():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(97, 123, 1 << 16, np.uint8).tobytes().decode() for _ in range(160)]  # random letters
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        total = sum(int(unpack_grams(value)[1].sum()) for part in packed_grams([batch], 3, 12) for value in part.column(1).to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == sum(len(text) + 1 for text in texts)
+    assert peak < 150 << 20
+
+
 def test_packed_grams_come_back_whole_and_small():
     text = np.frombuffer(" ".join(f"line {i} of the text" for i in range(5000)).encode(), np.uint8)
     grams, counts = np.unique(np.lib.stride_tricks.sliding_window_view(text, 8).copy().view(">u8").astype(np.uint64),
