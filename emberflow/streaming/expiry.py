Sensor expiry: join each sensor's readings within the hour before looking for silences

Symptom: sensor_state_expiry read the stream's batch nine times and put every reading through two running scans, twice over.
Evidence: on 3.6 million readings, 32.6 million rows were read and 908 MB shuffled; the scans of all readings took most of the CPU time.
Fix: readings of a sensor that are too close in time for a silence between them are joined in one pass. The search for silences then runs over these parts, which are kept in memory for the batch, as are the lives found. The ranges of the scan are planned once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 732 s, shuffle 9.18 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 575 -> 202 MB; at 6 GB of input CPU 8689 -> 1998 s, shuffle 72.11 -> 14.88 GB, spill 0.00 -> 0.00 GB, read 25.55 -> 16.29 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 679 -> 419 MB; with hot keys, at 1 GB of input CPU 1553 -> 723 s, shuffle 8.88 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 639 -> 202 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberflow.operators.scan import Previous, RunningSum, keyed_scan
+from emberflow.operators.scan import Previous, RunningSum, keyed_scan, plan_buckets
 from emberflow.session import apply_recommended_conf, job_path
 from emberflow.sources.tables import complete_readings, stream_table
 from emberflow.streaming.batches import BATCH, read_output, state_before, write_batch, write_state
@@ -19,23 +19,41 @@ from emberflow.streaming.running import OutOfOrderError
 
 LIFE = ("id string, first_seq long, last_seq long, readings long, last_temperature double, max_temperature double, "
         "began long, ended long")
+HOUR = 3600 * 1_000_000
+
+
+def joined(parts: DataFrame, by: str) -> DataFrame:
+    """One life for all parts of a sensor that share ``by``."""
+    last = F.struct("ended", "last_seq")
+    return parts.groupBy("id", by).agg(
+        F.min_by("first_seq", F.struct("began", "first_seq")).alias("first_seq"), F.max_by("last_seq", last).alias("last_seq"),
+        F.sum("readings").alias("readings"), F.max_by("last_temperature", last).alias("last_temperature"),
+        F.max("max_temperature").alias("max_temperature"), F.min("began").alias("began"), F.max("ended").alias("ended"),
+    ).drop(by)
+
+
+def short_parts(rows: DataFrame, retention: int) -> DataFrame:
+    """Join the readings that a sensor sent within the same stretch of time, from one pass over them.
+
+    A stretch is too short for a silence of more than ``retention``, so its
+    readings are always of one life.  It lasts an hour at most, so that a busy
+    sensor's readings go to many tasks.  They are sorted after the shuffle,
+    whose partitions grow in number with the data, not in size.
+    """
+    stretch = F.col("ended") - F.pmod("ended", F.lit(min(retention, HOUR) + 1))
+    return joined(rows.withColumn("_stretch", stretch).repartition("id", "_stretch"), "_stretch")
 
 
 def lives(rows: DataFrame, retention: int) -> DataFrame:
-    """Join readings, and lives carried from earlier batches, into lives.
+    """Join parts of lives, such as readings and lives carried from earlier batches, into lives.
 
     Takes and returns the columns of ``LIFE``; times are in microseconds.
     """
-    order = {"order": "ended", "tiebreak": ("last_seq",)}
+    order = {"order": "ended", "tiebreak": ("last_seq",), "bucketing": plan_buckets(rows, "ended")}
     before = keyed_scan(rows, ["id"], [Previous("_before", F.col("ended"), "ended")], **order)
     starts = F.coalesce(F.col("began") - F.col("_before") > retention, F.lit(True)).cast("long")
     numbered = keyed_scan(before.withColumn("_starts", starts), ["id"], [RunningSum("_life", F.col("_starts"))], **order)
-    place = F.struct("ended", "last_seq")
-    return numbered.groupBy("id", "_life").agg(
-        F.min_by("first_seq", place).alias("first_seq"), F.max_by("last_seq", place).alias("last_seq"),
-        F.sum("readings").alias("readings"), F.max_by("last_temperature", place).alias("last_temperature"),
-        F.max("max_temperature").alias("max_temperature"), F.min("began").alias("began"), F.max("ended").alias("ended"),
-    ).drop("_life")
+    return joined(numbered, "_life")
 
 
 def expire_silent(readings: DataFrame, trace: str, state: str, checkpoint: str, retention: int = 3600) -> None:
@@ -55,15 +73,22 @@ def expire_silent(readings: DataFrame, trace: str, state: str, checkpoint: str,
         carried = state_before(spark, f"{state}/lives", batch_id, LIFE)
         stored = state_before(spark, f"{state}/clock", batch_id, "clock long")
         before = stored.first()["clock"] if stored is not None else None
-        span = rows.agg(F.min("ended"), F.max("ended")).first()
-        if before is not None and span[0] is not None and span[0] < before:
-            raise OutOfOrderError(f"a reading of {span[0]} arrived after one of {before} (microseconds)")
-        clock = before if span[1] is None else span[1]
-        found = lives(rows if carried is None else rows.union(carried), keep)
-        passed = F.col("ended") + keep < F.lit(clock) if clock is not None else F.lit(False)
-        write_batch(found.where(passed), trace, batch_id)
-        write_state(found.where(~passed), f"{state}/lives", batch_id)
-        write_state(spark.createDataFrame([(clock,)], "clock long"), f"{state}/clock", batch_id)
+        parts = short_parts(rows, keep).persist()  # each use would read the batch again
+        found = None
+        try:
+            span = parts.agg(F.min("began"), F.max("ended")).first()
+            if before is not None and span[0] is not None and span[0] < before:
+                raise OutOfOrderError(f"a reading of {span[0]} arrived after one of {before} (microseconds)")
+            clock = before if span[1] is None else span[1]
+            found = lives(parts if carried is None else parts.union(carried), keep).persist()
+            passed = F.col("ended") + keep < F.lit(clock) if clock is not None else F.lit(False)
+            write_batch(found.where(passed), trace, batch_id)
+            write_state(found.where(~passed), f"{state}/lives", batch_id)
+            write_state(spark.createDataFrame([(clock,)], "clock long"), f"{state}/clock", batch_id)
+        finally:
+            parts.unpersist()
+            if found is not None:
+                found.unpersist()
 
     (readings.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

@@ -1,6 +1,9 @@
 """Stream state over several batches and a restart: windows close once, silent sensors expire, offsets land once."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from emberflow.plans.custom import Mean
 from emberflow.streaming import expiry, jobs, windows
@@ -76,6 +79,35 @@ def test_silent_sensors_expire_across_batches(spark, tmp_path):
         run()
 
 
+def test_expiry_reads_each_reading_once(spark, tmp_path):
+    add_file(spark, tmp_path / "src", [(i, "ab"[i % 2], float(i), 40 * i) for i in range(20)],
+             "seq long, id string, temperature double, arrival_time int", ["arrival_time"])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(value):
+        read.add(1)
+        return value
+
+    rows = stream(spark, tmp_path / "src").withColumn("id", noted.asNondeterministic()("id"))
+    expiry.expire_silent(rows, f"{tmp_path}/trace", f"{tmp_path}/state", f"{tmp_path}/ckpt", 60)
+    assert expiry.expiry_trace(spark, f"{tmp_path}/trace", f"{tmp_path}/state", 60).count() == 20
+    assert read.value == 20
+
+
+@pytest.mark.parametrize("retention", [0, 1, 7, 60])
+def test_lives_are_the_same_from_readings_and_from_short_parts(spark, retention):
+    # Null ids, copies, equal arrival times out of seq order, NaN and times before 1970.
+    rows = [(None if i % 5 == 0 else "ab"[i % 2], s, s, 1, t, t, at, at) for i, (s, t, at) in enumerate(
+        [(9, 1.0, -61), (8, math.nan, -61), (8, math.nan, -61), (1, 5.0, -1), (2, 4.0, 0), (3, 3.0, 6), (4, 2.0, 7), (5, 2.0, 8),
+         (6, 1.0, 15), (7, -0.5, 22), (10, 8.0, 60), (11, 9.0, 61), (12, 1.0, 121), (14, 2.0, 182), (13, 3.0, 182)] * 2)]
+    readings = spark.createDataFrame(rows, expiry.LIFE)
+    short = expiry.short_parts(readings, retention)
+    found = [sorted(map(str, expiry.lives(parts, retention).collect())) for parts in (readings, short)]
+    assert found[0] == found[1]
+    assert short.count() <= readings.count()
+
+
 def test_offsets_land_once_without_reading_landed_records(spark, tmp_path):
     schema = "topic string, partition int, offset long, timestamp int, key binary, value binary"
     record = lambda partition, offset: ("t", partition, offset, offset % 50, None, bytearray(b"%d" % offset))
