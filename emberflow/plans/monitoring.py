Lateness settings report: keep two watermarks for each window, not a hottest reading for each setting

Symptom: lateness_settings_report spilled to disk when many windows were grouped at once.
Evidence: each window carried 16 hottest readings and 48 counts through the shuffle and its sort. On 36 million readings with 8 tasks in 6 GB, 2753 MB were spilled, more than half of it in that sort.
Fix: the watermark never falls, so the lowest watermark of a window and that of its hottest reading tell for every setting whether the window is missing or wrong. Counts that follow from others are no longer kept for each window.
Effect: at 1 GB of input CPU 1242 -> 541 s, shuffle 2.44 -> 2.01 GB, spill 2.59 -> 0.06 GB, read 0.78 -> 0.78 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 1443 -> 1107 MB; at 6 GB of input CPU 5480 -> 2663 s, shuffle 14.51 -> 11.69 GB, spill 17.83 -> 4.83 GB, read 4.66 -> 4.66 GB, longest task 120 -> 63 s, peak JVM execution memory of a task 1980 -> 1309 MB; with hot keys, at 1 GB of input CPU 939 -> 590 s, shuffle 2.16 -> 1.80 GB, spill 2.32 -> 0.10 GB, read 0.77 -> 0.77 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 1577 -> 1141 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.order import hottest_struct
@@ -60,27 +60,42 @@ FROM every JOIN usual USING (id) WHERE epoch_us(until) - epoch_us(silent_from) >
 
 
 def compare_settings(rows: DataFrame, bounds: tuple[int, ...], latenesses: tuple[int, ...], size: int = 10) -> DataFrame:
-    """What each out-of-order bound and allowed lateness costs, from one scan and one grouping of the readings."""
-    traced = with_event_window(watermark_before(rows, 0), size)
-    best, end = hottest_struct(["seq"]), F.col("window_end")
+    """What each out-of-order bound and allowed lateness costs, from one scan and one grouping of the readings.
+
+    The watermark never falls, so a window is missing if even the reading with
+    the lowest watermark is late, and wrong if only its hottest reading is.
+    Windows therefore keep these two watermarks, not a hottest reading for
+    each setting.
+    """
+    end = F.col("window_end")
     settings = [(bound, lateness) for bound in bounds for lateness in latenesses]
-    columns = []
-    for at, (bound, lateness) in enumerate(settings):
-        watermark = clamped_add("watermark_before", -bound, LEAST)
-        passed = F.coalesce(watermark >= end, F.lit(False))
-        late = F.coalesce(watermark >= clamped_add(end, lateness), F.lit(False)) & passed
-        columns += [F.count_if(~passed).alias(f"on_time_{at}"), F.count_if(passed & ~late).alias(f"refire_{at}"),
-                    F.count_if(late).alias(f"late_{at}"), F.max(F.when(~late, best)).alias(f"best_{at}")]
-    windows = traced.groupBy("id", "window_start").agg(F.max(best).alias("best"), *columns)
-    totals = windows.agg(*[total for at in range(len(settings)) for total in (
-        *[F.coalesce(F.sum(f"{kind}_{at}"), F.lit(0)).alias(f"{kind}_{at}") for kind in ("on_time", "refire", "late")],
-        F.count_if(F.col(f"best_{at}").isNull()).alias(f"missing_{at}"),
-        F.count_if(F.col(f"best_{at}.seq") != F.col("best.seq")).alias(f"wrong_{at}"))])
-    return totals.select(F.inline(F.array(*[
-        F.struct(F.lit(bound).cast("long").alias("bound"), F.lit(lateness).cast("long").alias("lateness"),
-                 F.col(f"on_time_{at}").alias("on_time"), F.col(f"refire_{at}").alias("refire"), F.col(f"late_{at}").alias("late"),
-                 F.col(f"missing_{at}").alias("missing_windows"), F.col(f"wrong_{at}").alias("wrong_windows"))
-        for at, (bound, lateness) in enumerate(settings)])))
+    delays = list(dict.fromkeys([*settings, *((bound, 0) for bound in bounds)]))
+
+    def reached(watermark: str, bound: int, lateness: int) -> Column:
+        """Whether the watermark has come to the window's end, and past it by the lateness."""
+        bounded = clamped_add(watermark, -bound, LEAST)
+        return (bounded >= end) & (bounded >= clamped_add(end, lateness))
+
+    # Before the first reading there is no watermark, so no window has ended.
+    traced = with_event_window(watermark_before(rows, 0), size).withColumn(
+        "watermark", F.coalesce("watermark_before", F.lit(LEAST)))
+    windows = traced.groupBy("id", "window_start", "window_end").agg(
+        F.count("*").alias("readings"), F.min("watermark").alias("lowest"), F.max(hottest_struct(["watermark"])).alias("best"),
+        *[F.count_if(reached("watermark", *delay)).alias(f"reached_{at}") for at, delay in enumerate(delays)])
+    totals = windows.agg(F.sum("readings").alias("readings"), *[total for at, delay in enumerate(delays) for total in (
+        F.sum(f"reached_{at}").alias(f"reached_{at}"),
+        F.count_if(reached("lowest", *delay)).alias(f"missing_{at}"),
+        F.count_if(reached("best.watermark", *delay) & ~reached("lowest", *delay)).alias(f"wrong_{at}"))]).fillna(0)
+
+    def costs(bound: int, lateness: int) -> Column:
+        at, passed = delays.index((bound, lateness)), F.col(f"reached_{delays.index((bound, 0))}")
+        late = F.col(f"reached_{at}")
+        return F.struct(
+            F.lit(bound).cast("long").alias("bound"), F.lit(lateness).cast("long").alias("lateness"),
+            (F.col("readings") - passed).alias("on_time"), (passed - late).alias("refire"), late.alias("late"),
+            F.col(f"missing_{at}").alias("missing_windows"), F.col(f"wrong_{at}").alias("wrong_windows"))
+
+    return totals.select(F.inline(F.array(*[costs(*setting) for setting in settings])))
 
 
 def lateness_settings_report(spark: SparkSession, folder: str, bounds: tuple[int, ...] = (0, 2, 10, 60),
