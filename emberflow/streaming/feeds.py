@@ -38,17 +38,17 @@ def merged_alerts(threshold: float = 10.0) -> running.Rule:
 def alert_on_merged(merged: DataFrame, path: str, threshold: float = 10.0) -> None:
     """Write the alerts of all readings that every feed has come past to ``path``; a later call resumes."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark, rows = df.sparkSession, df.persist()
+        spark = df.sparkSession
+        waiting = state_before(spark, f"{path}/waiting", batch_id, MERGED)
+        rows = (df if waiting is None else df.union(waiting)).persist()  # each use would read and parse the batch again
         clocks = state_before(spark, f"{path}/clocks", batch_id, "feed int, arrived long")
         latest = rows.select("feed", "arrived")
         latest = (latest if clocks is None else latest.union(clocks)).groupBy("feed").agg(F.max("arrived").alias("arrived"))
         clock = {row.feed: row.arrived for row in latest.collect()}  # one row per feed
         passed = min(clock.values()) if len(clock) == len(FEEDS) else None
-        waiting = state_before(spark, f"{path}/waiting", batch_id, MERGED)
-        both = rows if waiting is None else rows.union(waiting)
         ready = F.coalesce(F.col("arrived") < F.lit(passed), F.lit(False))
-        running.advance(both.where(ready), batch_id, merged_alerts(threshold), f"{path}/alerts", f"{path}/last")
-        write_state(both.where(~ready), f"{path}/waiting", batch_id)
+        running.advance(rows.where(ready), batch_id, merged_alerts(threshold), f"{path}/alerts", f"{path}/last", held=True)
+        write_state(rows.where(~ready), f"{path}/waiting", batch_id)
         write_state(spark.createDataFrame(list(clock.items()), "feed int, arrived long"), f"{path}/clocks", batch_id)
         rows.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberflow.plans import ingest
 from emberflow.sources.tables import SCHEMAS, read_table
-from emberflow.streaming import feeds
+from emberflow.streaming import feeds, running
 
 TABLES = ("sensor_readings", "sensor_lines", "sensor_messages")
 
@@ -82,6 +82,22 @@ def test_feeds_that_run_ahead_and_restarts_change_nothing(spark, tmp_path):
         assert got
 
 
+def test_batch_is_held_in_memory_once(spark, tmp_path, monkeypatch, capsys):
+    write_feeds(spark, tmp_path, [(1, "a", 10, 1.0, 0), (2, "a", 10, 20.0, 1)], [(1, "a,10,1.0", 5)],
+                [("plant.readings", 0, 7, "a,10,1.0", 5)])
+    scan_rows, plans = running.scan_rows, []
+
+    def noted(rows, rule):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return scan_rows(rows, rule)
+
+    monkeypatch.setattr(running, "scan_rows", noted)
+    assert feeds.merged_feeds_jump_alert_job(spark, str(tmp_path)).count() == 2
+    assert plans[0].count("InMemoryRelation") == 1
+
+
 def test_merged_feeds_keep_every_usable_row(spark, tmp_path):
     write_feeds(spark, tmp_path,
                 [(1, "a", 10, 1.0, 0), (1, "a", 10, 1.0, 0), (2, "a", None, 1.0, 0), (3, "a", 11, None, 0), (4, "b", 12, math.inf, 0)],
